@@ -63,6 +63,18 @@ def publish_clean_table(store: TableStore, run_id: str, raw: DataFrame, override
     return store.read(CLEAN_TABLE, run_id)
 
 
+def publish_consolidated(spark: SparkSession, store: TableStore, run_id: str, extracts: Sequence[str],
+                         fmt: str = "csv") -> DataFrame:
+    """Consolidate the yearly extracts, publish the result (once per run) and return the stored table."""
+
+    def consolidated() -> DataFrame:
+        staging = f"{store.root}/_staging/{run_id}-{CONSOLIDATED_TABLE}-{uuid.uuid4().hex[:8]}"
+        return consolidate_extracts(spark, extracts, staging, fmt)
+
+    store.publish_once(CONSOLIDATED_TABLE, consolidated, run_id)
+    return store.read(CONSOLIDATED_TABLE, run_id)
+
+
 def rebuild_star_from_raw(
     spark: SparkSession,
     store: TableStore,
@@ -81,14 +93,10 @@ def rebuild_star_from_raw(
     are built, so the end state is that of one clean run. Returns the row count of every table.
     """
 
-    def consolidated() -> DataFrame:
-        staging = f"{store.root}/_staging/{run_id}-{CONSOLIDATED_TABLE}-{uuid.uuid4().hex[:8]}"
-        return consolidate_extracts(spark, extracts, staging, fmt)
-
-    store.publish_once(CONSOLIDATED_TABLE, consolidated, run_id)
+    consolidated = publish_consolidated(spark, store, run_id, extracts, fmt)
     if on_published:
         on_published(CONSOLIDATED_TABLE)
-    clean = publish_clean_table(store, run_id, store.read(CONSOLIDATED_TABLE, run_id), overrides)
+    clean = publish_clean_table(store, run_id, consolidated, overrides)
     if on_published:
         on_published(CLEAN_TABLE)
     publish_star_schema(store, run_id, clean, zones, population, holidays, on_published=on_published)

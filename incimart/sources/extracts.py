@@ -22,6 +22,15 @@ from incimart.sources.tables import EXTRACT_FIELDS, FILE_COL, ORDER_COL
 
 _SPLIT = ["__extract", "__file", "__block"]
 
+# CSV reading that keeps text byte for byte. No text is spelled as null (NUL never occurs in the
+# data), so an unquoted empty field reads as null and a quoted empty field ("") as empty text.
+CSV_TEXT_OPTIONS = {
+    "escape": '"',
+    "nullValue": "\u0000",
+    "ignoreLeadingWhiteSpace": False,
+    "ignoreTrailingWhiteSpace": False,
+}
+
 
 def extract_name(path: str) -> str:
     """The extract's file name, such as 'delitos_2019.csv'."""
@@ -35,10 +44,7 @@ def read_extract_text(spark: SparkSession, path: str, fmt: str = "csv") -> DataF
     blanks are kept and the text 'NULL' stays text.
     """
     if fmt == "csv":
-        df = spark.read.csv(
-            path, header=True, inferSchema=False, escape='"',
-            ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False,
-        )
+        df = spark.read.csv(path, header=True, inferSchema=False, **CSV_TEXT_OPTIONS)
     else:
         df = spark.read.format(fmt).load(path)
     return df.select(*[F.col(c).cast("string").alias(c) for c in df.columns if c != ORDER_COL and c != FILE_COL],

@@ -10,6 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from incimart.sources.extracts import CSV_TEXT_OPTIONS
 from incimart.sources.tables import RAW_COLUMNS, RAW_SCHEMA
 
 
@@ -27,8 +28,7 @@ def start_ingest(
     present at the start has been ingested."""
     reader = spark.readStream.schema(RAW_SCHEMA).format(fmt)
     if fmt == "csv":
-        reader = reader.options(header=True, escape='"', ignoreLeadingWhiteSpace=False,
-                                ignoreTrailingWhiteSpace=False)
+        reader = reader.options(header=True, **CSV_TEXT_OPTIONS)
     if file_glob:
         reader = reader.option("pathGlobFilter", file_glob)
     if max_files_per_trigger:

@@ -19,12 +19,13 @@ MISSING_LABEL = "No especificado"
 DECIMAL_TEXT = r"^ *[+-]?([0-9]+([.][0-9]*)?|[.][0-9]+) *$"
 
 # Accepted date spellings: year first, with '-' or '/' between the parts, or eight digits.
-YMD_DASH = r"^[0-9]{4}-[0-9]{1,2}-[0-9]{1,2}$"
-YMD_SLASH = r"^[0-9]{4}/[0-9]{1,2}/[0-9]{1,2}$"
+YMD_SEPARATED = r"^[0-9]{4}(-[0-9]{1,2}-|/[0-9]{1,2}/)[0-9]{1,2}$"
 YMD_COMPACT = r"^[0-9]{8}$"
 
 # A character that ends a run of letters for title-casing: anything but a letter or a combining mark.
 _NOT_LETTER = r"[^\p{L}\p{M}]"
+# A character other than a letter, a combining mark or a blank.
+_NOT_LETTER_OR_BLANK = r"[^\p{L}\p{M} ]"
 
 
 def _col(c: Column | str) -> Column:
@@ -32,11 +33,16 @@ def _col(c: Column | str) -> Column:
 
 
 def parse_ymd_date(c: Column | str) -> Column:
-    """Parse year-month-day text into a date; other spellings and impossible dates give null."""
+    """Parse year-month-day text into a date; other spellings and impossible dates give null.
+
+    The pattern check fixes the shape, so the conversion itself is Spark's plain date cast of
+    'yyyy-m-d' text, which rejects impossible dates such as '2021-02-30'.
+    """
     c = _col(c)
+    compact = F.concat_ws("-", F.substring(c, 1, 4), F.substring(c, 5, 2), F.substring(c, 7, 2))
     return (
-        F.when(c.rlike(YMD_DASH) | c.rlike(YMD_SLASH), F.try_to_date(F.translate(c, "/", "-"), "yyyy-M-d"))
-        .when(c.rlike(YMD_COMPACT), F.try_to_date(c, "yyyyMMdd"))
+        F.when(c.rlike(YMD_SEPARATED), F.translate(c, "/", "-").try_cast("date"))
+        .when(c.rlike(YMD_COMPACT), compact.try_cast("date"))
     )
 
 
@@ -103,8 +109,11 @@ def title_case(c: Column | str) -> Column:
     """Upper-case the first letter of every run of letters and lower-case the others.
 
     Any non-letter (blank, dot, hyphen, digit) ends a run, so 'VILLA NORTE-SUR' gives 'Villa Norte-Sur'.
-    Spark's ``initcap`` only starts a word after a blank, so every non-letter is first surrounded by
-    blanks, ``initcap`` runs, and the added blanks are removed again.
+    Spark's ``initcap`` starts a word only after a blank, which is the rule itself for text of letters
+    and blanks. Other text has every non-letter surrounded by blanks first; ``initcap`` then runs and
+    the added blanks are removed again.
     """
-    spaced = F.regexp_replace(_col(c), f"({_NOT_LETTER})", " $1 ")
-    return F.regexp_replace(F.initcap(spaced), f" ({_NOT_LETTER}) ", "$1")
+    c = _col(c)
+    spaced = F.regexp_replace(c, f"({_NOT_LETTER})", " $1 ")
+    general = F.regexp_replace(F.initcap(spaced), f" ({_NOT_LETTER}) ", "$1")
+    return F.when(c.rlike(_NOT_LETTER_OR_BLANK), general).otherwise(F.initcap(c))

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from incimart.operators import profiling, stats
 from incimart.plans import cleaning, publish, reports, star
-from incimart.session import materialize, new_run_folder, sized_side
+from incimart.session import materialize, new_run_folder, sized_side, spread_small_scan
 from incimart.sources.store import TableStore, new_run_id
 from incimart.sources.tables import ORDER_COL, RAW_COLUMNS, IncidentTables, load_tables
 from incimart.streaming.ingest import ingest_extracts_stream as run_ingest
@@ -33,6 +33,12 @@ MEASURE = "cantidad"
 ATYPICAL_YEAR = 2020
 
 
+def _tables(spark: SparkSession, folder: str) -> IncidentTables:
+    """The dataset's tables, with the raw extract spread over the session's cores if it is small."""
+    t = load_tables(spark, folder)
+    return IncidentTables(spread_small_scan(t.raw), t.overrides, t.zones, t.population, t.holidays)
+
+
 def _typed(t: IncidentTables) -> DataFrame:
     return cleaning.type_incident_fields(t.raw)
 
@@ -61,33 +67,33 @@ def _publish_one(spark: SparkSession, label: str, name: str, df: DataFrame, csv:
 # Cleaning steps.
 
 def type_incident_fields(spark: SparkSession, folder: str) -> DataFrame:
-    return _typed(load_tables(spark, folder))
+    return _typed(_tables(spark, folder))
 
 
 def coordinate_candidates(spark: SparkSession, folder: str) -> DataFrame:
-    return cleaning.coordinate_candidates(_typed(load_tables(spark, folder)))
+    return cleaning.coordinate_candidates(_typed(_tables(spark, folder)))
 
 
 def canonical_coordinates(spark: SparkSession, folder: str) -> DataFrame:
-    t = load_tables(spark, folder)
+    t = _tables(spark, folder)
     return cleaning.canonical_coordinates(cleaning.coordinate_candidates(_typed(t)), t.overrides)
 
 
 def replace_coordinates(spark: SparkSession, folder: str) -> DataFrame:
-    return _replaced(load_tables(spark, folder))
+    return _replaced(_tables(spark, folder))
 
 
 def fill_missing_text(spark: SparkSession, folder: str) -> DataFrame:
-    return cleaning.fill_missing_text(_replaced(load_tables(spark, folder)))
+    return cleaning.fill_missing_text(_replaced(_tables(spark, folder)))
 
 
 def repair_district(spark: SparkSession, folder: str) -> DataFrame:
-    return cleaning.repair_district(cleaning.fill_missing_text(_replaced(load_tables(spark, folder))))
+    return cleaning.repair_district(cleaning.fill_missing_text(_replaced(_tables(spark, folder))))
 
 
 def title_case_names(spark: SparkSession, folder: str) -> DataFrame:
     return (
-        _replaced(load_tables(spark, folder))
+        _replaced(_tables(spark, folder))
         .transform(cleaning.fill_missing_text)
         .transform(cleaning.repair_district)
         .transform(cleaning.title_case_names)
@@ -99,12 +105,12 @@ def dedup_incidents(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def district_fill_check(spark: SparkSession, folder: str) -> DataFrame:
-    return cleaning.district_fill_check(_replaced(load_tables(spark, folder)))
+    return cleaning.district_fill_check(_replaced(_tables(spark, folder)))
 
 
 def clean_incidents(spark: SparkSession, folder: str) -> DataFrame:
     """Clean the raw extract and publish the clean table."""
-    t = load_tables(spark, folder)
+    t = _tables(spark, folder)
     store, run_id = _store(spark, "clean")
     return publish.publish_clean_table(store, run_id, t.raw, t.overrides)
 
@@ -112,29 +118,29 @@ def clean_incidents(spark: SparkSession, folder: str) -> DataFrame:
 # Star schema.
 
 def build_offence_dimension(spark: SparkSession, folder: str) -> DataFrame:
-    dim = star.offence_dimension(_clean(load_tables(spark, folder)))
+    dim = star.offence_dimension(_clean(_tables(spark, folder)))
     return _publish_one(spark, "offence", "dim_delito", dim)
 
 
 def build_location_dimension(spark: SparkSession, folder: str) -> DataFrame:
-    t = load_tables(spark, folder)
+    t = _tables(spark, folder)
     dim = star.location_dimension(_clean(t), t.zones, t.population)
     return _publish_one(spark, "location", "dim_ubicacion", dim)
 
 
 def build_hour_dimension(spark: SparkSession, folder: str) -> DataFrame:
-    dim = star.hour_dimension(_clean(load_tables(spark, folder)))
+    dim = star.hour_dimension(_clean(_tables(spark, folder)))
     return _publish_one(spark, "hour", "dim_horario", dim)
 
 
 def build_date_dimension(spark: SparkSession, folder: str) -> DataFrame:
-    t = load_tables(spark, folder)
+    t = _tables(spark, folder)
     dim = star.date_dimension(_clean(t), t.holidays)
     return _publish_one(spark, "date", "dim_fecha", dim)
 
 
 def build_date_dimension_derived(spark: SparkSession, folder: str) -> DataFrame:
-    t = load_tables(spark, folder)
+    t = _tables(spark, folder)
     return star.date_dimension_derived(_clean(t), t.holidays)
 
 
@@ -142,8 +148,8 @@ def _star_parts(t: IncidentTables) -> dict[str, DataFrame]:
     clean = _clean(t)
     return {
         "clean": clean,
-        "dim_delito": materialize(star.offence_dimension(clean)),
-        "dim_ubicacion": materialize(star.location_dimension(clean, t.zones, t.population)),
+        "dim_delito": star.offence_dimension(clean),
+        "dim_ubicacion": star.location_dimension(clean, t.zones, t.population),
     }
 
 
@@ -161,18 +167,18 @@ def _derived_facts(t: IncidentTables) -> tuple[DataFrame, DataFrame]:
 
 
 def build_incident_facts(spark: SparkSession, folder: str) -> DataFrame:
-    facts, _ = _facts(load_tables(spark, folder))
+    facts, _ = _facts(_tables(spark, folder))
     return _publish_one(spark, "facts", "hechos_delito", facts)
 
 
 def build_incident_facts_derived(spark: SparkSession, folder: str) -> DataFrame:
-    facts, _ = _derived_facts(load_tables(spark, folder))
+    facts, _ = _derived_facts(_tables(spark, folder))
     return facts
 
 
 def publish_star_schema(spark: SparkSession, folder: str) -> DataFrame:
     """Clean once, then publish the five star tables (Parquet and headed CSV); report row counts."""
-    t = load_tables(spark, folder)
+    t = _tables(spark, folder)
     store, run_id = _store(spark, "star")
     clean = publish.publish_clean_table(store, run_id, t.raw, t.overrides)
     return publish.publish_star_schema(store, run_id, clean, t.zones, t.population, t.holidays)
@@ -180,7 +186,7 @@ def publish_star_schema(spark: SparkSession, folder: str) -> DataFrame:
 
 def star_key_check(spark: SparkSession, folder: str) -> DataFrame:
     """Orphan keys of the facts against the four dimensions of the same run."""
-    t = load_tables(spark, folder)
+    t = _tables(spark, folder)
     facts, parts = _facts(t)
     facts = materialize(facts)
     dims = {
@@ -206,73 +212,73 @@ def star_key_check(spark: SparkSession, folder: str) -> DataFrame:
 # Reports.
 
 def totals_by_zone_year(spark: SparkSession, folder: str) -> DataFrame:
-    facts, parts = _facts(load_tables(spark, folder))
+    facts, parts = _facts(_tables(spark, folder))
     return reports.totals_by_zone_year(facts, parts["dim_ubicacion"])
 
 
 def totals_by_offence_year(spark: SparkSession, folder: str) -> DataFrame:
-    facts, parts = _facts(load_tables(spark, folder))
+    facts, parts = _facts(_tables(spark, folder))
     return reports.totals_by_offence_year(facts, parts["dim_delito"])
 
 
 def totals_by_hour_band(spark: SparkSession, folder: str) -> DataFrame:
-    facts, parts = _facts(load_tables(spark, folder))
+    facts, parts = _facts(_tables(spark, folder))
     return reports.totals_by_hour_band(facts, star.hour_dimension(parts["clean"]))
 
 
 def totals_by_district(spark: SparkSession, folder: str) -> DataFrame:
-    facts, parts = _facts(load_tables(spark, folder))
+    facts, parts = _facts(_tables(spark, folder))
     return reports.totals_by_district(facts, parts["dim_ubicacion"])
 
 
 def district_lookup(spark: SparkSession, folder: str) -> DataFrame:
-    t = load_tables(spark, folder)
+    t = _tables(spark, folder)
     return reports.district_lookup(t.zones, t.population)
 
 
 def totals_by_day_type(spark: SparkSession, folder: str) -> DataFrame:
-    facts, dates = _derived_facts(load_tables(spark, folder))
+    facts, dates = _derived_facts(_tables(spark, folder))
     return reports.totals_by_day_type(facts, dates)
 
 
 def totals_by_quarter_year(spark: SparkSession, folder: str) -> DataFrame:
-    facts, dates = _derived_facts(load_tables(spark, folder))
+    facts, dates = _derived_facts(_tables(spark, folder))
     return reports.totals_by_quarter_year(facts, dates)
 
 
 # Profiles of the raw extract.
 
 def schema_profile(spark: SparkSession, folder: str) -> DataFrame:
-    return profiling.schema_profile(load_tables(spark, folder).raw, ORDER_COL)
+    return profiling.schema_profile(_tables(spark, folder).raw, ORDER_COL)
 
 
 def column_summary(spark: SparkSession, folder: str) -> DataFrame:
-    return profiling.column_summary(_typed(load_tables(spark, folder)), SUMMARY_FIELDS)
+    return profiling.column_summary(_typed(_tables(spark, folder)), SUMMARY_FIELDS)
 
 
 def column_summary_approx(spark: SparkSession, folder: str) -> DataFrame:
-    return profiling.column_summary(_typed(load_tables(spark, folder)), SUMMARY_FIELDS, approx=True)
+    return profiling.column_summary(_typed(_tables(spark, folder)), SUMMARY_FIELDS, approx=True)
 
 
 def frequency_tables(spark: SparkSession, folder: str) -> DataFrame:
-    return profiling.frequency_tables(load_tables(spark, folder).raw, RAW_CATEGORY_FIELDS)
+    return profiling.frequency_tables(_tables(spark, folder).raw, RAW_CATEGORY_FIELDS)
 
 
 def null_counts(spark: SparkSession, folder: str) -> DataFrame:
-    return profiling.null_counts(load_tables(spark, folder).raw.select(*RAW_COLUMNS))
+    return profiling.null_counts(_tables(spark, folder).raw.select(*RAW_COLUMNS))
 
 
 def sentinel_row_count(spark: SparkSession, folder: str) -> DataFrame:
-    return profiling.sentinel_row_count(load_tables(spark, folder).raw)
+    return profiling.sentinel_row_count(_tables(spark, folder).raw)
 
 
 def head_rows(spark: SparkSession, folder: str) -> DataFrame:
-    return profiling.head_rows(load_tables(spark, folder).raw.select(*RAW_COLUMNS), ORDER_COL, 5)
+    return profiling.head_rows(_tables(spark, folder).raw.select(*RAW_COLUMNS), ORDER_COL, 5)
 
 
 def profile_raw_incidents(spark: SparkSession, folder: str) -> DataFrame:
     """Every raw profile in one long table: (section, column_name, item, value), all as text."""
-    t = load_tables(spark, folder)
+    t = _tables(spark, folder)
     raw = t.raw.select(*RAW_COLUMNS)
     typed = cleaning.type_incident_fields(raw)
 
@@ -316,33 +322,33 @@ def profile_raw_incidents(spark: SparkSession, folder: str) -> DataFrame:
 # Statistics of the clean table.
 
 def measure_stats(spark: SparkSession, folder: str) -> DataFrame:
-    return stats.measure_stats(_clean(load_tables(spark, folder)), MEASURE)
+    return stats.measure_stats(_clean(_tables(spark, folder)), MEASURE)
 
 
 def ranked_frequencies(spark: SparkSession, folder: str) -> DataFrame:
-    return stats.ranked_frequencies(_clean(load_tables(spark, folder)), CLEAN_CATEGORY_FIELDS)
+    return stats.ranked_frequencies(_clean(_tables(spark, folder)), CLEAN_CATEGORY_FIELDS)
 
 
 def measure_value_counts(spark: SparkSession, folder: str) -> DataFrame:
-    return stats.value_counts(_clean(load_tables(spark, folder)), MEASURE)
+    return stats.value_counts(_clean(_tables(spark, folder)), MEASURE)
 
 
 def daily_trend(spark: SparkSession, folder: str) -> DataFrame:
-    return stats.totals_by_day(_clean(load_tables(spark, folder)), "fecha", MEASURE)
+    return stats.totals_by_day(_clean(_tables(spark, folder)), "fecha", MEASURE)
 
 
 def monthly_trend(spark: SparkSession, folder: str) -> DataFrame:
-    return stats.totals_by_month(_clean(load_tables(spark, folder)), "fecha", MEASURE)
+    return stats.totals_by_month(_clean(_tables(spark, folder)), "fecha", MEASURE)
 
 
 def seasonality_without_year(spark: SparkSession, folder: str) -> DataFrame:
-    return stats.month_seasonality(_clean(load_tables(spark, folder)), "fecha", MEASURE, ATYPICAL_YEAR)
+    return stats.month_seasonality(_clean(_tables(spark, folder)), "fecha", MEASURE, ATYPICAL_YEAR)
 
 
 def describe_clean_incidents(spark: SparkSession, folder: str) -> DataFrame:
     """Measure statistics, ranked frequencies, daily trend and seasonality in one long table:
     (section, key, item, value), all as text."""
-    clean = _clean(load_tables(spark, folder))
+    clean = _clean(_tables(spark, folder))
 
     def long(df: DataFrame, section: str, key, item, value) -> DataFrame:
         return df.select(

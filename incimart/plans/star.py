@@ -3,7 +3,8 @@
 Dimensions are built from the clean incident table, whose ``orden`` keeps the line order: offence
 and location keys follow first appearance, hour keys follow the hour. Lookups join the dimension
 rows, never the facts, and each fact join uses a dimension that has been materialised and counted,
-so it is broadcast only while it is small.
+so it is broadcast only while it is small. The dimensions handed to the fact builders should be
+stored tables or checkpoints, which makes counting them cheap.
 """
 
 from __future__ import annotations
@@ -86,7 +87,7 @@ def _calendar_attributes(d) -> dict:
 
 
 def _holiday_flag(dim: DataFrame, holidays: DataFrame) -> DataFrame:
-    dates = sized_side(holidays.select(F.col("fecha").alias("__h")).distinct())
+    dates = sized_side(holidays.select(F.col("fecha").alias("__h")).distinct(), checkpoint=False)
     return (
         dim.join(dates, dim["id_fecha"] == dates["__h"], "left")
         .withColumn("feriado", F.col("__h").isNotNull())
@@ -127,8 +128,8 @@ def date_dimension_derived(clean: DataFrame, holidays: DataFrame) -> DataFrame:
 
 
 def _with_keys(clean: DataFrame, offences: DataFrame, locations: DataFrame) -> DataFrame:
-    off = sized_side(offences.select("id_delito", *OFFENCE_KEYS))
-    loc = sized_side(locations.select("id_ubicacion", *LOCATION_KEYS))
+    off = sized_side(offences.select("id_delito", *OFFENCE_KEYS), checkpoint=False)
+    loc = sized_side(locations.select("id_ubicacion", *LOCATION_KEYS), checkpoint=False)
     keyed = join_null_safe(clean, off, OFFENCE_KEYS, "left")
     keyed = join_null_safe(keyed, loc, LOCATION_KEYS, "left")
     return keyed.withColumn(
@@ -142,7 +143,7 @@ def incident_facts(clean: DataFrame, dates: DataFrame, offences: DataFrame, loca
 
     The hour key is the hour plus one, or 25 when the hour is unknown.
     """
-    keys = sized_side(dates.select(F.col("id_fecha").alias("fecha")))
+    keys = sized_side(dates.select(F.col("id_fecha").alias("fecha")), checkpoint=False)
     keyed = join_null_safe(_with_keys(clean, offences, locations), keys, ["fecha"], "left")
     return keyed.select(
         F.col("fecha").alias("id_fecha"), "id_franja", "id_delito", "id_ubicacion", "cantidad"

@@ -44,6 +44,17 @@ def materialize(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
+def spread_small_scan(df: DataFrame) -> DataFrame:
+    """Spread a scan that yields fewer partitions than the session can run at once.
+
+    A small input stored in a few row groups would otherwise run the whole row-wise cleaning in a
+    few tasks. Large inputs already split into many more partitions than there are cores and are
+    returned unchanged, without a shuffle.
+    """
+    target = df.sparkSession.sparkContext.defaultParallelism
+    return df.repartition(target) if df.rdd.getNumPartitions() < target else df
+
+
 def sized_side(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS, checkpoint: bool = True) -> DataFrame:
     """Prepare the small side of a lookup join.
 

@@ -236,6 +236,14 @@ def district_lookup(spark: SparkSession, folder: str) -> DataFrame:
     return reports.district_lookup(t.zones, t.population)
 
 
+def rate_by_district_year(spark: SparkSession, folder: str) -> DataFrame:
+    """Incidents per district and year next to the measure per 100,000 residents."""
+    t = _tables(spark, folder)
+    parts = _star_parts(t)
+    facts = star.incident_facts_derived(parts["clean"], parts["dim_delito"], parts["dim_ubicacion"])
+    return reports.rate_by_district_year(facts, parts["dim_ubicacion"], t.population)
+
+
 def totals_by_day_type(spark: SparkSession, folder: str) -> DataFrame:
     facts, dates = _derived_facts(_tables(spark, folder))
     return reports.totals_by_day_type(facts, dates)

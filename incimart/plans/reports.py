@@ -92,3 +92,31 @@ def totals_by_quarter_year(facts: DataFrame, dates: DataFrame) -> DataFrame:
         .groupBy("anio", "trimestre", "trimestre_nombre")
         .agg(*_totals())
     )
+
+
+def rate_by_district_year(facts: DataFrame, locations: DataFrame, population: DataFrame,
+                          per: int = 100_000) -> DataFrame:
+    """Incidents, measure total and measure per ``per`` residents, per district text and year.
+
+    Use facts with exactly one row per incident. Population comes from the district lookup, matched
+    on the district's decimal text, so it is taken once per district and never summed over
+    locations; a district without population (such as 'No especificado') gets a null rate.
+    """
+    reduced = _reduce(facts, ["id_ubicacion", F.year("id_fecha").alias("anio")])
+    dim = sized_side(locations.select("id_ubicacion", "comuna"))
+    residents = sized_side(
+        population.select(F.col("comuna").cast("string").alias("__c"), F.col("poblacion").cast("double")),
+        checkpoint=False,
+    )
+    totals = (
+        reduced.join(dim, "id_ubicacion", "left")
+        .groupBy("comuna", F.col("anio").cast("int").alias("anio"))
+        .agg(*_totals())
+    )
+    return (
+        totals.join(residents, totals["comuna"] == residents["__c"], "left")
+        .select(
+            "comuna", "anio", "poblacion", "incidents", "total_cantidad",
+            (F.col("total_cantidad") / F.col("poblacion") * per).alias("tasa_100k"),
+        )
+    )

@@ -38,3 +38,13 @@ TOTALS_BY_QUARTER_YEAR_SQL = f"""WITH {DERIVED_CTES}
 SELECT d.anio, d.trimestre, d.trimestre_nombre, {_TOTALS}
 FROM hechos_unicos f LEFT JOIN dim_fecha_derived d ON f.id_fecha = d.id_fecha
 GROUP BY d.anio, d.trimestre, d.trimestre_nombre"""
+
+RATE_BY_DISTRICT_YEAR_SQL = f"""WITH {DERIVED_CTES},
+totals AS (
+  SELECT l.comuna, CAST(year(f.id_fecha) AS INTEGER) AS anio, {_TOTALS}
+  FROM hechos_unicos f LEFT JOIN dim_ubicacion l ON f.id_ubicacion = l.id_ubicacion
+  GROUP BY l.comuna, year(f.id_fecha)
+)
+SELECT t.comuna, t.anio, CAST(p.poblacion AS DOUBLE) AS poblacion, t.incidents, t.total_cantidad,
+       t.total_cantidad / CAST(p.poblacion AS DOUBLE) * 100000 AS tasa_100k
+FROM totals t LEFT JOIN comuna_population p ON t.comuna = CAST(p.comuna AS VARCHAR)"""

@@ -39,6 +39,7 @@ CASES = {
     "totals_by_district": (jobs.totals_by_district, reports_sql.TOTALS_BY_DISTRICT_SQL),
     "district_lookup": (jobs.district_lookup, reports_sql.DISTRICT_LOOKUP_SQL),
     "totals_by_day_type": (jobs.totals_by_day_type, reports_sql.TOTALS_BY_DAY_TYPE_SQL),
+    "rate_by_district_year": (jobs.rate_by_district_year, reports_sql.RATE_BY_DISTRICT_YEAR_SQL),
     "totals_by_quarter_year": (jobs.totals_by_quarter_year, reports_sql.TOTALS_BY_QUARTER_YEAR_SQL),
     "measure_stats": (jobs.measure_stats, jobs_sql.MEASURE_STATS_SQL),
     "ranked_frequencies": (jobs.ranked_frequencies, jobs_sql.RANKED_FREQUENCIES_SQL),
@@ -52,7 +53,7 @@ CASES = {
 ODD_CASES = [
     "type_incident_fields", "canonical_coordinates", "title_case_names", "clean_incidents",
     "district_fill_check", "build_location_dimension", "build_date_dimension", "build_incident_facts",
-    "totals_by_district", "ranked_frequencies", "seasonality_without_year", "column_summary",
+    "totals_by_district", "rate_by_district_year", "ranked_frequencies", "seasonality_without_year", "column_summary",
 ]
 
 

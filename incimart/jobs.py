@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from incimart.operators import profiling, stats
+from incimart.operators.relational import join_null_safe
 from incimart.plans import cleaning, publish, reports, star
 from incimart.session import materialize, new_run_folder, sized_side, spread_small_scan
 from incimart.sources.store import TableStore, new_run_id
@@ -185,28 +186,28 @@ def publish_star_schema(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def star_key_check(spark: SparkSession, folder: str) -> DataFrame:
-    """Orphan keys of the facts against the four dimensions of the same run."""
+    """Orphan keys of the facts against the four dimensions of the same run.
+
+    The facts are read once: each dimension's distinct keys are looked up null-safely in turn (a
+    broadcast lookup while the key set is small), and one aggregate counts the misses of all four.
+    """
     t = _tables(spark, folder)
     facts, parts = _facts(t)
-    facts = materialize(facts)
     dims = {
-        "id_fecha": parts["dim_fecha"].select("id_fecha"),
-        "id_franja": materialize(star.hour_dimension(parts["clean"])).select("id_franja"),
-        "id_delito": parts["dim_delito"].select("id_delito"),
-        "id_ubicacion": parts["dim_ubicacion"].select("id_ubicacion"),
+        "id_fecha": parts["dim_fecha"],
+        "id_franja": star.hour_dimension(parts["clean"]),
+        "id_delito": parts["dim_delito"],
+        "id_ubicacion": parts["dim_ubicacion"],
     }
-    rows = None
+    checked = facts.select(*dims)
     for key, dim in dims.items():
-        keys = dim.distinct().withColumn("__found", F.lit(True))
-        keys = sized_side(keys, checkpoint=False)
-        matched = facts.select(key).join(keys, facts[key].eqNullSafe(keys[key]), "left")
-        counted = matched.agg(
-            F.lit(key).alias("key_name"),
-            F.count(F.lit(1)).alias("fact_rows"),
-            F.count_if(F.col("__found").isNull()).alias("orphans"),
-        )
-        rows = counted if rows is None else rows.unionByName(counted)
-    return rows
+        keys = sized_side(dim.select(key).distinct().withColumn(f"__found_{key}", F.lit(True)), checkpoint=False)
+        checked = join_null_safe(checked, keys, [key], "left")
+    counts = checked.agg(
+        F.count(F.lit(1)).alias("fact_rows"),
+        *[F.count_if(F.col(f"__found_{key}").isNull()).alias(key) for key in dims],
+    )
+    return counts.unpivot("fact_rows", list(dims), "key_name", "orphans").select("key_name", "fact_rows", "orphans")
 
 
 # Reports.

@@ -49,12 +49,8 @@ CASES = {
     "seasonality_without_year": (jobs.seasonality_without_year, jobs_sql.SEASONALITY_WITHOUT_YEAR_SQL),
 }
 
-# The table with nulls, repeated rows and repeated keys exercises the cleaning chain and the star.
-ODD_CASES = [
-    "type_incident_fields", "canonical_coordinates", "title_case_names", "clean_incidents",
-    "district_fill_check", "build_location_dimension", "build_date_dimension", "build_incident_facts",
-    "totals_by_district", "rate_by_district_year", "ranked_frequencies", "seasonality_without_year", "column_summary",
-]
+# The tables with nulls, repeated rows and repeated keys exercise every job.
+ODD_CASES = list(CASES)
 
 
 def _check(spark, folder, name):

@@ -245,6 +245,14 @@ def rate_by_district_year(spark: SparkSession, folder: str) -> DataFrame:
     return reports.rate_by_district_year(facts, parts["dim_ubicacion"], t.population)
 
 
+def incidents_by_neighbourhood_year(spark: SparkSession, folder: str) -> DataFrame:
+    """Incidents and measure total per neighbourhood and year, ranked within each year."""
+    t = _tables(spark, folder)
+    parts = _star_parts(t)
+    facts = star.incident_facts_derived(parts["clean"], parts["dim_delito"], parts["dim_ubicacion"])
+    return reports.incidents_by_neighbourhood_year(facts, parts["dim_ubicacion"])
+
+
 def totals_by_day_type(spark: SparkSession, folder: str) -> DataFrame:
     facts, dates = _derived_facts(_tables(spark, folder))
     return reports.totals_by_day_type(facts, dates)
@@ -354,6 +362,16 @@ def seasonality_without_year(spark: SparkSession, folder: str) -> DataFrame:
     return stats.month_seasonality(_clean(_tables(spark, folder)), "fecha", MEASURE, ATYPICAL_YEAR)
 
 
+def weekday_hour_matrix(spark: SparkSession, folder: str) -> DataFrame:
+    """Incidents and measure total per ISO weekday and hour of day, from the clean table."""
+    return stats.weekday_hour_totals(_clean(_tables(spark, folder)), "fecha", "franja", MEASURE)
+
+
+def year_over_year_change(spark: SparkSession, folder: str) -> DataFrame:
+    """Per offence type, the measure total of each year next to the year before and the change."""
+    return stats.year_over_year(_clean(_tables(spark, folder)), "tipo", "fecha", MEASURE)
+
+
 def describe_clean_incidents(spark: SparkSession, folder: str) -> DataFrame:
     """Measure statistics, ranked frequencies, daily trend and seasonality in one long table:
     (section, key, item, value), all as text."""

@@ -79,3 +79,22 @@ SELECT CAST(month(fecha) AS INTEGER) AS mes_numero,
        CASE WHEN count(cantidad) = count(*) THEN CAST(sum(cantidad) AS BIGINT) END AS total_delitos
 FROM clean WHERE fecha IS NOT NULL AND year(fecha) <> 2020
 GROUP BY month(fecha)"""
+
+WEEKDAY_HOUR_MATRIX_SQL = f"""WITH {CLEANING_CTES}
+SELECT CAST(isodow(fecha) AS INTEGER) AS dia_numero,
+       ['Lunes', 'Martes', 'Miercoles', 'Jueves', 'Viernes', 'Sabado', 'Domingo'][isodow(fecha)] AS dia_nombre,
+       franja AS hora, count(*) AS incidents, CAST(coalesce(sum(cantidad), 0) AS BIGINT) AS total_cantidad
+FROM clean
+GROUP BY isodow(fecha), franja"""
+
+YEAR_OVER_YEAR_CHANGE_SQL = f"""WITH {CLEANING_CTES},
+years AS (
+  SELECT tipo, CAST(year(fecha) AS INTEGER) AS anio, count(*) AS incidents,
+         CAST(coalesce(sum(cantidad), 0) AS BIGINT) AS total_cantidad
+  FROM clean WHERE fecha IS NOT NULL
+  GROUP BY tipo, year(fecha)
+)
+SELECT y.tipo, y.anio, y.incidents, y.total_cantidad, p.total_cantidad AS prev_total_cantidad,
+       CASE WHEN p.total_cantidad <> 0
+            THEN (y.total_cantidad - p.total_cantidad) / CAST(p.total_cantidad AS DOUBLE) END AS rel_change
+FROM years y LEFT JOIN years p ON y.tipo IS NOT DISTINCT FROM p.tipo AND p.anio = y.anio - 1"""

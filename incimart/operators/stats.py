@@ -4,11 +4,11 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from incimart.functions.calendar import month_label
+from incimart.functions.calendar import iso_weekday, month_label, weekday_name
 from incimart.operators.relational import number_rows
 
 
@@ -99,3 +99,45 @@ def month_seasonality(df: DataFrame, date_col: str, measure: str, exclude_year:
             "total_delitos",
         )
     )
+
+
+def weekday_hour_totals(df: DataFrame, date_col: str, hour_col: str, measure: str) -> DataFrame:
+    """Row count and measure total per ISO weekday (Monday 1) and hour of day, for a weekly heat map.
+
+    One aggregation, combined map-side, so the shuffle carries at most 7 x 24 rows per task (plus
+    the groups of an unknown date or hour). Rows without a date form the weekday null.
+    """
+    d = F.col(date_col)
+    return (
+        df.groupBy(
+            iso_weekday(d).alias("dia_numero"),
+            weekday_name(d).alias("dia_nombre"),
+            F.col(hour_col).alias("hora"),
+        )
+        .agg(F.count(F.lit(1)).alias("incidents"), null_skipping_sum(measure).alias("total_cantidad"))
+    )
+
+
+def year_over_year(df: DataFrame, group_col: str, date_col: str, measure: str) -> DataFrame:
+    """Measure total per group and year next to the same group's total of the year before and the
+    relative change, (total - previous) / previous.
+
+    Rows without a date are left out. The previous total is null when the group has no rows in the
+    year before, and the change is null when there is no previous total or it is 0. The rows are
+    first reduced to one row per (group, year); a window over those rows, partitioned by group and
+    framed on exactly the year before, reads the previous total without a join.
+    """
+    years = (
+        df.where(F.col(date_col).isNotNull())
+        .groupBy(group_col, F.year(date_col).cast("int").alias("anio"))
+        .agg(F.count(F.lit(1)).alias("incidents"), null_skipping_sum(measure).alias("total_cantidad"))
+    )
+    year_before = Window.partitionBy(group_col).orderBy("anio").rangeBetween(-1, -1)
+    prev = F.sum("total_cantidad").over(year_before).cast("bigint")
+    return years.select(
+        group_col, "anio", "incidents", "total_cantidad", prev.alias("prev_total_cantidad"),
+    ).withColumn(
+        "rel_change",
+        F.when(F.col("prev_total_cantidad") != 0,
+               (F.col("total_cantidad") - F.col("prev_total_cantidad")) / F.col("prev_total_cantidad")),
+    )

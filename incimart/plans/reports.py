@@ -1,5 +1,5 @@
 """Reports over the star schema: incident counts and measure totals by zone, offence, hour band,
-district, day type and quarter.
+district, day type, quarter and neighbourhood.
 
 Facts are first reduced to one row per dimension key (and year), and only those rows are joined
 to the dimension: the join then carries far fewer rows than the fact table.
@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from incimart.session import sized_side
@@ -120,3 +120,23 @@ def rate_by_district_year(facts: DataFrame, locations: DataFrame, population: Da
             (F.col("total_cantidad") / F.col("poblacion") * per).alias("tasa_100k"),
         )
     )
+
+
+def incidents_by_neighbourhood_year(facts: DataFrame, locations: DataFrame) -> DataFrame:
+    """Incident count and measure total per neighbourhood and year, ranked within each year.
+
+    Use facts with exactly one row per incident. Rank 1 is the neighbourhood with the largest
+    measure total of its year; equal totals share a rank. Facts without a date form the year null.
+    The ranking window sees one row per (neighbourhood, year), never the facts themselves.
+    """
+    reduced = _reduce(facts, ["id_ubicacion", F.year("id_fecha").alias("anio")])
+    dim = sized_side(locations.select("id_ubicacion", "barrio"))
+    totals = (
+        reduced.join(dim, "id_ubicacion", "left")
+        .groupBy(F.col("anio").cast("int").alias("anio"), "barrio")
+        .agg(*_totals())
+    )
+    by_year = Window.partitionBy("anio").orderBy(F.desc("total_cantidad"))
+    return totals.select(
+        "anio", "barrio", "incidents", "total_cantidad", F.rank().over(by_year).cast("int").alias("rank")
+    )

@@ -48,3 +48,13 @@ totals AS (
 SELECT t.comuna, t.anio, CAST(p.poblacion AS DOUBLE) AS poblacion, t.incidents, t.total_cantidad,
        t.total_cantidad / CAST(p.poblacion AS DOUBLE) * 100000 AS tasa_100k
 FROM totals t LEFT JOIN comuna_population p ON t.comuna = CAST(p.comuna AS VARCHAR)"""
+
+INCIDENTS_BY_NEIGHBOURHOOD_YEAR_SQL = f"""WITH {DERIVED_CTES},
+totals AS (
+  SELECT CAST(year(f.id_fecha) AS INTEGER) AS anio, l.barrio, {_TOTALS}
+  FROM hechos_unicos f LEFT JOIN dim_ubicacion l ON f.id_ubicacion = l.id_ubicacion
+  GROUP BY year(f.id_fecha), l.barrio
+)
+SELECT anio, barrio, incidents, total_cantidad,
+       CAST(rank() OVER (PARTITION BY anio ORDER BY total_cantidad DESC) AS INTEGER) AS rank
+FROM totals"""

@@ -98,3 +98,52 @@ def test_seasonality_null_propagates(spark):
     )
     got = {r.mes_numero: r.total_delitos for r in stats.month_seasonality(df, "fecha", "cantidad", 2020).collect()}
     assert got == {1: None}
+
+
+def test_year_over_year_reads_exactly_the_year_before(spark):
+    import datetime as dt
+
+    def d(y):
+        return dt.date(y, 6, 1)
+
+    df = spark.createDataFrame(
+        [
+            ("a", d(2019), 2), ("a", d(2019), 3), ("a", d(2020), 10),
+            ("a", d(2022), 4),                      # 2021 is missing: no previous total for 2022
+            ("b", d(2019), 0), ("b", d(2020), 7),   # previous total 0: no change
+            ("b", d(2021), None),                   # only a null measure: total 0
+            (None, d(2020), 1), (None, d(2021), 3), # the null group is a group of its own
+            ("a", None, 100),                       # rows without a date are left out
+        ],
+        "g string, fecha date, cantidad int",
+    )
+    got = {(r.g, r.anio): (r.incidents, r.total_cantidad, r.prev_total_cantidad, r.rel_change)
+           for r in stats.year_over_year(df, "g", "fecha", "cantidad").collect()}
+    assert got == {
+        ("a", 2019): (2, 5, None, None),
+        ("a", 2020): (1, 10, 5, 1.0),
+        ("a", 2022): (1, 4, None, None),
+        ("b", 2019): (1, 0, None, None),
+        ("b", 2020): (1, 7, 0, None),
+        ("b", 2021): (1, 0, 7, -1.0),
+        (None, 2020): (1, 1, None, None),
+        (None, 2021): (1, 3, 1, 2.0),
+    }
+
+
+def test_weekday_hour_totals_group_unknown_dates_and_hours(spark):
+    import datetime as dt
+
+    df = spark.createDataFrame(
+        [(dt.date(2021, 3, 1), 0, 1), (dt.date(2021, 3, 8), 0, 2), (dt.date(2021, 3, 7), 23, None),
+         (None, 5, 4), (dt.date(2021, 3, 1), None, 1)],
+        "fecha date, franja int, cantidad int",
+    )
+    got = {(r.dia_numero, r.dia_nombre, r.hora): (r.incidents, r.total_cantidad)
+           for r in stats.weekday_hour_totals(df, "fecha", "franja", "cantidad").collect()}
+    assert got == {
+        (1, "Lunes", 0): (2, 3),
+        (7, "Domingo", 23): (1, 0),
+        (None, None, 5): (1, 4),
+        (1, "Lunes", None): (1, 1),
+    }

@@ -41,6 +41,11 @@ CASES = {
     "totals_by_day_type": (jobs.totals_by_day_type, reports_sql.TOTALS_BY_DAY_TYPE_SQL),
     "rate_by_district_year": (jobs.rate_by_district_year, reports_sql.RATE_BY_DISTRICT_YEAR_SQL),
     "totals_by_quarter_year": (jobs.totals_by_quarter_year, reports_sql.TOTALS_BY_QUARTER_YEAR_SQL),
+    "incidents_by_neighbourhood_year": (
+        jobs.incidents_by_neighbourhood_year, reports_sql.INCIDENTS_BY_NEIGHBOURHOOD_YEAR_SQL,
+    ),
+    "weekday_hour_matrix": (jobs.weekday_hour_matrix, jobs_sql.WEEKDAY_HOUR_MATRIX_SQL),
+    "year_over_year_change": (jobs.year_over_year_change, jobs_sql.YEAR_OVER_YEAR_CHANGE_SQL),
     "measure_stats": (jobs.measure_stats, jobs_sql.MEASURE_STATS_SQL),
     "ranked_frequencies": (jobs.ranked_frequencies, jobs_sql.RANKED_FREQUENCIES_SQL),
     "measure_value_counts": (jobs.measure_value_counts, jobs_sql.MEASURE_VALUE_COUNTS_SQL),

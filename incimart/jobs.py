@@ -146,11 +146,13 @@ def build_date_dimension_derived(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _star_parts(t: IncidentTables) -> dict[str, DataFrame]:
+    """The clean table and the offence and location dimensions, each checkpointed once, so every
+    later count, lookup and report reads the stored keys instead of numbering them again."""
     clean = _clean(t)
     return {
         "clean": clean,
-        "dim_delito": star.offence_dimension(clean),
-        "dim_ubicacion": star.location_dimension(clean, t.zones, t.population),
+        "dim_delito": materialize(star.offence_dimension(clean)),
+        "dim_ubicacion": materialize(star.location_dimension(clean, t.zones, t.population)),
     }
 
 
@@ -164,7 +166,7 @@ def _facts(t: IncidentTables) -> tuple[DataFrame, dict[str, DataFrame]]:
 def _derived_facts(t: IncidentTables) -> tuple[DataFrame, DataFrame]:
     parts = _star_parts(t)
     facts = star.incident_facts_derived(parts["clean"], parts["dim_delito"], parts["dim_ubicacion"])
-    return facts, star.date_dimension_derived(parts["clean"], t.holidays)
+    return facts, materialize(star.date_dimension_derived(parts["clean"], t.holidays))
 
 
 def build_incident_facts(spark: SparkSession, folder: str) -> DataFrame:
@@ -195,7 +197,7 @@ def star_key_check(spark: SparkSession, folder: str) -> DataFrame:
     facts, parts = _facts(t)
     dims = {
         "id_fecha": parts["dim_fecha"],
-        "id_franja": star.hour_dimension(parts["clean"]),
+        "id_franja": materialize(star.hour_dimension(parts["clean"])),
         "id_delito": parts["dim_delito"],
         "id_ubicacion": parts["dim_ubicacion"],
     }
@@ -224,7 +226,7 @@ def totals_by_offence_year(spark: SparkSession, folder: str) -> DataFrame:
 
 def totals_by_hour_band(spark: SparkSession, folder: str) -> DataFrame:
     facts, parts = _facts(_tables(spark, folder))
-    return reports.totals_by_hour_band(facts, star.hour_dimension(parts["clean"]))
+    return reports.totals_by_hour_band(facts, materialize(star.hour_dimension(parts["clean"])))
 
 
 def totals_by_district(spark: SparkSession, folder: str) -> DataFrame:

@@ -2,7 +2,8 @@
 district, day type, quarter and neighbourhood.
 
 Facts are first reduced to one row per dimension key (and year), and only those rows are joined
-to the dimension: the join then carries far fewer rows than the fact table.
+to the dimension: the join then carries far fewer rows than the fact table. Dimensions should be
+stored tables or checkpoints; each is counted before the lookup and broadcast only while small.
 """
 
 from __future__ import annotations
@@ -31,7 +32,7 @@ def _totals() -> list[Column]:
 
 def totals_by_zone_year(facts: DataFrame, locations: DataFrame) -> DataFrame:
     reduced = _reduce(facts, ["id_ubicacion", F.year("id_fecha").alias("anio")])
-    dim = sized_side(locations.select("id_ubicacion", "zona"))
+    dim = sized_side(locations.select("id_ubicacion", "zona"), checkpoint=False)
     return (
         reduced.join(dim, "id_ubicacion", "left")
         .groupBy("zona", F.col("anio").cast("int").alias("anio"))
@@ -41,7 +42,7 @@ def totals_by_zone_year(facts: DataFrame, locations: DataFrame) -> DataFrame:
 
 def totals_by_offence_year(facts: DataFrame, offences: DataFrame) -> DataFrame:
     reduced = _reduce(facts, ["id_delito", F.year("id_fecha").alias("anio")])
-    dim = sized_side(offences.select("id_delito", "tipo", "subtipo"))
+    dim = sized_side(offences.select("id_delito", "tipo", "subtipo"), checkpoint=False)
     return (
         reduced.join(dim, "id_delito", "left")
         .groupBy("tipo", "subtipo", F.col("anio").cast("int").alias("anio"))
@@ -51,7 +52,7 @@ def totals_by_offence_year(facts: DataFrame, offences: DataFrame) -> DataFrame:
 
 def totals_by_hour_band(facts: DataFrame, hours: DataFrame) -> DataFrame:
     reduced = _reduce(facts, ["id_franja"])
-    dim = sized_side(hours.select("id_franja", "tramo"))
+    dim = sized_side(hours.select("id_franja", "tramo"), checkpoint=False)
     return reduced.join(dim, "id_franja", "left").groupBy("id_franja", "tramo").agg(*_totals())
 
 
@@ -59,7 +60,7 @@ def totals_by_district(facts: DataFrame, locations: DataFrame) -> DataFrame:
     """Per district text: its zone and population from the location dimension (taken once per
     district, never summed over locations), incident count and measure total."""
     reduced = _reduce(facts, ["id_ubicacion"])
-    dim = sized_side(locations.select("id_ubicacion", "comuna", "zona", "poblacion"))
+    dim = sized_side(locations.select("id_ubicacion", "comuna", "zona", "poblacion"), checkpoint=False)
     return (
         reduced.join(dim, "id_ubicacion", "left")
         .groupBy("comuna")
@@ -76,7 +77,7 @@ def totals_by_day_type(facts: DataFrame, dates: DataFrame) -> DataFrame:
     """Incidents, measure total and number of days per (weekend, holiday) pair; facts without a
     date form the group with null flags."""
     reduced = _reduce(facts, ["id_fecha"])
-    dim = sized_side(dates.select("id_fecha", "fin_de_semana", "feriado"))
+    dim = sized_side(dates.select("id_fecha", "fin_de_semana", "feriado"), checkpoint=False)
     return (
         reduced.join(dim, "id_fecha", "left")
         .groupBy("fin_de_semana", "feriado")
@@ -86,7 +87,7 @@ def totals_by_day_type(facts: DataFrame, dates: DataFrame) -> DataFrame:
 
 def totals_by_quarter_year(facts: DataFrame, dates: DataFrame) -> DataFrame:
     reduced = _reduce(facts, ["id_fecha"])
-    dim = sized_side(dates.select("id_fecha", "anio", "trimestre", "trimestre_nombre"))
+    dim = sized_side(dates.select("id_fecha", "anio", "trimestre", "trimestre_nombre"), checkpoint=False)
     return (
         reduced.join(dim, "id_fecha", "left")
         .groupBy("anio", "trimestre", "trimestre_nombre")
@@ -103,7 +104,7 @@ def rate_by_district_year(facts: DataFrame, locations: DataFrame, population: Da
     locations; a district without population (such as 'No especificado') gets a null rate.
     """
     reduced = _reduce(facts, ["id_ubicacion", F.year("id_fecha").alias("anio")])
-    dim = sized_side(locations.select("id_ubicacion", "comuna"))
+    dim = sized_side(locations.select("id_ubicacion", "comuna"), checkpoint=False)
     residents = sized_side(
         population.select(F.col("comuna").cast("string").alias("__c"), F.col("poblacion").cast("double")),
         checkpoint=False,
@@ -130,7 +131,7 @@ def incidents_by_neighbourhood_year(facts: DataFrame, locations: DataFrame) -> D
     The ranking window sees one row per (neighbourhood, year), never the facts themselves.
     """
     reduced = _reduce(facts, ["id_ubicacion", F.year("id_fecha").alias("anio")])
-    dim = sized_side(locations.select("id_ubicacion", "barrio"))
+    dim = sized_side(locations.select("id_ubicacion", "barrio"), checkpoint=False)
     totals = (
         reduced.join(dim, "id_ubicacion", "left")
         .groupBy(F.col("anio").cast("int").alias("anio"), "barrio")

@@ -255,6 +255,22 @@ def incidents_by_neighbourhood_year(spark: SparkSession, folder: str) -> DataFra
     return reports.incidents_by_neighbourhood_year(facts, parts["dim_ubicacion"])
 
 
+def offence_mix_by_zone(spark: SparkSession, folder: str) -> DataFrame:
+    """Each offence type's share of the measure total of its zone and year."""
+    t = _tables(spark, folder)
+    parts = _star_parts(t)
+    facts = star.incident_facts_derived(parts["clean"], parts["dim_delito"], parts["dim_ubicacion"])
+    return reports.offence_mix_by_zone(facts, parts["dim_delito"], parts["dim_ubicacion"])
+
+
+def weapon_motorcycle_rates(spark: SparkSession, folder: str) -> DataFrame:
+    """Per offence type and year, how many incidents involved a weapon or a motorcycle."""
+    t = _tables(spark, folder)
+    parts = _star_parts(t)
+    facts = star.incident_facts_derived(parts["clean"], parts["dim_delito"], parts["dim_ubicacion"])
+    return reports.weapon_motorcycle_rates(facts, parts["dim_delito"])
+
+
 def totals_by_day_type(spark: SparkSession, folder: str) -> DataFrame:
     facts, dates = _derived_facts(_tables(spark, folder))
     return reports.totals_by_day_type(facts, dates)

@@ -1,5 +1,5 @@
 """Reports over the star schema: incident counts and measure totals by zone, offence, hour band,
-district, day type, quarter and neighbourhood.
+district, day type, quarter and neighbourhood, offence mix per zone and weapon and motorcycle use.
 
 Facts are first reduced to one row per dimension key (and year), and only those rows are joined
 to the dimension: the join then carries far fewer rows than the fact table. Dimensions should be
@@ -141,3 +141,47 @@ def incidents_by_neighbourhood_year(facts: DataFrame, locations: DataFrame) -> D
     return totals.select(
         "anio", "barrio", "incidents", "total_cantidad", F.rank().over(by_year).cast("int").alias("rank")
     )
+
+
+def offence_mix_by_zone(facts: DataFrame, offences: DataFrame, locations: DataFrame) -> DataFrame:
+    """Each offence type's share of the measure total of its zone and year.
+
+    Use facts with exactly one row per incident. Facts are reduced to one row per (location,
+    offence, year) before either lookup; the share's denominator is a window over the final
+    (zone, year, type) rows. The share is null where the zone and year total 0.
+    """
+    reduced = _reduce(facts, ["id_ubicacion", "id_delito", F.year("id_fecha").alias("anio")])
+    loc = sized_side(locations.select("id_ubicacion", "zona"), checkpoint=False)
+    off = sized_side(offences.select("id_delito", "tipo"), checkpoint=False)
+    totals = (
+        reduced.join(loc, "id_ubicacion", "left").join(off, "id_delito", "left")
+        .groupBy("zona", F.col("anio").cast("int").alias("anio"), "tipo")
+        .agg(*_totals())
+    )
+    zone_year = F.sum("total_cantidad").over(Window.partitionBy("zona", "anio"))
+    return totals.select(
+        "zona", "anio", "tipo", "incidents", "total_cantidad",
+        F.when(zone_year != 0, F.col("total_cantidad") / zone_year).alias("share"),
+    )
+
+
+def weapon_motorcycle_rates(facts: DataFrame, offences: DataFrame) -> DataFrame:
+    """Per offence type and year: incidents, incidents with a weapon and with a motorcycle, and
+    their shares of all incidents. An unknown flag counts in the incidents but not as a use."""
+    reduced = _reduce(facts, ["id_delito", F.year("id_fecha").alias("anio")])
+    off = sized_side(offences.select("id_delito", "tipo", "uso_arma", "uso_moto"), checkpoint=False)
+    n = F.col("__incidents")
+    totals = (
+        reduced.join(off, "id_delito", "left")
+        .groupBy("tipo", F.col("anio").cast("int").alias("anio"))
+        .agg(
+            F.sum(n).cast("bigint").alias("incidents"),
+            F.coalesce(F.sum(F.when(F.col("uso_arma"), n)), F.lit(0)).cast("bigint").alias("con_arma"),
+            F.coalesce(F.sum(F.when(F.col("uso_moto"), n)), F.lit(0)).cast("bigint").alias("con_moto"),
+        )
+    )
+    return totals.select(
+        "tipo", "anio", "incidents", "con_arma", "con_moto",
+        (F.col("con_arma") / F.col("incidents")).alias("share_arma"),
+        (F.col("con_moto") / F.col("incidents")).alias("share_moto"),
+    )

@@ -58,3 +58,27 @@ totals AS (
 SELECT anio, barrio, incidents, total_cantidad,
        CAST(rank() OVER (PARTITION BY anio ORDER BY total_cantidad DESC) AS INTEGER) AS rank
 FROM totals"""
+
+OFFENCE_MIX_BY_ZONE_SQL = f"""WITH {DERIVED_CTES},
+totals AS (
+  SELECT l.zona, CAST(year(f.id_fecha) AS INTEGER) AS anio, o.tipo, {_TOTALS}
+  FROM hechos_unicos f
+  LEFT JOIN dim_ubicacion l ON f.id_ubicacion = l.id_ubicacion
+  LEFT JOIN dim_delito o ON f.id_delito = o.id_delito
+  GROUP BY l.zona, year(f.id_fecha), o.tipo
+)
+SELECT zona, anio, tipo, incidents, total_cantidad,
+       CASE WHEN sum(total_cantidad) OVER (PARTITION BY zona, anio) <> 0
+            THEN total_cantidad / CAST(sum(total_cantidad) OVER (PARTITION BY zona, anio) AS DOUBLE) END AS share
+FROM totals"""
+
+WEAPON_MOTORCYCLE_RATES_SQL = f"""WITH {DERIVED_CTES},
+totals AS (
+  SELECT o.tipo, CAST(year(f.id_fecha) AS INTEGER) AS anio, count(*) AS incidents,
+         count(*) FILTER (WHERE o.uso_arma) AS con_arma, count(*) FILTER (WHERE o.uso_moto) AS con_moto
+  FROM hechos_unicos f LEFT JOIN dim_delito o ON f.id_delito = o.id_delito
+  GROUP BY o.tipo, year(f.id_fecha)
+)
+SELECT tipo, anio, incidents, con_arma, con_moto,
+       con_arma / CAST(incidents AS DOUBLE) AS share_arma, con_moto / CAST(incidents AS DOUBLE) AS share_moto
+FROM totals"""

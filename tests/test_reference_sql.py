@@ -46,6 +46,8 @@ CASES = {
     ),
     "weekday_hour_matrix": (jobs.weekday_hour_matrix, jobs_sql.WEEKDAY_HOUR_MATRIX_SQL),
     "year_over_year_change": (jobs.year_over_year_change, jobs_sql.YEAR_OVER_YEAR_CHANGE_SQL),
+    "offence_mix_by_zone": (jobs.offence_mix_by_zone, reports_sql.OFFENCE_MIX_BY_ZONE_SQL),
+    "weapon_motorcycle_rates": (jobs.weapon_motorcycle_rates, reports_sql.WEAPON_MOTORCYCLE_RATES_SQL),
     "measure_stats": (jobs.measure_stats, jobs_sql.MEASURE_STATS_SQL),
     "ranked_frequencies": (jobs.ranked_frequencies, jobs_sql.RANKED_FREQUENCIES_SQL),
     "measure_value_counts": (jobs.measure_value_counts, jobs_sql.MEASURE_VALUE_COUNTS_SQL),

@@ -55,6 +55,13 @@ def _clean(t: IncidentTables) -> DataFrame:
     return materialize(cleaning.clean_incidents(t.raw, t.overrides))
 
 
+def _clean_read_once(t: IncidentTables) -> DataFrame:
+    """The clean table as a plan, for jobs that read it in a single aggregation: there the
+    deduplicating shuffle's files already let lost tasks recover, and a checkpoint would only add a
+    write and a read."""
+    return cleaning.clean_incidents(t.raw, t.overrides)
+
+
 def _store(spark: SparkSession, label: str) -> tuple[TableStore, str]:
     return TableStore(spark, new_run_folder(spark, label)), new_run_id()
 
@@ -357,37 +364,37 @@ def profile_raw_incidents(spark: SparkSession, folder: str) -> DataFrame:
 # Statistics of the clean table.
 
 def measure_stats(spark: SparkSession, folder: str) -> DataFrame:
-    return stats.measure_stats(_clean(_tables(spark, folder)), MEASURE)
+    return stats.measure_stats(_clean_read_once(_tables(spark, folder)), MEASURE)
 
 
 def ranked_frequencies(spark: SparkSession, folder: str) -> DataFrame:
-    return stats.ranked_frequencies(_clean(_tables(spark, folder)), CLEAN_CATEGORY_FIELDS)
+    return stats.ranked_frequencies(_clean_read_once(_tables(spark, folder)), CLEAN_CATEGORY_FIELDS)
 
 
 def measure_value_counts(spark: SparkSession, folder: str) -> DataFrame:
-    return stats.value_counts(_clean(_tables(spark, folder)), MEASURE)
+    return stats.value_counts(_clean_read_once(_tables(spark, folder)), MEASURE)
 
 
 def daily_trend(spark: SparkSession, folder: str) -> DataFrame:
-    return stats.totals_by_day(_clean(_tables(spark, folder)), "fecha", MEASURE)
+    return stats.totals_by_day(_clean_read_once(_tables(spark, folder)), "fecha", MEASURE)
 
 
 def monthly_trend(spark: SparkSession, folder: str) -> DataFrame:
-    return stats.totals_by_month(_clean(_tables(spark, folder)), "fecha", MEASURE)
+    return stats.totals_by_month(_clean_read_once(_tables(spark, folder)), "fecha", MEASURE)
 
 
 def seasonality_without_year(spark: SparkSession, folder: str) -> DataFrame:
-    return stats.month_seasonality(_clean(_tables(spark, folder)), "fecha", MEASURE, ATYPICAL_YEAR)
+    return stats.month_seasonality(_clean_read_once(_tables(spark, folder)), "fecha", MEASURE, ATYPICAL_YEAR)
 
 
 def weekday_hour_matrix(spark: SparkSession, folder: str) -> DataFrame:
     """Incidents and measure total per ISO weekday and hour of day, from the clean table."""
-    return stats.weekday_hour_totals(_clean(_tables(spark, folder)), "fecha", "franja", MEASURE)
+    return stats.weekday_hour_totals(_clean_read_once(_tables(spark, folder)), "fecha", "franja", MEASURE)
 
 
 def year_over_year_change(spark: SparkSession, folder: str) -> DataFrame:
     """Per offence type, the measure total of each year next to the year before and the change."""
-    return stats.year_over_year(_clean(_tables(spark, folder)), "tipo", "fecha", MEASURE)
+    return stats.year_over_year(_clean_read_once(_tables(spark, folder)), "tipo", "fecha", MEASURE)
 
 
 def describe_clean_incidents(spark: SparkSession, folder: str) -> DataFrame:

@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from incimart.llm import byte_bpe, language_id, packing, simhash, toxicity
+from incimart.llm import byte_bpe, language_id, language_model, neighbours, packing, simhash, toxicity
 from incimart.llm.arrays import ids_as_bytes
 from incimart.llm.texts import bounded_sample
 
@@ -78,3 +78,17 @@ def toxic_documents(spark: SparkSession, folder: str) -> DataFrame:
     return scored.select(
         "doc_id", (_fold("doc_id", 4) == 2).alias("held_out"), "score", (F.col("score") >= TOXIC_SCORE).cast("int").alias("predicted")
     )
+
+
+def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """Find the five nearest vectors of every fiftieth one."""
+    vectors = _table(spark, folder, "embeddings").select("vec_id", "embedding")
+    return neighbours.nearest_neighbours(vectors, F.col("vec_id") % 50 == 0)
+
+
+def scored_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Score every document with a language model learned from four fifths of them."""
+    scores = language_model.score(_table(spark, folder, "documents"), _fold("doc_id", 5) != 1)
+    return scores.select(
+        "doc_id", (_fold("doc_id", 5) == 1).alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score"
+    )

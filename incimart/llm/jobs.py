@@ -7,7 +7,17 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from incimart.llm import byte_bpe, language_id, language_model, neighbours, packing, simhash, toxicity
+from incimart.llm import (
+    byte_bpe,
+    language_id,
+    language_model,
+    neighbours,
+    packing,
+    personal_data,
+    quality,
+    simhash,
+    toxicity,
+)
 from incimart.llm.arrays import ids_as_bytes
 from incimart.llm.texts import bounded_sample
 
@@ -92,3 +102,27 @@ def scored_documents(spark: SparkSession, folder: str) -> DataFrame:
     return scores.select(
         "doc_id", (_fold("doc_id", 5) == 1).alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score"
     )
+
+
+def judged_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Judge the quality of every document by weighed rules."""
+    judged = quality.judge(_table(spark, folder, "documents").select("doc_id", "text"))
+    return judged.select(
+        "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept", "posterior"
+    )
+
+
+def _joined(spans: str) -> Column:
+    parts = F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"].cast("string"), s["stop"].cast("string")))
+    return F.array_join(parts, ",")
+
+
+def personal_data_spans(spark: SparkSession, folder: str) -> DataFrame:
+    """Find personal data and secrets in every document, with counts and a digest of the fixed patterns' spans."""
+    found = personal_data.find_personal_data(_table(spark, folder, "documents").select("doc_id", "text"))
+
+    def count(kind: str) -> Column:
+        return F.size(F.filter("base", lambda s: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
+
+    counts = [count(kind) for kind in personal_data.KINDS]
+    return found.select("doc_id", *counts, F.sha2(_joined("base"), 256).alias("base_sha256"), _joined("spans").alias("spans"))

@@ -11,6 +11,7 @@ from incimart.llm import (
     byte_bpe,
     language_id,
     language_model,
+    lines,
     neighbours,
     packing,
     personal_data,
@@ -126,3 +127,8 @@ def personal_data_spans(spark: SparkSession, folder: str) -> DataFrame:
 
     counts = [count(kind) for kind in personal_data.KINDS]
     return found.select("doc_id", *counts, F.sha2(_joined("base"), 256).alias("base_sha256"), _joined("spans").alias("spans"))
+
+
+def documents_without_repeated_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """Take lines that repeat, exactly or nearly, out of all documents but the first that holds them."""
+    return lines.without_repeated_lines(_table(spark, folder, "documents"))

@@ -23,7 +23,7 @@ MAX_BITS = 2
 LEAST_SIMILARITY = 0.8
 BLOCKS = 4
 # Each sum holds the counts of four of the 64 bits, 16 bits wide; lines with more words are hashed in part.
-MOST_HASHED_WORDS = 30_000
+MOST_HASHED_WORDS = 15_000
 COMPARED_WORDS = 500
 _LANES = 0x0001000100010001
 
@@ -36,10 +36,10 @@ def _signature(words: Column) -> Column:
 def _majority(sums: list[str], n: str) -> Column:
     """Bit i + 16 k of the fingerprint is set if lane k of sum i exceeds half of ``n``.
 
-    Adding 2^15 less the smallest majority to a lane sets the lane's top bit just then.
+    Adding 2^14 less the smallest majority to a lane sets bit 14 of the lane just then.
     """
-    lift = (32768 - (F.floor(F.col(n) / 2) + 1)) * F.lit(_LANES)
-    bits = [F.shiftleft(F.shiftrightunsigned(F.col(c) + lift, 15).bitwiseAND(F.lit(_LANES)), i) for i, c in enumerate(sums)]
+    lift = (16384 - (F.floor(F.col(n) / 2) + 1)) * F.lit(_LANES)
+    bits = [F.shiftleft(F.shiftrightunsigned(F.col(c) + lift, 14).bitwiseAND(F.lit(_LANES)), i) for i, c in enumerate(sums)]
     return reduce(Column.bitwiseOR, bits)
 
 

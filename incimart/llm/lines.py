@@ -53,15 +53,18 @@ def fingerprinted_lines(docs: DataFrame, least_words: int = LEAST_WORDS) -> Data
     Columns: ``doc_id``, ``text_key``, ``place``, ``line`` (hash of the lower-cased line), ``signature`` and
     ``fingerprint``.
     """
-    lines = docs.select("doc_id", "text_key", F.posexplode(F.split(F.lower("text"), "\n")).alias("place", "words"))
-    lines = lines.withColumn("words", F.array_remove(F.split("words", r"[\x20\x09-\x0D]+"), "")).where(F.size("words") >= least_words)
     keys = ["doc_id", "text_key", "place", "line", "signature"]
+    lines = docs.select("doc_id", "text_key", F.posexplode(F.split(F.lower("text"), "\n")).alias("place", "words"))
+    lines = lines.withColumn("words", F.array_remove(F.split("words", r"[\x20\x09-\x0D]+"), ""))
     # Signed before the words become rows, so that each line is signed once.
+    enough = F.size("words") >= least_words
     signed = lines.select(
-        "doc_id", "text_key", "place", F.xxhash64("words").alias("line"), _signature(F.col("words")).alias("signature"),
-        F.floor(F.size("words") / MOST_HASHED_WORDS).alias("skipped"), F.array_distinct("words").alias("words"),
+        "doc_id", "text_key", "place", F.xxhash64("words").alias("line"), F.when(enough, _signature(F.col("words"))).alias("signature"),
+        F.floor(F.size("words") / MOST_HASHED_WORDS).alias("skipped"), F.when(enough, F.array_distinct("words")).alias("words"),
     )
-    words = signed.select(*keys, "skipped", F.explode("words").alias("word")).withColumn("h", F.xxhash64("word")).where("skipped = 0 or pmod(h, skipped + 1) = 0")
+    # The outer form keeps Spark from testing the words before it lists them, which would split each line again.
+    words = signed.select(*keys, "skipped", F.explode_outer("words").alias("word")).where("word is not null")
+    words = words.withColumn("h", F.xxhash64("word")).where("skipped = 0 or pmod(h, skipped + 1) = 0")
     sums = [f"s{i}" for i in range(16)]
     added = [F.sum(F.shiftrightunsigned("h", i).bitwiseAND(F.lit(_LANES))).alias(c) for i, c in enumerate(sums)]
     return words.groupBy(*keys).agg(F.count("*").alias("n"), *added).select(*keys, _majority(sums, "n").alias("fingerprint"))
@@ -82,8 +85,10 @@ def edit_similarity(a: Column, b: Column) -> Column:
     return 1 - F.aggregate(starts, F.lit(0), distance) / longer
 
 
-def similar_lines(lines: DataFrame, bits: int = MAX_BITS, similarity: float = LEAST_SIMILARITY) -> DataFrame:
-    """Links (a, b) between different lines, from rows of ``line``, ``signature`` and ``fingerprint``.
+def similar_lines(lines: DataFrame, signatures: DataFrame, bits: int = MAX_BITS, similarity: float = LEAST_SIMILARITY) -> DataFrame:
+    """Links (a, b) between different lines, from rows of ``line`` and ``fingerprint``, one for each line.
+
+    ``signatures`` also has the ``signature`` of each line, and may repeat lines.
 
     Two fingerprints within ``bits`` bits agree in all but ``bits`` of the blocks, so their lines share a
     bucket. Every line of a bucket is compared with its first one; those that differ from it are compared
@@ -94,12 +99,14 @@ def similar_lines(lines: DataFrame, bits: int = MAX_BITS, similarity: float = LE
     masks = [sum(((1 << width) - 1) << width * b for b in kept) for kept in combinations(range(BLOCKS), BLOCKS - bits)]
     kept = F.array(*(F.col("fingerprint").bitwiseAND(F.lit(_signed(m))) for m in masks))
     buckets = lines.select("line", F.posexplode(kept).alias("mask", "bits"))
-    details = lines.select("line", "signature", "fingerprint")
-    first = details.select(*(F.col(c).alias(f"first_{c}") for c in details.columns))
-    links = None
+    links = details = None
     while True:
         firsts = buckets.groupBy("mask", "bits").agg(F.min("line").alias("first_line"), F.count("*").alias("n")).where("n > 1")
-        met = buckets.join(firsts.drop("n").hint("shuffle_hash"), ["mask", "bits"]).where("line <> first_line")
+        met = materialize(buckets.join(firsts.drop("n").hint("shuffle_hash"), ["mask", "bits"]))
+        if details is None:  # only few lines share a bucket
+            details = materialize(signatures.join(met.select("line").distinct(), "line").select("line", "signature", "fingerprint").distinct())
+            first = details.select(*(F.col(c).alias(f"first_{c}") for c in details.columns))
+        met = met.where("line <> first_line")
         pairs = met.select("line", "first_line").distinct().join(details, "line").join(first, "first_line")
         close = F.bit_count(F.col("fingerprint").bitwiseXOR(F.col("first_fingerprint"))) <= bits
         alike = F.when(close, edit_similarity(F.col("signature"), F.col("first_signature")) >= similarity).otherwise(False)
@@ -123,9 +130,9 @@ def without_repeated_lines(docs: DataFrame, least_words: int = LEAST_WORDS, doc_
     )
     occurrence = F.struct("doc_id", "place", "text_key")
     distinct = materialize(
-        lines.groupBy("line", "signature", "fingerprint").agg(F.min(occurrence).alias("first"), F.count("*").alias("n"))
+        lines.groupBy("line", "fingerprint").agg(F.min(occurrence).alias("first"), F.count("*").alias("n"))
     )
-    groups = connected(similar_lines(distinct))
+    groups = connected(similar_lines(distinct, lines))
     grouped = distinct.select("line", "first", "n").join(groups, distinct.line == groups.node, "left").where("n > 1 or root is not null")
     grouped = materialize(grouped.select("line", "first", F.coalesce("root", "line").alias("root")))
     kept = grouped.groupBy("root").agg(F.min("first").alias("kept"))

@@ -1,8 +1,7 @@
 """Removal of lines that repeat, exactly or nearly, within and across documents.
 
 Each line gets a SimHash of its different words. Lines whose fingerprints share half of their bits, in whole blocks, meet
-in a bucket and are compared with the bucket's first line; a link needs close fingerprints and a small edit
-distance. Of every connected group of lines, one occurrence stays: the first by document id and position.
+in a bucket and are compared with their neighbours there; a link needs close fingerprints and a small edit distance. Of every connected group of lines, one occurrence stays: the first by document id and position.
 Everything runs in built-in functions.
 """
 
@@ -11,7 +10,7 @@ from __future__ import annotations
 from functools import reduce
 from itertools import combinations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from incimart.llm.components import connected
@@ -22,6 +21,7 @@ LEAST_WORDS = 10
 MAX_BITS = 2
 LEAST_SIMILARITY = 0.8
 BLOCKS = 4
+COMPARED_LINES = 3
 # Each sum holds the counts of four of the 64 bits, 16 bits wide; lines with more words are hashed in part.
 MOST_HASHED_WORDS = 15_000
 COMPARED_WORDS = 500
@@ -88,34 +88,27 @@ def edit_similarity(a: Column, b: Column) -> Column:
 def similar_lines(lines: DataFrame, signatures: DataFrame, bits: int = MAX_BITS, similarity: float = LEAST_SIMILARITY) -> DataFrame:
     """Links (a, b) between different lines, from rows of ``line`` and ``fingerprint``, one for each line.
 
-    ``signatures`` also has the ``signature`` of each line, and may repeat lines.
-
-    Two fingerprints within ``bits`` bits agree in all but ``bits`` of the blocks, so their lines share a
-    bucket. Every line of a bucket is compared with its first one; those that differ from it are compared
-    among themselves in the next round, until no bucket has two lines left. Work thus grows with the lines of
-    a bucket, not with their pairs.
+    ``signatures`` also has the ``signature`` of each line, and may repeat lines. Two fingerprints within
+    ``bits`` bits agree in all but ``bits`` of the blocks, so their lines share a bucket. There, each line is
+    compared with those just before it in order of fingerprints. A group of similar lines forms a chain, so
+    work grows with the lines of a bucket, not with their pairs.
     """
     width = 64 // BLOCKS
     masks = [sum(((1 << width) - 1) << width * b for b in kept) for kept in combinations(range(BLOCKS), BLOCKS - bits)]
     kept = F.array(*(F.col("fingerprint").bitwiseAND(F.lit(_signed(m))) for m in masks))
-    buckets = lines.select("line", F.posexplode(kept).alias("mask", "bits"))
-    links = details = None
-    while True:
-        firsts = buckets.groupBy("mask", "bits").agg(F.min("line").alias("first_line"), F.count("*").alias("n")).where("n > 1")
-        met = materialize(buckets.join(firsts.drop("n").hint("shuffle_hash"), ["mask", "bits"]))
-        if details is None:  # only few lines share a bucket
-            details = materialize(signatures.join(met.select("line").distinct(), "line").select("line", "signature", "fingerprint").distinct())
-            first = details.select(*(F.col(c).alias(f"first_{c}") for c in details.columns))
-        met = met.where("line <> first_line")
-        pairs = met.select("line", "first_line").distinct().join(details, "line").join(first, "first_line")
-        close = F.bit_count(F.col("fingerprint").bitwiseXOR(F.col("first_fingerprint"))) <= bits
-        alike = F.when(close, edit_similarity(F.col("signature"), F.col("first_signature")) >= similarity).otherwise(False)
-        judged = materialize(pairs.select("line", "first_line", alike.alias("alike")))
-        found = judged.where("alike").select(F.col("line").alias("a"), F.col("first_line").alias("b"))
-        links = found if links is None else links.union(found)
-        buckets = materialize(met.join(judged.where("not alike"), ["line", "first_line"]).select("line", "mask", "bits"))
-        if buckets.isEmpty():
-            return links
+    bucket = Window.partitionBy("mask", "bits").orderBy("fingerprint", "line")
+    me = F.struct("line", "fingerprint")
+    earlier = F.array(*(F.lag(me, k).over(bucket) for k in range(1, COMPARED_LINES + 1)))
+    met = lines.select("line", "fingerprint", F.posexplode(kept).alias("mask", "bits")).select("line", "fingerprint", earlier.alias("earlier"))
+    near = F.filter("earlier", lambda x: F.bit_count(x["fingerprint"].bitwiseXOR(F.col("fingerprint"))) <= bits)
+    pairs = met.select("line", F.explode(near).alias("other")).select("line", F.col("other.line").alias("other")).distinct()
+    pairs = materialize(pairs)
+    members = pairs.select("line").union(pairs.select("other")).distinct()
+    details = materialize(signatures.join(members, "line").select("line", "signature").distinct())
+    compared = pairs.join(details, "line").join(details.toDF("other", "other_signature"), "other")
+    return compared.where(edit_similarity(F.col("signature"), F.col("other_signature")) >= similarity).select(
+        F.col("line").alias("a"), F.col("other").alias("b")
+    )
 
 
 def without_repeated_lines(docs: DataFrame, least_words: int = LEAST_WORDS, doc_id: str = "doc_id", text: str = "text") -> DataFrame:

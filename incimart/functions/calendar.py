@@ -80,5 +80,5 @@ def weekend_by_name(day_name: Column, names: list[str] | None = None) -> Column:
 
 
 def hour_band(start: Column) -> Column:
-    """Label of the hour that starts at ``start``, such as '23 - 24'."""
-    return F.concat(start.cast("string"), F.lit(" - "), (start + 1).cast("string"))
+    """Label of the hour that starts at ``start``, such as '23 - 24'; null if no hour can follow."""
+    return F.concat(start.cast("string"), F.lit(" - "), F.try_add(start, F.lit(1)).cast("string"))

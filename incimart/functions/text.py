@@ -19,8 +19,8 @@ MISSING_LABEL = "No especificado"
 DECIMAL_TEXT = r"^ *[+-]?([0-9]+([.][0-9]*)?|[.][0-9]+) *$"
 
 # Accepted date spellings: year first, with '-' or '/' between the parts, or eight digits.
-YMD_SEPARATED = r"^[0-9]{4}(-[0-9]{1,2}-|/[0-9]{1,2}/)[0-9]{1,2}$"
-YMD_COMPACT = r"^[0-9]{8}$"
+YMD_SEPARATED = r"^[0-9]{4}(-[0-9]{1,2}-|/[0-9]{1,2}/)[0-9]{1,2}\z"
+YMD_COMPACT = r"^[0-9]{8}\z"
 
 # A character that ends a run of letters for title-casing: anything but a letter or a combining mark.
 _NOT_LETTER = r"[^\p{L}\p{M}]"

@@ -2,22 +2,24 @@
 
 Each function takes a SparkSession and the folder holding the dataset's Parquet tables
 (``incident_raw``, ``coord_override``, ``comuna_zone``, ``comuna_population``, ``holiday``) and
-returns a DataFrame. Jobs that publish tables write them to a fresh folder under the session's
-shared checkpoint folder and return what they wrote. Jobs that start from the clean table clean
+returns a DataFrame. Jobs that publish tables write a new version of them to a folder that belongs
+to the dataset, under the session's shared folder, and return what they wrote. Jobs that start from the clean table clean
 the raw extract once, store the result, and build everything else from the stored copy.
 """
 
 from __future__ import annotations
 
+import posixpath
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from incimart.operators import profiling, stats
 from incimart.operators.relational import join_null_safe
 from incimart.plans import cleaning, publish, reports, star
-from incimart.session import materialize, new_run_folder, sized_side, spread_small_scan
+from incimart.session import dataset_folder, stored
 from incimart.sources.store import TableStore, new_run_id
-from incimart.sources.tables import ORDER_COL, RAW_COLUMNS, IncidentTables, load_tables
+from incimart.sources.tables import ORDER_COL, RAW_COLUMNS, IncidentTables, load_tables, table_path
 from incimart.streaming.ingest import ingest_extracts_stream as run_ingest
 
 # Fields profiled as categories, and the measure.
@@ -35,9 +37,7 @@ ATYPICAL_YEAR = 2020
 
 
 def _tables(spark: SparkSession, folder: str) -> IncidentTables:
-    """The dataset's tables, with the raw extract spread over the session's cores if it is small."""
-    t = load_tables(spark, folder)
-    return IncidentTables(spread_small_scan(t.raw), t.overrides, t.zones, t.population, t.holidays)
+    return load_tables(spark, folder)
 
 
 def _typed(t: IncidentTables) -> DataFrame:
@@ -51,8 +51,8 @@ def _replaced(t: IncidentTables) -> DataFrame:
 
 
 def _clean(t: IncidentTables) -> DataFrame:
-    """The clean table, computed once and checkpointed for the jobs built on it."""
-    return materialize(cleaning.clean_incidents(t.raw, t.overrides))
+    """The clean table, written once as Parquet, so that each later read takes only the columns it needs."""
+    return stored(cleaning.clean_incidents(t.raw, t.overrides))
 
 
 def _clean_read_once(t: IncidentTables) -> DataFrame:
@@ -62,12 +62,13 @@ def _clean_read_once(t: IncidentTables) -> DataFrame:
     return cleaning.clean_incidents(t.raw, t.overrides)
 
 
-def _store(spark: SparkSession, label: str) -> tuple[TableStore, str]:
-    return TableStore(spark, new_run_folder(spark, label)), new_run_id()
+def _store(spark: SparkSession, folder: str, target: str | None = None) -> tuple[TableStore, str]:
+    """The store where a dataset's tables are published, at ``target`` or the dataset's own place."""
+    return TableStore(spark, target or dataset_folder(spark, folder, "tables")), new_run_id()
 
 
-def _publish_one(spark: SparkSession, label: str, name: str, df: DataFrame, csv: bool = False) -> DataFrame:
-    store, run_id = _store(spark, label)
+def _publish_one(spark: SparkSession, folder: str, name: str, df: DataFrame, csv: bool = False) -> DataFrame:
+    store, run_id = _store(spark, folder)
     store.publish(name, df, run_id, csv)
     return store.read(name, run_id)
 
@@ -116,80 +117,83 @@ def district_fill_check(spark: SparkSession, folder: str) -> DataFrame:
     return cleaning.district_fill_check(_replaced(_tables(spark, folder)))
 
 
-def clean_incidents(spark: SparkSession, folder: str) -> DataFrame:
+def clean_incidents(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
     """Clean the raw extract and publish the clean table."""
     t = _tables(spark, folder)
-    store, run_id = _store(spark, "clean")
+    store, run_id = _store(spark, folder, target)
     return publish.publish_clean_table(store, run_id, t.raw, t.overrides)
 
 
 # Star schema.
 
 def build_offence_dimension(spark: SparkSession, folder: str) -> DataFrame:
-    dim = star.offence_dimension(_clean(_tables(spark, folder)))
-    return _publish_one(spark, "offence", "dim_delito", dim)
+    dim = star.offence_dimension(_clean_read_once(_tables(spark, folder)))
+    return _publish_one(spark, folder, "dim_delito", dim)
 
 
 def build_location_dimension(spark: SparkSession, folder: str) -> DataFrame:
     t = _tables(spark, folder)
-    dim = star.location_dimension(_clean(t), t.zones, t.population)
-    return _publish_one(spark, "location", "dim_ubicacion", dim)
+    dim = star.location_dimension(_clean_read_once(t), t.zones, t.population)
+    return _publish_one(spark, folder, "dim_ubicacion", dim)
 
 
 def build_hour_dimension(spark: SparkSession, folder: str) -> DataFrame:
-    dim = star.hour_dimension(_clean(_tables(spark, folder)))
-    return _publish_one(spark, "hour", "dim_horario", dim)
+    dim = star.hour_dimension(_clean_read_once(_tables(spark, folder)))
+    return _publish_one(spark, folder, "dim_horario", dim)
 
 
 def build_date_dimension(spark: SparkSession, folder: str) -> DataFrame:
     t = _tables(spark, folder)
-    dim = star.date_dimension(_clean(t), t.holidays)
-    return _publish_one(spark, "date", "dim_fecha", dim)
+    dim = star.date_dimension(_clean_read_once(t), t.holidays)
+    return _publish_one(spark, folder, "dim_fecha", dim)
 
 
 def build_date_dimension_derived(spark: SparkSession, folder: str) -> DataFrame:
     t = _tables(spark, folder)
-    return star.date_dimension_derived(_clean(t), t.holidays)
+    return star.date_dimension_derived(_clean_read_once(t), t.holidays)
+
+
+OFFENCES, LOCATIONS = "dim_delito", "dim_ubicacion"
 
 
-def _star_parts(t: IncidentTables) -> dict[str, DataFrame]:
-    """The clean table and the offence and location dimensions, each checkpointed once, so every
-    later count, lookup and report reads the stored keys instead of numbering them again."""
+def _star_parts(t: IncidentTables, *dims: str) -> dict[str, DataFrame]:
+    """The clean table and the offence and location dimensions asked for, each stored once, so every
+    later lookup and report reads the stored keys instead of numbering them again."""
     clean = _clean(t)
-    return {
-        "clean": clean,
-        "dim_delito": materialize(star.offence_dimension(clean)),
-        "dim_ubicacion": materialize(star.location_dimension(clean, t.zones, t.population)),
+    build = {
+        OFFENCES: lambda: star.offence_dimension(clean),
+        LOCATIONS: lambda: star.location_dimension(clean, t.zones, t.population),
     }
+    return {"clean": clean} | {name: stored(build[name]()) for name in dims}
 
 
-def _facts(t: IncidentTables) -> tuple[DataFrame, dict[str, DataFrame]]:
-    parts = _star_parts(t)
-    parts["dim_fecha"] = materialize(star.date_dimension(parts["clean"], t.holidays))
-    facts = star.incident_facts(parts["clean"], parts["dim_fecha"], parts["dim_delito"], parts["dim_ubicacion"])
-    return facts, parts
+def _facts(t: IncidentTables, *dims: str) -> tuple[DataFrame, dict[str, DataFrame]]:
+    """One fact per incident and date row, with the keys of the dimensions asked for."""
+    parts = _star_parts(t, *dims)
+    parts["dim_fecha"] = stored(star.date_dimension(parts["clean"], t.holidays))
+    return star.incident_facts(parts["clean"], parts["dim_fecha"], parts.get(OFFENCES), parts.get(LOCATIONS)), parts
 
 
-def _derived_facts(t: IncidentTables) -> tuple[DataFrame, DataFrame]:
-    parts = _star_parts(t)
-    facts = star.incident_facts_derived(parts["clean"], parts["dim_delito"], parts["dim_ubicacion"])
-    return facts, materialize(star.date_dimension_derived(parts["clean"], t.holidays))
+def _single_facts(t: IncidentTables, *dims: str) -> tuple[DataFrame, dict[str, DataFrame]]:
+    """One fact per incident, with the keys of the dimensions asked for."""
+    parts = _star_parts(t, *dims)
+    return star.incident_facts_derived(parts["clean"], parts.get(OFFENCES), parts.get(LOCATIONS)), parts
 
 
 def build_incident_facts(spark: SparkSession, folder: str) -> DataFrame:
-    facts, _ = _facts(_tables(spark, folder))
-    return _publish_one(spark, "facts", "hechos_delito", facts)
+    facts, _ = _facts(_tables(spark, folder), OFFENCES, LOCATIONS)
+    return _publish_one(spark, folder, "hechos_delito", facts)
 
 
 def build_incident_facts_derived(spark: SparkSession, folder: str) -> DataFrame:
-    facts, _ = _derived_facts(_tables(spark, folder))
+    facts, _ = _single_facts(_tables(spark, folder), OFFENCES, LOCATIONS)
     return facts
 
 
-def publish_star_schema(spark: SparkSession, folder: str) -> DataFrame:
+def publish_star_schema(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
     """Clean once, then publish the five star tables (Parquet and headed CSV); report row counts."""
     t = _tables(spark, folder)
-    store, run_id = _store(spark, "star")
+    store, run_id = _store(spark, folder, target)
     clean = publish.publish_clean_table(store, run_id, t.raw, t.overrides)
     return publish.publish_star_schema(store, run_id, clean, t.zones, t.population, t.holidays)
 
@@ -201,16 +205,16 @@ def star_key_check(spark: SparkSession, folder: str) -> DataFrame:
     broadcast lookup while the key set is small), and one aggregate counts the misses of all four.
     """
     t = _tables(spark, folder)
-    facts, parts = _facts(t)
+    facts, parts = _facts(t, OFFENCES, LOCATIONS)
     dims = {
         "id_fecha": parts["dim_fecha"],
-        "id_franja": materialize(star.hour_dimension(parts["clean"])),
+        "id_franja": stored(star.hour_dimension(parts["clean"])),
         "id_delito": parts["dim_delito"],
         "id_ubicacion": parts["dim_ubicacion"],
     }
     checked = facts.select(*dims)
     for key, dim in dims.items():
-        keys = sized_side(dim.select(key).distinct().withColumn(f"__found_{key}", F.lit(True)), checkpoint=False)
+        keys = dim.select(key).distinct().withColumn(f"__found_{key}", F.lit(True))
         checked = join_null_safe(checked, keys, [key], "left")
     counts = checked.agg(
         F.count(F.lit(1)).alias("fact_rows"),
@@ -222,22 +226,22 @@ def star_key_check(spark: SparkSession, folder: str) -> DataFrame:
 # Reports.
 
 def totals_by_zone_year(spark: SparkSession, folder: str) -> DataFrame:
-    facts, parts = _facts(_tables(spark, folder))
+    facts, parts = _facts(_tables(spark, folder), LOCATIONS)
     return reports.totals_by_zone_year(facts, parts["dim_ubicacion"])
 
 
 def totals_by_offence_year(spark: SparkSession, folder: str) -> DataFrame:
-    facts, parts = _facts(_tables(spark, folder))
+    facts, parts = _facts(_tables(spark, folder), OFFENCES)
     return reports.totals_by_offence_year(facts, parts["dim_delito"])
 
 
 def totals_by_hour_band(spark: SparkSession, folder: str) -> DataFrame:
     facts, parts = _facts(_tables(spark, folder))
-    return reports.totals_by_hour_band(facts, materialize(star.hour_dimension(parts["clean"])))
+    return reports.totals_by_hour_band(facts, stored(star.hour_dimension(parts["clean"])))
 
 
 def totals_by_district(spark: SparkSession, folder: str) -> DataFrame:
-    facts, parts = _facts(_tables(spark, folder))
+    facts, parts = _facts(_tables(spark, folder), LOCATIONS)
     return reports.totals_by_district(facts, parts["dim_ubicacion"])
 
 
@@ -249,42 +253,48 @@ def district_lookup(spark: SparkSession, folder: str) -> DataFrame:
 def rate_by_district_year(spark: SparkSession, folder: str) -> DataFrame:
     """Incidents per district and year next to the measure per 100,000 residents."""
     t = _tables(spark, folder)
-    parts = _star_parts(t)
-    facts = star.incident_facts_derived(parts["clean"], parts["dim_delito"], parts["dim_ubicacion"])
+    facts, parts = _single_facts(t, LOCATIONS)
     return reports.rate_by_district_year(facts, parts["dim_ubicacion"], t.population)
 
 
 def incidents_by_neighbourhood_year(spark: SparkSession, folder: str) -> DataFrame:
     """Incidents and measure total per neighbourhood and year, ranked within each year."""
     t = _tables(spark, folder)
-    parts = _star_parts(t)
-    facts = star.incident_facts_derived(parts["clean"], parts["dim_delito"], parts["dim_ubicacion"])
+    facts, parts = _single_facts(t, LOCATIONS)
     return reports.incidents_by_neighbourhood_year(facts, parts["dim_ubicacion"])
 
 
+def hotspot_locations(spark: SparkSession, folder: str, k: int = 3) -> DataFrame:
+    """The ``k`` locations with the most incidents in each district and year."""
+    facts, parts = _single_facts(_tables(spark, folder), LOCATIONS)
+    return reports.hotspot_locations(facts, parts[LOCATIONS], k)
+
+
 def offence_mix_by_zone(spark: SparkSession, folder: str) -> DataFrame:
     """Each offence type's share of the measure total of its zone and year."""
     t = _tables(spark, folder)
-    parts = _star_parts(t)
-    facts = star.incident_facts_derived(parts["clean"], parts["dim_delito"], parts["dim_ubicacion"])
+    facts, parts = _single_facts(t, OFFENCES, LOCATIONS)
     return reports.offence_mix_by_zone(facts, parts["dim_delito"], parts["dim_ubicacion"])
 
 
 def weapon_motorcycle_rates(spark: SparkSession, folder: str) -> DataFrame:
     """Per offence type and year, how many incidents involved a weapon or a motorcycle."""
     t = _tables(spark, folder)
-    parts = _star_parts(t)
-    facts = star.incident_facts_derived(parts["clean"], parts["dim_delito"], parts["dim_ubicacion"])
+    facts, parts = _single_facts(t, OFFENCES)
     return reports.weapon_motorcycle_rates(facts, parts["dim_delito"])
 
 
 def totals_by_day_type(spark: SparkSession, folder: str) -> DataFrame:
-    facts, dates = _derived_facts(_tables(spark, folder))
+    t = _tables(spark, folder)
+    facts, parts = _single_facts(t)
+    dates = stored(star.date_dimension_derived(parts["clean"], t.holidays))
     return reports.totals_by_day_type(facts, dates)
 
 
 def totals_by_quarter_year(spark: SparkSession, folder: str) -> DataFrame:
-    facts, dates = _derived_facts(_tables(spark, folder))
+    t = _tables(spark, folder)
+    facts, parts = _single_facts(t)
+    dates = stored(star.date_dimension_derived(parts["clean"], t.holidays))
     return reports.totals_by_quarter_year(facts, dates)
 
 
@@ -347,6 +357,7 @@ def profile_raw_incidents(spark: SparkSession, folder: str) -> DataFrame:
         F.inline(F.array(*[F.struct(F.lit(c).alias("c"), F.col(c).cast("string").alias("v")) for c in RAW_COLUMNS])),
     )
     parts = [
+        long(schema.limit(1), "rows", F.lit(None), F.lit(None), F.col("row_count")),
         long(schema, "schema", F.col("column_name"), F.col("data_type"), F.col("first_value")),
         long(summary_long, "summary", F.col("column_name"), F.col("item"), F.col("value")),
         long(profiling.frequency_tables(raw, RAW_CATEGORY_FIELDS), "frequency",
@@ -429,7 +440,13 @@ def describe_clean_incidents(spark: SparkSession, folder: str) -> DataFrame:
 
 # Streaming.
 
-def ingest_extracts_stream(spark: SparkSession, folder: str) -> DataFrame:
-    """Stream the raw extract's lines into a consolidated table and return it."""
-    run = new_run_folder(spark, "ingest")
-    return run_ingest(spark, folder, f"{run}/consolidado", f"{run}/_checkpoint", file_glob="incident_raw.parquet")
+def ingest_extracts_stream(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
+    """Stream the raw extract's lines into a consolidated table and return it.
+
+    The table and the stream's progress lie in ``target``, or in the dataset's own place. A further
+    call takes only files that came since, and goes on where a stopped one ended.
+    """
+    place = target or dataset_folder(spark, folder, "ingest")
+    # As a pattern, because a file stream takes a single file only so; a folder of files works as well.
+    source = f"{folder}/{{{posixpath.basename(table_path(folder, 'incident_raw'))}}}"
+    return run_ingest(spark, source, f"{place}/consolidado", f"{place}/_checkpoint")

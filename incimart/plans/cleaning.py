@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 
 from incimart.functions import text
 from incimart.operators.relational import join_null_safe, keep_first
-from incimart.session import sized_side
+from incimart.session import stored
 from incimart.sources.tables import ORDER_COL, RAW_COLUMNS
 
 # Columns of the typed and of the clean incident table, in order.
@@ -87,10 +87,7 @@ def canonical_coordinates(candidates: DataFrame, overrides: DataFrame) -> DataFr
         .where(F.col("__rank") == 1)
         .select("barrio", "latitud", "longitud")
     )
-    fixes = sized_side(
-        overrides.select("barrio", F.col("latitud").alias("__lat"), F.col("longitud").alias("__lon")),
-        checkpoint=False,
-    )
+    fixes = overrides.select("barrio", F.col("latitud").alias("__lat"), F.col("longitud").alias("__lon"))
     return best.join(fixes, "barrio", "left").select(
         "barrio",
         F.coalesce("__lat", "latitud").alias("latitud"),
@@ -101,8 +98,8 @@ def canonical_coordinates(candidates: DataFrame, overrides: DataFrame) -> DataFr
 def replace_coordinates(typed: DataFrame, canonical: DataFrame) -> DataFrame:
     """Give every line its neighbourhood's chosen pair (a null neighbourhood takes the null group's)
     and read the pair as numbers; lines of a neighbourhood without a pair get nulls."""
-    pairs = sized_side(canonical)
-    joined = join_null_safe(typed.drop("latitud", "longitud"), pairs, ["barrio"], "left")
+    # Stored, its size is known, so Spark can look the pairs up without moving the incidents.
+    joined = join_null_safe(typed.drop("latitud", "longitud"), stored(canonical), ["barrio"], "left")
     return joined.select(
         *[text.text_to_double(F.col(c)).alias(c) if c in ("latitud", "longitud") else F.col(c)
           for c in INCIDENT_COLUMNS],

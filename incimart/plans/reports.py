@@ -13,7 +13,6 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from incimart.session import sized_side
 
 
 def _reduce(facts: DataFrame, keys: Sequence[Column | str]) -> DataFrame:
@@ -32,7 +31,7 @@ def _totals() -> list[Column]:
 
 def totals_by_zone_year(facts: DataFrame, locations: DataFrame) -> DataFrame:
     reduced = _reduce(facts, ["id_ubicacion", F.year("id_fecha").alias("anio")])
-    dim = sized_side(locations.select("id_ubicacion", "zona"), checkpoint=False)
+    dim = locations.select("id_ubicacion", "zona")
     return (
         reduced.join(dim, "id_ubicacion", "left")
         .groupBy("zona", F.col("anio").cast("int").alias("anio"))
@@ -42,7 +41,7 @@ def totals_by_zone_year(facts: DataFrame, locations: DataFrame) -> DataFrame:
 
 def totals_by_offence_year(facts: DataFrame, offences: DataFrame) -> DataFrame:
     reduced = _reduce(facts, ["id_delito", F.year("id_fecha").alias("anio")])
-    dim = sized_side(offences.select("id_delito", "tipo", "subtipo"), checkpoint=False)
+    dim = offences.select("id_delito", "tipo", "subtipo")
     return (
         reduced.join(dim, "id_delito", "left")
         .groupBy("tipo", "subtipo", F.col("anio").cast("int").alias("anio"))
@@ -52,7 +51,7 @@ def totals_by_offence_year(facts: DataFrame, offences: DataFrame) -> DataFrame:
 
 def totals_by_hour_band(facts: DataFrame, hours: DataFrame) -> DataFrame:
     reduced = _reduce(facts, ["id_franja"])
-    dim = sized_side(hours.select("id_franja", "tramo"), checkpoint=False)
+    dim = hours.select("id_franja", "tramo")
     return reduced.join(dim, "id_franja", "left").groupBy("id_franja", "tramo").agg(*_totals())
 
 
@@ -60,7 +59,7 @@ def totals_by_district(facts: DataFrame, locations: DataFrame) -> DataFrame:
     """Per district text: its zone and population from the location dimension (taken once per
     district, never summed over locations), incident count and measure total."""
     reduced = _reduce(facts, ["id_ubicacion"])
-    dim = sized_side(locations.select("id_ubicacion", "comuna", "zona", "poblacion"), checkpoint=False)
+    dim = locations.select("id_ubicacion", "comuna", "zona", "poblacion")
     return (
         reduced.join(dim, "id_ubicacion", "left")
         .groupBy("comuna")
@@ -77,7 +76,7 @@ def totals_by_day_type(facts: DataFrame, dates: DataFrame) -> DataFrame:
     """Incidents, measure total and number of days per (weekend, holiday) pair; facts without a
     date form the group with null flags."""
     reduced = _reduce(facts, ["id_fecha"])
-    dim = sized_side(dates.select("id_fecha", "fin_de_semana", "feriado"), checkpoint=False)
+    dim = dates.select("id_fecha", "fin_de_semana", "feriado")
     return (
         reduced.join(dim, "id_fecha", "left")
         .groupBy("fin_de_semana", "feriado")
@@ -87,7 +86,7 @@ def totals_by_day_type(facts: DataFrame, dates: DataFrame) -> DataFrame:
 
 def totals_by_quarter_year(facts: DataFrame, dates: DataFrame) -> DataFrame:
     reduced = _reduce(facts, ["id_fecha"])
-    dim = sized_side(dates.select("id_fecha", "anio", "trimestre", "trimestre_nombre"), checkpoint=False)
+    dim = dates.select("id_fecha", "anio", "trimestre", "trimestre_nombre")
     return (
         reduced.join(dim, "id_fecha", "left")
         .groupBy("anio", "trimestre", "trimestre_nombre")
@@ -104,11 +103,8 @@ def rate_by_district_year(facts: DataFrame, locations: DataFrame, population: Da
     locations; a district without population (such as 'No especificado') gets a null rate.
     """
     reduced = _reduce(facts, ["id_ubicacion", F.year("id_fecha").alias("anio")])
-    dim = sized_side(locations.select("id_ubicacion", "comuna"), checkpoint=False)
-    residents = sized_side(
-        population.select(F.col("comuna").cast("string").alias("__c"), F.col("poblacion").cast("double")),
-        checkpoint=False,
-    )
+    dim = locations.select("id_ubicacion", "comuna")
+    residents = population.select(F.col("comuna").cast("string").alias("__c"), F.col("poblacion").cast("double"))
     totals = (
         reduced.join(dim, "id_ubicacion", "left")
         .groupBy("comuna", F.col("anio").cast("int").alias("anio"))
@@ -131,7 +127,7 @@ def incidents_by_neighbourhood_year(facts: DataFrame, locations: DataFrame) -> D
     The ranking window sees one row per (neighbourhood, year), never the facts themselves.
     """
     reduced = _reduce(facts, ["id_ubicacion", F.year("id_fecha").alias("anio")])
-    dim = sized_side(locations.select("id_ubicacion", "barrio"), checkpoint=False)
+    dim = locations.select("id_ubicacion", "barrio")
     totals = (
         reduced.join(dim, "id_ubicacion", "left")
         .groupBy(F.col("anio").cast("int").alias("anio"), "barrio")
@@ -143,6 +139,21 @@ def incidents_by_neighbourhood_year(facts: DataFrame, locations: DataFrame) -> D
     )
 
 
+def hotspot_locations(facts: DataFrame, locations: DataFrame, k: int) -> DataFrame:
+    """The locations ranked 1 to ``k`` by incidents within their district and year.
+
+    Use facts with exactly one row per incident. Equal counts share a rank, so ties at the limit are
+    all kept. The ranking window sees one row per (location, year), never the facts themselves.
+    """
+    reduced = _reduce(facts, ["id_ubicacion", F.year("id_fecha").cast("int").alias("anio")])
+    totals = reduced.groupBy("id_ubicacion", "anio").agg(*_totals()).join(locations, "id_ubicacion")
+    rank = F.rank().over(Window.partitionBy("comuna", "anio").orderBy(F.desc("incidents")))
+    return totals.withColumn("rank", rank.cast("int")).where(F.col("rank") <= k).select(
+        "comuna", "anio", "rank", "id_ubicacion", "barrio", "latitud", "longitud", "zona",
+        "incidents", F.coalesce("total_cantidad", F.lit(0)).cast("bigint").alias("total_cantidad"),
+    )
+
+
 def offence_mix_by_zone(facts: DataFrame, offences: DataFrame, locations: DataFrame) -> DataFrame:
     """Each offence type's share of the measure total of its zone and year.
 
@@ -151,8 +162,8 @@ def offence_mix_by_zone(facts: DataFrame, offences: DataFrame, locations: DataFr
     (zone, year, type) rows. The share is null where the zone and year total 0.
     """
     reduced = _reduce(facts, ["id_ubicacion", "id_delito", F.year("id_fecha").alias("anio")])
-    loc = sized_side(locations.select("id_ubicacion", "zona"), checkpoint=False)
-    off = sized_side(offences.select("id_delito", "tipo"), checkpoint=False)
+    loc = locations.select("id_ubicacion", "zona")
+    off = offences.select("id_delito", "tipo")
     totals = (
         reduced.join(loc, "id_ubicacion", "left").join(off, "id_delito", "left")
         .groupBy("zona", F.col("anio").cast("int").alias("anio"), "tipo")
@@ -169,7 +180,7 @@ def weapon_motorcycle_rates(facts: DataFrame, offences: DataFrame) -> DataFrame:
     """Per offence type and year: incidents, incidents with a weapon and with a motorcycle, and
     their shares of all incidents. An unknown flag counts in the incidents but not as a use."""
     reduced = _reduce(facts, ["id_delito", F.year("id_fecha").alias("anio")])
-    off = sized_side(offences.select("id_delito", "tipo", "uso_arma", "uso_moto"), checkpoint=False)
+    off = offences.select("id_delito", "tipo", "uso_arma", "uso_moto")
     n = F.col("__incidents")
     totals = (
         reduced.join(off, "id_delito", "left")

@@ -15,7 +15,6 @@ from pyspark.sql import functions as F
 from incimart.functions import calendar as cal
 from incimart.functions.text import MISSING_LABEL
 from incimart.operators.relational import append_member, first_seen_keys, join_null_safe, number_rows
-from incimart.session import sized_side
 from incimart.sources.tables import ORDER_COL
 
 OFFENCE_KEYS = ["tipo", "subtipo", "uso_arma", "uso_moto"]
@@ -44,11 +43,8 @@ def location_dimension(clean: DataFrame, zones: DataFrame, population: DataFrame
     Keys are assigned before enrichment; a text district such as 'No especificado' matches nothing.
     """
     dim = first_seen_keys(clean, LOCATION_KEYS, ORDER_COL, "id_ubicacion")
-    zone = sized_side(zones.select(F.col("comuna").cast("string").alias("__c"), "zona"), checkpoint=False)
-    pop = sized_side(
-        population.select(F.col("comuna").cast("string").alias("__c"), F.col("poblacion").cast("double")),
-        checkpoint=False,
-    )
+    zone = zones.select(F.col("comuna").cast("string").alias("__c"), "zona")
+    pop = population.select(F.col("comuna").cast("string").alias("__c"), F.col("poblacion").cast("double"))
     return (
         dim.join(zone, dim["comuna"] == zone["__c"], "left").drop("__c")
         .join(pop, dim["comuna"] == pop["__c"], "left").drop("__c")
@@ -63,7 +59,7 @@ def hour_dimension(clean: DataFrame) -> DataFrame:
         "id_franja",
         F.col("franja").cast("string").alias("franja"),
         F.col("franja").alias("hora_inicio"),
-        (F.col("franja") + 1).alias("hora_fin"),
+        F.try_add(F.col("franja"), F.lit(1)).alias("hora_fin"),
         cal.hour_band(F.col("franja")).alias("tramo"),
     )
     return append_member(numbered, "id_franja", {"franja": MISSING_LABEL, "tramo": MISSING_LABEL})
@@ -87,7 +83,7 @@ def _calendar_attributes(d) -> dict:
 
 
 def _holiday_flag(dim: DataFrame, holidays: DataFrame) -> DataFrame:
-    dates = sized_side(holidays.select(F.col("fecha").alias("__h")).distinct(), checkpoint=False)
+    dates = holidays.select(F.col("fecha").alias("__h")).distinct()
     return (
         dim.join(dates, dim["id_fecha"] == dates["__h"], "left")
         .withColumn("feriado", F.col("__h").isNotNull())
@@ -127,30 +123,35 @@ def date_dimension_derived(clean: DataFrame, holidays: DataFrame) -> DataFrame:
     return _holiday_flag(dim, holidays).select(*DATE_COLUMNS)
 
 
-def _with_keys(clean: DataFrame, offences: DataFrame, locations: DataFrame) -> DataFrame:
-    off = sized_side(offences.select("id_delito", *OFFENCE_KEYS), checkpoint=False)
-    loc = sized_side(locations.select("id_ubicacion", *LOCATION_KEYS), checkpoint=False)
-    keyed = join_null_safe(clean, off, OFFENCE_KEYS, "left")
-    keyed = join_null_safe(keyed, loc, LOCATION_KEYS, "left")
+def _with_keys(clean: DataFrame, offences: DataFrame | None, locations: DataFrame | None) -> DataFrame:
+    """Look up the dimension keys; without a dimension, its key is null and nothing is joined."""
+    keyed = clean
+    for dim, key, columns in (
+        (offences, "id_delito", OFFENCE_KEYS), (locations, "id_ubicacion", LOCATION_KEYS),
+    ):
+        if dim is None:
+            keyed = keyed.withColumn(key, F.lit(None).cast("int"))
+        else:
+            keyed = join_null_safe(keyed, dim.select(key, *columns), columns, "left")
     return keyed.withColumn(
         "id_franja", F.coalesce(F.try_add(F.col("franja"), F.lit(1)), F.lit(UNKNOWN_HOUR_KEY)).cast("int")
     )
 
 
-def incident_facts(clean: DataFrame, dates: DataFrame, offences: DataFrame, locations: DataFrame) -> DataFrame:
+def incident_facts(clean: DataFrame, dates: DataFrame, offences: DataFrame | None = None, locations: DataFrame | None = None) -> DataFrame:
     """Each clean incident once for every date-dimension row of its date (a null date matching a
     null key), with its hour, offence and location keys and its count.
 
     The hour key is the hour plus one, or 25 when the hour is unknown.
     """
-    keys = sized_side(dates.select(F.col("id_fecha").alias("fecha")), checkpoint=False)
+    keys = dates.select(F.col("id_fecha").alias("fecha"))
     keyed = join_null_safe(_with_keys(clean, offences, locations), keys, ["fecha"], "left")
     return keyed.select(
         F.col("fecha").alias("id_fecha"), "id_franja", "id_delito", "id_ubicacion", "cantidad"
     )
 
 
-def incident_facts_derived(clean: DataFrame, offences: DataFrame, locations: DataFrame) -> DataFrame:
+def incident_facts_derived(clean: DataFrame, offences: DataFrame | None = None, locations: DataFrame | None = None) -> DataFrame:
     """Exactly one fact per clean incident, keyed by its line, for use with the date dimension
     that is unique by date."""
     return _with_keys(clean, offences, locations).select(

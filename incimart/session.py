@@ -1,4 +1,4 @@
-"""Where jobs keep the tables they materialise, and how small join sides are sized.
+"""Where jobs keep the tables they materialise.
 
 Intermediate tables (checkpoints, staged extracts, published outputs) must live in a folder that
 every executor can reach. The cluster names that folder in ``spark.checkpoint.dir``; we read it
@@ -7,14 +7,11 @@ from the session and only fall back to a private temporary folder when Spark run
 
 from __future__ import annotations
 
+import hashlib
 import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
-
-# Largest number of rows a derived join side may have to be broadcast to every task.
-DEFAULT_BROADCAST_ROWS = 1_000_000
 
 
 def shared_root(spark: SparkSession) -> str:
@@ -44,24 +41,18 @@ def materialize(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
-def spread_small_scan(df: DataFrame) -> DataFrame:
-    """Spread a scan that yields fewer partitions than the session can run at once.
+def stored(df: DataFrame) -> DataFrame:
+    """Write a table that several reads share to the shared folder, as Parquet, and read it back.
 
-    A small input stored in a few row groups would otherwise run the whole row-wise cleaning in a
-    few tasks. Large inputs already split into many more partitions than there are cores and are
-    returned unchanged, without a shuffle.
+    Unlike a checkpoint, later reads skip the columns that they do not need, and Spark knows the
+    table's size when it chooses a join.
     """
-    target = df.sparkSession.sparkContext.defaultParallelism
-    return df.repartition(target) if df.rdd.getNumPartitions() < target else df
-
+    path = new_run_folder(df.sparkSession, "table")
+    df.write.parquet(path)
+    return df.sparkSession.read.parquet(path)
 
-def sized_side(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS, checkpoint: bool = True) -> DataFrame:
-    """Prepare the small side of a lookup join.
 
-    The side is materialised (unless it is already a stored table) and counted. It is marked for
-    broadcast only when it holds at most ``max_rows`` rows; a larger side is returned as is, so Spark
-    plans a shuffled join with adaptive skew handling instead.
-    """
-    side = materialize(df) if checkpoint else df
-    rows = side.limit(max_rows + 1).count()
-    return F.broadcast(side) if rows <= max_rows else side
+def dataset_folder(spark: SparkSession, folder: str, purpose: str) -> str:
+    """The place under the shared folder where jobs keep what belongs to the dataset in ``folder``."""
+    name = hashlib.sha256(folder.rstrip("/").encode()).hexdigest()[:16]
+    return f"{shared_root(spark)}/incimart/{purpose}-{name}"

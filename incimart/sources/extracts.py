@@ -17,7 +17,6 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from incimart.session import sized_side
 from incimart.sources.tables import EXTRACT_FIELDS, FILE_COL, ORDER_COL
 
 _SPLIT = ["__extract", "__file", "__block"]
@@ -37,14 +36,15 @@ def extract_name(path: str) -> str:
     return posixpath.basename(path.rstrip("/"))
 
 
-def read_extract_text(spark: SparkSession, path: str, fmt: str = "csv") -> DataFrame:
+def read_extract_text(spark: SparkSession, path: str, fmt: str = "csv", line_breaks: bool = False) -> DataFrame:
     """Read one extract with every field as text, kept byte for byte.
 
     CSV files are headed; an unquoted empty field is a null, a quoted empty field is empty text,
-    blanks are kept and the text 'NULL' stays text.
+    blanks are kept and the text 'NULL' stays text. With ``line_breaks``, a quoted field may hold line
+    breaks; Spark then reads each file in one task.
     """
     if fmt == "csv":
-        df = spark.read.csv(path, header=True, inferSchema=False, **CSV_TEXT_OPTIONS)
+        df = spark.read.csv(path, header=True, inferSchema=False, multiLine=line_breaks, **CSV_TEXT_OPTIONS)
     else:
         df = spark.read.format(fmt).load(path)
     return df.select(*[F.col(c).cast("string").alias(c) for c in df.columns if c != ORDER_COL and c != FILE_COL],
@@ -54,18 +54,21 @@ def read_extract_text(spark: SparkSession, path: str, fmt: str = "csv") -> DataF
 
 
 def stage_extracts(spark: SparkSession, extracts: Sequence[str], staging_path: str, fmt: str = "csv",
-                   fields: Sequence[str] = EXTRACT_FIELDS) -> DataFrame:
-    """Unite the extracts by column name, keeping repeats, and store them with their line positions."""
+                   line_breaks: bool = False) -> DataFrame:
+    """Unite the extracts by column name, keeping repeats, and store them with their line positions.
+
+    Columns beyond the known fields are kept; they are null in extracts that lack them.
+    """
     parts = [
-        read_extract_text(spark, p, fmt).withColumns({"__extract": F.lit(i), FILE_COL: F.lit(extract_name(p))})
+        read_extract_text(spark, p, fmt, line_breaks).withColumns({"__extract": F.lit(i), FILE_COL: F.lit(extract_name(p))})
         for i, p in enumerate(extracts)
     ]
-    united = reduce(lambda a, b: a.unionByName(b), parts)
-    united.select(*_SPLIT, "__row", FILE_COL, *fields).write.mode("errorifexists").parquet(staging_path)
+    united = reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), parts)
+    united.write.mode("errorifexists").parquet(staging_path)
     return spark.read.parquet(staging_path)
 
 
-def number_lines(staged: DataFrame, fields: Sequence[str] = EXTRACT_FIELDS) -> DataFrame:
+def number_lines(staged: DataFrame) -> DataFrame:
     """Give staged lines ``orden`` 1..N in extract, file and line order.
 
     The offsets table has one row per file split, a size set by the input files, not by the rows.
@@ -77,14 +80,15 @@ def number_lines(staged: DataFrame, fields: Sequence[str] = EXTRACT_FIELDS) -> D
             F.sum("__n").over(Window.orderBy(*_SPLIT).rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)
         ),
     ).drop("__n")
-    return staged.join(sized_side(offsets), _SPLIT).select(
+    return staged.join(offsets, _SPLIT).select(
         (F.col("__offset") + F.col("__row") - F.col("__first") + 1).cast("bigint").alias(ORDER_COL),
         FILE_COL,
-        *fields,
+        *EXTRACT_FIELDS,
+        *[c for c in staged.columns if c not in (*_SPLIT, "__row", FILE_COL, *EXTRACT_FIELDS)],
     )
 
 
 def consolidate_extracts(spark: SparkSession, extracts: Sequence[str], staging_path: str,
-                         fmt: str = "csv") -> DataFrame:
+                         fmt: str = "csv", line_breaks: bool = False) -> DataFrame:
     """Combine yearly extracts, given in year order, into one consolidated extract, all text."""
-    return number_lines(stage_extracts(spark, extracts, staging_path, fmt))
+    return number_lines(stage_extracts(spark, extracts, staging_path, fmt, line_breaks))

@@ -72,7 +72,8 @@ class TableStore:
         rows = written.count()
         if csv:
             written.write.mode("errorifexists").csv(
-                f"{self.root}/csv/{name}/{attempt}", header=True, nullValue="NA", escape='"'
+                f"{self.root}/csv/{name}/{attempt}", header=True, nullValue="NA", escape='"',
+                ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False,
             )
         record = self.spark.createDataFrame([(name, run_id, path, rows, time.time_ns())], MANIFEST_SCHEMA)
         record.coalesce(1).write.mode("errorifexists").json(f"{self.root}/_manifest/{name}-{attempt}")

@@ -61,7 +61,7 @@ class IncidentTables:
 def load_tables(spark: SparkSession, folder: str) -> IncidentTables:
     """Read all five tables of a dataset folder with their declared schemas."""
     return IncidentTables(
-        raw=read_table(spark, folder, "incident_raw", RAW_SCHEMA),
+        raw=read_table(spark, folder, "incident_raw"),  # unknown columns are carried through
         overrides=read_table(spark, folder, "coord_override", OVERRIDE_SCHEMA),
         zones=read_table(spark, folder, "comuna_zone", ZONE_SCHEMA),
         population=read_table(spark, folder, "comuna_population", POPULATION_SCHEMA),

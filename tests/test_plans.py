@@ -4,7 +4,7 @@ import pytest
 
 from incimart import jobs
 from incimart.plans import cleaning, star
-from incimart.session import materialize
+from incimart.session import stored
 from incimart.sources.tables import load_tables
 
 
@@ -35,12 +35,12 @@ def test_cleaning_plan(spark, tables, capsys):
 
 
 def test_fact_joins_are_broadcast(spark, tables, capsys):
-    clean = materialize(cleaning.clean_incidents(tables.raw, tables.overrides))
+    clean = stored(cleaning.clean_incidents(tables.raw, tables.overrides))
     facts = star.incident_facts(
         clean,
-        materialize(star.date_dimension(clean, tables.holidays)),
-        star.offence_dimension(clean),
-        star.location_dimension(clean, tables.zones, tables.population),
+        stored(star.date_dimension(clean, tables.holidays)),
+        stored(star.offence_dimension(clean)),
+        stored(star.location_dimension(clean, tables.zones, tables.population)),
     )
     plan = _plan(facts, capsys)
     for node in FORBIDDEN:

@@ -43,20 +43,22 @@ class TermMatcher(dict):
 
     def __init__(self, terms: list[str]):
         super().__init__()
-        self.trie: dict = {}
-        self.starts: set[str] = set()
-        self.ends: set[str] = set()
-        for term in terms:
-            node = self.trie
-            for letter in term:
-                node = node.setdefault(letter, {})
-            node[""] = term
-            if len(term) >= FUZZY_LENGTH:
-                half = len(term) // 2
-                self.starts.add(term[:half])
-                self.ends.add(term[half:])
-        self.start_lengths = sorted({len(s) for s in self.starts})
-        self.end_lengths = sorted({len(s) for s in self.ends})
+        self.terms = {*terms}
+        # Tries of the terms and of the terms read backwards. One edit leaves the first or the second half of
+        # a term as it is, so a search starts below the node of a half that the word has.
+        self.starts: dict[str, dict] = {}
+        self.ends: dict[str, dict] = {}
+        for tops, backwards in ((self.starts, False), (self.ends, True)):
+            trie: dict = {}
+            for term in terms:
+                if len(term) >= FUZZY_LENGTH:
+                    letters, half, node = term[::-1] if backwards else term, len(term) // 2, trie
+                    for i, letter in enumerate(letters, 1):
+                        node = node.setdefault(letter, {})
+                        if i == (len(term) - half if backwards else half):
+                            tops[letters[:i]] = node
+                    node[""] = term
+        self.lengths = [(tops, sorted({*map(len, tops)})) for tops in (self.starts, self.ends)]
 
     def __missing__(self, word: str) -> tuple[str, int] | None:
         if len(self) >= CACHED_WORDS:
@@ -65,27 +67,20 @@ class TermMatcher(dict):
         return found
 
     def _search(self, word: str) -> tuple[str, int] | None:
-        node = self.trie
-        for letter in word:
-            node = node.get(letter)
-            if node is None:
-                break
-        else:
-            if "" in node:
-                return node[""], 0
-        # One edit leaves the first or the second half of the term as it is.
-        if len(word) < FUZZY_LENGTH or not (
-            any(word[:n] in self.starts for n in self.start_lengths)
-            or any(word[-n:] in self.ends for n in self.end_lengths)
-        ):
-            return None
-        return self._intersect(self.trie, word, {0: 0})
+        if word in self.terms:
+            return word, 0
+        if len(word) >= FUZZY_LENGTH:
+            for letters, (tops, lengths) in zip((word, word[::-1]), self.lengths, strict=True):
+                for n in lengths:
+                    node = tops.get(letters[:n])
+                    if node is not None and (found := self._intersect(node, letters[n:], {0: 0})):
+                        return found
+        return None
 
     def _intersect(self, node: dict, word: str, states: dict[int, int]) -> tuple[str, int] | None:
         """Walk the trie with the automaton's states: letters of ``word`` read, and the edits so far (0 or 1)."""
-        if "" in node and len(node[""]) >= FUZZY_LENGTH:
-            if any(len(word) - at + edits <= 1 for at, edits in states.items()):
-                return node[""], 1
+        if "" in node and any(len(word) - at + edits <= 1 for at, edits in states.items()):
+            return node[""], 1
         for letter, below in node.items():
             if not letter:
                 continue

@@ -1,7 +1,8 @@
 """Removal of lines that repeat, exactly or nearly, within and across documents.
 
 Each line gets a SimHash of its different words. Lines whose fingerprints share half of their bits, in whole blocks, meet
-in a bucket and are compared with their neighbours there; a link needs close fingerprints and a small edit distance. Of every connected group of lines, one occurrence stays: the first by document id and position.
+in a bucket and are compared there; a link needs close fingerprints and a small edit distance. Of every connected
+group of lines, one occurrence stays: the first by document id and position.
 Everything runs in built-in functions.
 """
 
@@ -85,29 +86,64 @@ def edit_similarity(a: Column, b: Column) -> Column:
     return 1 - F.aggregate(starts, F.lit(0), distance) / longer
 
 
-def similar_lines(lines: DataFrame, signatures: DataFrame, bits: int = MAX_BITS, similarity: float = LEAST_SIMILARITY) -> DataFrame:
-    """Links (a, b) between different lines, from rows of ``line`` and ``fingerprint``, one for each line.
+def _kept_bits(blocks: int, bits: int) -> Column:
+    """The fingerprint without each choice of ``bits`` of its blocks. Two within ``bits`` bits agree in one of these."""
+    width = 64 // blocks
+    masks = [sum(((1 << width) - 1) << width * b for b in kept) for kept in combinations(range(blocks), blocks - bits)]
+    return F.array(*(F.col("fingerprint").bitwiseAND(F.lit(_signed(m))) for m in masks))
+
+
+def _verified(pairs: DataFrame, signatures: DataFrame, similarity: float) -> DataFrame:
+    """The pairs (a, b) of lines whose signatures are similar enough."""
+    pairs = materialize(pairs.distinct())
+    members = pairs.select(F.col("a").alias("line")).union(pairs.select("b")).distinct()
+    details = materialize(signatures.join(members, "line").select("line", "signature").distinct())
+    compared = pairs.join(details.toDF("a", "signature_a"), "a").join(details.toDF("b", "signature_b"), "b")
+    return compared.where(edit_similarity(F.col("signature_a"), F.col("signature_b")) >= similarity).select("a", "b")
+
+
+def similar_groups(lines: DataFrame, signatures: DataFrame, bits: int = MAX_BITS, similarity: float = LEAST_SIMILARITY) -> DataFrame:
+    """Connected groups of similar lines: ``node`` and ``root``, from rows of ``line`` and ``fingerprint``, one for each line.
 
     ``signatures`` also has the ``signature`` of each line, and may repeat lines. Two fingerprints within
     ``bits`` bits agree in all but ``bits`` of the blocks, so their lines share a bucket. There, each line is
-    compared with those just before it in order of fingerprints. A group of similar lines forms a chain, so
-    work grows with the lines of a bucket, not with their pairs.
+    compared with those just before it in order of fingerprints, which joins most groups at a cost that grows
+    with the lines of a bucket, not with their pairs. Lines further apart in a bucket are compared afterwards,
+    unless the bucket has become one group.
     """
-    width = 64 // BLOCKS
-    masks = [sum(((1 << width) - 1) << width * b for b in kept) for kept in combinations(range(BLOCKS), BLOCKS - bits)]
-    kept = F.array(*(F.col("fingerprint").bitwiseAND(F.lit(_signed(m))) for m in masks))
     bucket = Window.partitionBy("mask", "bits").orderBy("fingerprint", "line")
     me = F.struct("line", "fingerprint")
     earlier = F.array(*(F.lag(me, k).over(bucket) for k in range(1, COMPARED_LINES + 1)))
-    met = lines.select("line", "fingerprint", F.posexplode(kept).alias("mask", "bits")).select("line", "fingerprint", earlier.alias("earlier"))
+    distant = F.lag("line", COMPARED_LINES + 1).over(bucket).isNotNull() | F.lead("line", COMPARED_LINES + 1).over(bucket).isNotNull()
+    placed = lines.select("line", "fingerprint", F.posexplode(_kept_bits(BLOCKS, bits)).alias("mask", "bits"))
+    met = placed.select("*", earlier.alias("earlier"), distant.alias("distant"))
     near = F.filter("earlier", lambda x: F.bit_count(x["fingerprint"].bitwiseXOR(F.col("fingerprint"))) <= bits)
-    pairs = met.select("line", F.explode(near).alias("other")).select("line", F.col("other.line").alias("other")).distinct()
-    pairs = materialize(pairs)
-    members = pairs.select("line").union(pairs.select("other")).distinct()
-    details = materialize(signatures.join(members, "line").select("line", "signature").distinct())
-    compared = pairs.join(details, "line").join(details.toDF("other", "other_signature"), "other")
-    return compared.where(edit_similarity(F.col("signature"), F.col("other_signature")) >= similarity).select(
-        F.col("line").alias("a"), F.col("other").alias("b")
+    met = materialize(met.withColumn("earlier", near).where("distant or size(earlier) > 0"))
+    pairs = met.select(F.col("line").alias("a"), F.explode("earlier.line").alias("b"))
+    groups = connected(_verified(pairs, signatures, similarity))
+
+    rest = met.where("distant").select("line", "fingerprint", "mask", "bits").join(groups, F.col("line") == F.col("node"), "left")
+    rest = rest.select("line", "fingerprint", "mask", "bits", F.coalesce("root", "line").alias("root"))
+    divided = rest.groupBy("mask", "bits").agg(F.min("root").alias("low"), F.max("root").alias("high")).where("low <> high")
+    further = _verified(_distant_pairs(rest.join(divided, ["mask", "bits"]), bits), signatures, similarity)
+    further = materialize(further)
+    if further.isEmpty():
+        return groups
+    return connected(groups.select(F.col("node").alias("a"), F.col("root").alias("b")).union(further))
+
+
+def _distant_pairs(lines: DataFrame, bits: int) -> DataFrame:
+    """Pairs (a, b) of lines of different ``root`` within ``bits`` bits.
+
+    Smaller blocks leave fewer bits open, so a key holds few fingerprints even where a bucket holds many.
+    """
+    keyed = lines.select("line", "fingerprint", "root").distinct()
+    keyed = materialize(keyed.select("*", F.posexplode(_kept_bits(2 * BLOCKS, bits)).alias("mask", "bits")))
+    a, b = keyed.alias("a"), keyed.alias("b")
+    apart = F.bit_count(F.col("a.fingerprint").bitwiseXOR(F.col("b.fingerprint")))
+    met = (F.col("a.mask") == F.col("b.mask")) & (F.col("a.bits") == F.col("b.bits"))
+    return a.join(b, met & (F.col("a.line") < F.col("b.line")) & (F.col("a.root") != F.col("b.root")) & (apart <= bits)).select(
+        F.col("a.line").alias("a"), F.col("b.line").alias("b")
     )
 
 
@@ -125,7 +161,7 @@ def without_repeated_lines(docs: DataFrame, least_words: int = LEAST_WORDS, doc_
     distinct = materialize(
         lines.groupBy("line", "fingerprint").agg(F.min(occurrence).alias("first"), F.count("*").alias("n"))
     )
-    groups = connected(similar_lines(distinct, lines))
+    groups = similar_groups(distinct, lines)
     grouped = distinct.select("line", "first", "n").join(groups, distinct.line == groups.node, "left").where("n > 1 or root is not null")
     grouped = materialize(grouped.select("line", "first", F.coalesce("root", "line").alias("root")))
     kept = grouped.groupBy("root").agg(F.min("first").alias("kept"))

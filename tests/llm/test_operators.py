@@ -138,6 +138,25 @@ def test_repeated_lines_keep_their_first_occurrence(spark):
     assert similar.select(lines.edit_similarity(F.col("a"), F.col("b")) > 0.8, lines.edit_similarity(F.col("a"), F.col("c")) > 0.8).first()[:] == (True, False)
 
 
+def test_similar_lines_far_apart_in_a_bucket_are_linked(spark):
+    rng = random.Random(3)
+    base = rng.getrandbits(64)
+    # Half of the bits are the same everywhere, so that all share a bucket; the others lie between 0 and 1 << 31.
+    others = [(base >> 32 << 32) | rng.getrandbits(31) for _ in range(200)]
+    prints = sorted({base >> 32 << 32, (base >> 32 << 32) | 1 << 31, *others, *(o ^ 1 << 30 for o in others[:50])})
+    signed = [p - 2**64 if p >= 2**63 else p for p in prints]
+    table = spark.createDataFrame([(i, p, "same words") for i, p in enumerate(signed)], "line long, fingerprint long, signature string")
+    groups = {r.node: r.root for r in lines.similar_groups(table.drop("signature"), table).collect()}
+    expected = {i: i for i in range(len(prints))}
+    for _ in prints:
+        before = dict(expected)
+        for i, p in enumerate(prints):
+            expected[i] = min(expected[j] for j, q in enumerate(prints) if (p ^ q).bit_count() <= lines.MAX_BITS)
+        if before == expected:
+            break
+    assert {i: groups.get(i, i) for i in expected} == expected
+
+
 def test_fingerprints_and_components_match_brute_force(spark):
     texts = [words(80, i % 12) + (" more" if i % 5 == 0 else "") for i in range(40)] + ["", "one two"]
     docs = spark.createDataFrame([*enumerate(texts)], "doc_id long, text string")

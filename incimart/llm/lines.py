@@ -29,9 +29,9 @@ COMPARED_WORDS = 500
 _LANES = 0x0001000100010001
 
 
-def _signature(words: Column) -> Column:
-    """A string with one character for each word, so that its edit distance counts words."""
-    return F.array_join(F.transform(words, lambda w: F.chr(F.pmod(F.xxhash64(w), F.lit(223)) + 32)), "")
+def _signature(hashes: Column) -> Column:
+    """A string with one character for each word's hash, so that its edit distance counts words."""
+    return F.array_join(F.transform(hashes, lambda h: F.chr(F.pmod(h, F.lit(223)) + 32)), "")
 
 
 def _majority(sums: list[str], n: str) -> Column:
@@ -57,15 +57,19 @@ def fingerprinted_lines(docs: DataFrame, least_words: int = LEAST_WORDS) -> Data
     keys = ["doc_id", "text_key", "place", "line", "signature"]
     lines = docs.select("doc_id", "text_key", F.posexplode(F.split(F.lower("text"), "\n")).alias("place", "words"))
     lines = lines.withColumn("words", F.array_remove(F.split("words", r"[\x20\x09-\x0D]+"), ""))
-    # Signed before the words become rows, so that each line is signed once.
     enough = F.size("words") >= least_words
-    signed = lines.select(
-        "doc_id", "text_key", "place", F.xxhash64("words").alias("line"), F.when(enough, _signature(F.col("words"))).alias("signature"),
-        F.floor(F.size("words") / MOST_HASHED_WORDS).alias("skipped"), F.when(enough, F.array_distinct("words")).alias("words"),
+    hashed = lines.select(
+        "doc_id", "text_key", "place", F.xxhash64("words").alias("line"),
+        F.when(enough, F.transform("words", lambda w: F.xxhash64(w))).alias("hashes"),
+    )
+    # Signed before the words become rows, so that each line is signed once.
+    signed = hashed.select(
+        "doc_id", "text_key", "place", "line", _signature(F.col("hashes")).alias("signature"),
+        F.floor(F.size("hashes") / MOST_HASHED_WORDS).alias("skipped"), F.array_distinct("hashes").alias("hashes"),
     )
     # The outer form keeps Spark from testing the words before it lists them, which would split each line again.
-    words = signed.select(*keys, "skipped", F.explode_outer("words").alias("word")).where("word is not null")
-    words = words.withColumn("h", F.xxhash64("word")).where("skipped = 0 or pmod(h, skipped + 1) = 0")
+    words = signed.select(*keys, "skipped", F.explode_outer("hashes").alias("h")).where("h is not null")
+    words = words.where("skipped = 0 or pmod(h, skipped + 1) = 0")
     sums = [f"s{i}" for i in range(16)]
     added = [F.sum(F.shiftrightunsigned("h", i).bitwiseAND(F.lit(_LANES))).alias(c) for i, c in enumerate(sums)]
     return words.groupBy(*keys).agg(F.count("*").alias("n"), *added).select(*keys, _majority(sums, "n").alias("fingerprint"))

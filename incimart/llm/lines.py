@@ -1,78 +1,52 @@
 """Removal of lines that repeat, exactly or nearly, within and across documents.
 
-Each line gets a SimHash of its different words. Lines whose fingerprints share half of their bits, in whole blocks, meet
-in a bucket and are compared there; a link needs close fingerprints and a small edit distance. Of every connected
-group of lines, one occurrence stays: the first by document id and position.
+Exact repeats are grouped by hash. To find near repeats, each line gets the smallest hashes
+of its words under several orders. Lines that agree in a few of them meet in a bucket, and there the edit distance of
+their words alone decides. Of every connected group of lines, one occurrence stays: the first by document id and position.
 Everything runs in built-in functions.
 """
 
 from __future__ import annotations
 
-from functools import reduce
-from itertools import combinations
-
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from incimart.llm.components import connected
-from incimart.session import materialize
+from incimart.session import materialize, stored
 
 # Shorter lines are often formulas that any text may hold, and stay.
 LEAST_WORDS = 10
-MAX_BITS = 2
 LEAST_SIMILARITY = 0.8
-BLOCKS = 4
-COMPARED_LINES = 3
-# Each sum holds the counts of four of the 64 bits, 16 bits wide; lines with more words are hashed in part.
-MOST_HASHED_WORDS = 15_000
 COMPARED_WORDS = 500
-_LANES = 0x0001000100010001
+# A bucket takes one order from each of four sets. Any two buckets share one order at most, as ORDERS is a prime.
+ORDERS = 5
+# Words up to this length are in most lines and tell little, so they are rarely the smallest.
+SHORT_WORD = 4
 
 
-def _signature(hashes: Column) -> Column:
-    """A string with one character for each word's hash, so that its edit distance counts words."""
-    return F.array_join(F.transform(hashes, lambda h: F.chr(F.pmod(h, F.lit(223)) + 32)), "")
+def _word_hash(word: Column) -> Column:
+    """A hash whose last bit tells whether the word is a long one."""
+    return F.when(F.length(word) > SHORT_WORD, F.hash(word).bitwiseOR(F.lit(1))).otherwise(F.hash(word).bitwiseAND(F.lit(-2)))
 
 
-def _majority(sums: list[str], n: str) -> Column:
-    """Bit i + 16 k of the fingerprint is set if lane k of sum i exceeds half of ``n``.
+def hashed_lines(docs: DataFrame, least_words: int = LEAST_WORDS) -> DataFrame:
+    """One row per line of ``doc_id``, ``text_key`` and ``text`` that holds a word.
 
-    Adding 2^14 less the smallest majority to a lane sets bit 14 of the lane just then.
+    Columns: ``doc_id``, ``text_key``, ``place``, ``line`` (hash of the lower-cased line) and ``hashes`` of its words, null
+    for lines of fewer than ``least_words``.
     """
-    lift = (16384 - (F.floor(F.col(n) / 2) + 1)) * F.lit(_LANES)
-    bits = [F.shiftleft(F.shiftrightunsigned(F.col(c) + lift, 14).bitwiseAND(F.lit(_LANES)), i) for i, c in enumerate(sums)]
-    return reduce(Column.bitwiseOR, bits)
-
-
-def _signed(value: int) -> int:
-    return value - 2**64 if value >= 2**63 else value
-
-
-def fingerprinted_lines(docs: DataFrame, least_words: int = LEAST_WORDS) -> DataFrame:
-    """One row per line of ``doc_id``, ``text_key`` and ``text`` with enough words.
-
-    Columns: ``doc_id``, ``text_key``, ``place``, ``line`` (hash of the lower-cased line), ``signature`` and
-    ``fingerprint``.
-    """
-    keys = ["doc_id", "text_key", "place", "line", "signature"]
     lines = docs.select("doc_id", "text_key", F.posexplode(F.split(F.lower("text"), "\n")).alias("place", "words"))
     lines = lines.withColumn("words", F.array_remove(F.split("words", r"[\x20\x09-\x0D]+"), ""))
-    enough = F.size("words") >= least_words
     hashed = lines.select(
-        "doc_id", "text_key", "place", F.xxhash64("words").alias("line"),
-        F.when(enough, F.transform("words", lambda w: F.xxhash64(w))).alias("hashes"),
-    )
-    # Signed before the words become rows, so that each line is signed once.
-    signed = hashed.select(
-        "doc_id", "text_key", "place", "line", _signature(F.col("hashes")).alias("signature"),
-        F.floor(F.size("hashes") / MOST_HASHED_WORDS).alias("skipped"), F.array_distinct("hashes").alias("hashes"),
+        "doc_id", "text_key", "place", F.when(F.size("words") >= least_words, F.xxhash64("words")).alias("line"),
+        F.when(F.size("words") >= least_words, F.transform("words", _word_hash)).alias("hashes"),
     )
-    # The outer form keeps Spark from testing the words before it lists them, which would split each line again.
-    words = signed.select(*keys, "skipped", F.explode_outer("hashes").alias("h")).where("h is not null")
-    words = words.where("skipped = 0 or pmod(h, skipped + 1) = 0")
-    sums = [f"s{i}" for i in range(16)]
-    added = [F.sum(F.shiftrightunsigned("h", i).bitwiseAND(F.lit(_LANES))).alias(c) for i, c in enumerate(sums)]
-    return words.groupBy(*keys).agg(F.count("*").alias("n"), *added).select(*keys, _majority(sums, "n").alias("fingerprint"))
+    return hashed
+
+
+def _signature(hashes: Column) -> Column:
+    """A string with one character for each word's hash, so that its edit distance counts words."""
+    return F.array_join(F.transform(hashes, lambda h: F.chr((F.pmod(h, F.lit(223)) + 32).cast("long"))), "")
 
 
 def edit_similarity(a: Column, b: Column) -> Column:
@@ -90,65 +64,67 @@ def edit_similarity(a: Column, b: Column) -> Column:
     return 1 - F.aggregate(starts, F.lit(0), distance) / longer
 
 
-def _kept_bits(blocks: int, bits: int) -> Column:
-    """The fingerprint without each choice of ``bits`` of its blocks. Two within ``bits`` bits agree in one of these."""
-    width = 64 // blocks
-    masks = [sum(((1 << width) - 1) << width * b for b in kept) for kept in combinations(range(blocks), blocks - bits)]
-    return F.array(*(F.col("fingerprint").bitwiseAND(F.lit(_signed(m))) for m in masks))
+def _bucketed(lines: DataFrame) -> DataFrame:
+    """The buckets of each different line: ``bucket``, ``line`` and its number of words ``n``."""
+    words = lines.select("line", F.size("hashes").alias("n"), F.explode("hashes").alias("h"))
+    words = words.select("line", "n", F.when(F.col("h").bitwiseAND(F.lit(1)) == 1, 4).otherwise(1).alias("shift"), *(F.xxhash64("h", F.lit(s)).alias(f"h{s}") for s in range(4)))
+
+    def smallest(s: int, order: int) -> Column:
+        start = order * 2**64 // ORDERS
+        turned = F.col(f"h{s}").bitwiseXOR(F.lit(start - 2**64 if start >= 2**63 else start))
+        return F.min(F.call_function("shiftrightunsigned", turned, F.col("shift"))).alias(f"m{s}_{order}")
 
+    least = words.groupBy("line", "n").agg(*(smallest(s, order) for s in range(4) for order in range(ORDERS)))
+    keys = [
+        F.xxhash64(F.lit(x * ORDERS + y), f"m0_{x}", f"m1_{y}", f"m2_{(x + y) % ORDERS}", f"m3_{(x + 2 * y) % ORDERS}")
+        for x in range(ORDERS) for y in range(ORDERS)
+    ]
+    return least.select(F.explode(F.array(*keys)).alias("bucket"), "line", "n")
 
-def _verified(pairs: DataFrame, signatures: DataFrame, similarity: float) -> DataFrame:
-    """The pairs (a, b) of lines whose signatures are similar enough."""
+
+def _verified(pairs: DataFrame, lines: DataFrame, similarity: float) -> DataFrame:
+    """The pairs (a, b) of lines whose words are similar enough."""
     pairs = materialize(pairs.distinct())
     members = pairs.select(F.col("a").alias("line")).union(pairs.select("b")).distinct()
-    details = materialize(signatures.join(members, "line").select("line", "signature").distinct())
+    hashes = lines.select("line", "hashes").join(members, "line")
+    details = materialize(hashes.select("line", _signature(F.col("hashes")).alias("signature")).distinct())
     compared = pairs.join(details.toDF("a", "signature_a"), "a").join(details.toDF("b", "signature_b"), "b")
-    return compared.where(edit_similarity(F.col("signature_a"), F.col("signature_b")) >= similarity).select("a", "b")
+    return compared.where(edit_similarity(F.col("signature_a"), F.col("signature_b")) >= similarity - 1e-6).select("a", "b")
 
 
-def similar_groups(lines: DataFrame, signatures: DataFrame, bits: int = MAX_BITS, similarity: float = LEAST_SIMILARITY) -> DataFrame:
-    """Connected groups of similar lines: ``node`` and ``root``, from rows of ``line`` and ``fingerprint``, one for each line.
+def similar_groups(lines: DataFrame, similarity: float = LEAST_SIMILARITY) -> DataFrame:
+    """Connected groups of similar lines: ``node`` and ``root``, from rows of ``line`` and ``hashes``, which may repeat.
 
-    ``signatures`` also has the ``signature`` of each line, and may repeat lines. Two fingerprints within
-    ``bits`` bits agree in all but ``bits`` of the blocks, so their lines share a bucket. There, each line is
-    compared with those just before it in order of fingerprints, which joins most groups at a cost that grows
-    with the lines of a bucket, not with their pairs. Lines further apart in a bucket are compared afterwards,
-    unless the bucket has become one group.
+    In a bucket, each line is first compared with the first one and the one before it. This joins most groups at a
+    cost that grows with the lines of a bucket, not with their pairs. Only in buckets that still hold several groups,
+    all pairs of lines from different groups are compared.
     """
-    bucket = Window.partitionBy("mask", "bits").orderBy("fingerprint", "line")
-    me = F.struct("line", "fingerprint")
-    earlier = F.array(*(F.lag(me, k).over(bucket) for k in range(1, COMPARED_LINES + 1)))
-    distant = F.lag("line", COMPARED_LINES + 1).over(bucket).isNotNull() | F.lead("line", COMPARED_LINES + 1).over(bucket).isNotNull()
-    placed = lines.select("line", "fingerprint", F.posexplode(_kept_bits(BLOCKS, bits)).alias("mask", "bits"))
-    met = placed.select("*", earlier.alias("earlier"), distant.alias("distant"))
-    near = F.filter("earlier", lambda x: F.bit_count(x["fingerprint"].bitwiseXOR(F.col("fingerprint"))) <= bits)
-    met = materialize(met.withColumn("earlier", near).where("distant or size(earlier) > 0"))
-    pairs = met.select(F.col("line").alias("a"), F.explode("earlier.line").alias("b"))
-    groups = connected(_verified(pairs, signatures, similarity))
-
-    rest = met.where("distant").select("line", "fingerprint", "mask", "bits").join(groups, F.col("line") == F.col("node"), "left")
-    rest = rest.select("line", "fingerprint", "mask", "bits", F.coalesce("root", "line").alias("root"))
-    divided = rest.groupBy("mask", "bits").agg(F.min("root").alias("low"), F.max("root").alias("high")).where("low <> high")
-    further = _verified(_distant_pairs(rest.join(divided, ["mask", "bits"]), bits), signatures, similarity)
-    further = materialize(further)
-    if further.isEmpty():
-        return groups
-    return connected(groups.select(F.col("node").alias("a"), F.col("root").alias("b")).union(further))
-
 
-def _distant_pairs(lines: DataFrame, bits: int) -> DataFrame:
-    """Pairs (a, b) of lines of different ``root`` within ``bits`` bits.
+    def close(n: str, m: str) -> Column:
+        """Whether the numbers of words allow the similarity."""
+        return F.least(n, m) >= F.greatest(n, m) * similarity - 1e-6
 
-    Smaller blocks leave fewer bits open, so a key holds few fingerprints even where a bucket holds many.
-    """
-    keyed = lines.select("line", "fingerprint", "root").distinct()
-    keyed = materialize(keyed.select("*", F.posexplode(_kept_bits(2 * BLOCKS, bits)).alias("mask", "bits")))
-    a, b = keyed.alias("a"), keyed.alias("b")
-    apart = F.bit_count(F.col("a.fingerprint").bitwiseXOR(F.col("b.fingerprint")))
-    met = (F.col("a.mask") == F.col("b.mask")) & (F.col("a.bits") == F.col("b.bits"))
-    return a.join(b, met & (F.col("a.line") < F.col("b.line")) & (F.col("a.root") != F.col("b.root")) & (apart <= bits)).select(
-        F.col("a.line").alias("a"), F.col("b.line").alias("b")
+    order = Window.partitionBy("bucket").orderBy("line")
+    me = F.struct("line", "n")
+    met = _bucketed(lines.where("hashes is not null")).select(
+        "*", F.first(me).over(order).alias("first"), F.lag(me).over(order).alias("previous"), F.lead("line").over(order).alias("next")
     )
+    met = materialize(met.where("previous is not null or next is not null").drop("next"))
+    pairs = met.where("previous is not null").select("line", "n", F.explode(F.array("first", "previous")).alias("other"))
+    pairs = pairs.where(close("n", "other.n")).select(F.col("line").alias("a"), F.col("other.line").alias("b"))
+    groups = materialize(connected(_verified(pairs, lines, similarity)))
+
+    rest = met.select("bucket", "line", "n").join(groups, F.col("line") == F.col("node"), "left")
+    rest = rest.select("bucket", "line", "n", F.coalesce("root", "line").alias("root"))
+    divided = rest.groupBy("bucket").agg(F.min("root").alias("low"), F.max("root").alias("high")).where("low <> high")
+    rest = materialize(rest.join(divided.select("bucket"), "bucket"))
+    a, b = rest.alias("a"), rest.alias("b")
+    apart = (F.col("a.line") < F.col("b.line")) & (F.col("a.root") != F.col("b.root")) & close("a.n", "b.n")
+    further = a.join(b, (F.col("a.bucket") == F.col("b.bucket")) & apart).select(F.col("a.line").alias("a"), F.col("b.line").alias("b"))
+    further = materialize(_verified(further, lines, similarity))
+    if further.isEmpty():
+        return groups
+    return connected(groups.select(F.col("node").alias("a"), F.col("root").alias("b")).union(further))
 
 
 def without_repeated_lines(docs: DataFrame, least_words: int = LEAST_WORDS, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
@@ -158,15 +134,13 @@ def without_repeated_lines(docs: DataFrame, least_words: int = LEAST_WORDS, doc_
     all its lines go. Rows that repeat both id and text count as one document and lose the same lines.
     """
     key = F.xxhash64(F.col(doc_id), F.col(text))
-    lines = materialize(
-        fingerprinted_lines(docs.select(F.col(doc_id).alias("doc_id"), key.alias("text_key"), F.col(text).cast("string").alias("text")), least_words)
-    )
+    lines = stored(
+        hashed_lines(docs.select(F.col(doc_id).alias("doc_id"), key.alias("text_key"), F.col(text).cast("string").alias("text")), least_words)
+    ).where("line is not null")
     occurrence = F.struct("doc_id", "place", "text_key")
-    distinct = materialize(
-        lines.groupBy("line", "fingerprint").agg(F.min(occurrence).alias("first"), F.count("*").alias("n"))
-    )
-    groups = similar_groups(distinct, lines)
-    grouped = distinct.select("line", "first", "n").join(groups, distinct.line == groups.node, "left").where("n > 1 or root is not null")
+    distinct = materialize(lines.groupBy("line").agg(F.min(occurrence).alias("first"), F.count("*").alias("n")))
+    groups = similar_groups(lines)
+    grouped = distinct.join(groups, distinct.line == groups.node, "left").where("n > 1 or root is not null")
     grouped = materialize(grouped.select("line", "first", F.coalesce("root", "line").alias("root")))
     kept = grouped.groupBy("root").agg(F.min("first").alias("kept"))
     repeated = lines.join(grouped.join(kept, "root").select("line", "kept"), "line").where(occurrence != F.col("kept"))

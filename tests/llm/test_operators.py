@@ -138,23 +138,56 @@ def test_repeated_lines_keep_their_first_occurrence(spark):
     assert similar.select(lines.edit_similarity(F.col("a"), F.col("b")) > 0.8, lines.edit_similarity(F.col("a"), F.col("c")) > 0.8).first()[:] == (True, False)
 
 
+def word_similarity(a, b):
+    row = [*range(len(b) + 1)]
+    for i, x in enumerate(a, 1):
+        before, row[0] = row[0], i
+        for j, y in enumerate(b, 1):
+            before, row[j] = row[j], min(row[j] + 1, row[j - 1] + 1, before + (x != y))
+    return 1 - row[-1] / max(len(a), len(b))
+
+
+def altered(text, edits, seed):
+    """The text with so many words replaced, inserted or taken out."""
+    r, found = random.Random(seed), text.split()
+    for k in range(edits):
+        at = r.randrange(len(found))
+        found[at : at + r.randint(0, 1)] = [words(1, f"{seed} {k}")] if r.random() < 0.7 else []
+    return " ".join(found)
+
+
+def line_groups(spark, texts):
+    docs = spark.createDataFrame([*enumerate(texts)], "doc_id long, text string").withColumn("text_key", F.col("doc_id"))
+    hashed = lines.hashed_lines(docs).localCheckpoint()
+    ids = {r.line: r.doc_id for r in hashed.collect()}
+    return {ids[r.node]: ids[r.root] for r in lines.similar_groups(hashed).collect()}
+
+
+def test_altered_lines_are_found(spark):
+    texts = [words(10 + i % 70, i) for i in range(400)]
+    changed = [altered(t, random.Random(i).randint(1, len(t.split()) // 5), i) for i, t in enumerate(texts)]
+    similar = {i for i, (a, b) in enumerate(zip(texts, changed)) if len(b.split()) >= 10 and word_similarity(a.split(), b.split()) >= 0.8}
+    groups = line_groups(spark, texts + changed)
+    found = {i for i in range(400) if i in groups and groups[i] == groups.get(400 + i)}
+    assert len(similar) > 350 and len(found & similar) >= 0.95 * len(similar) and found <= similar
+
+
 def test_similar_lines_far_apart_in_a_bucket_are_linked(spark):
-    rng = random.Random(3)
-    base = rng.getrandbits(64)
-    # Half of the bits are the same everywhere, so that all share a bucket; the others lie between 0 and 1 << 31.
-    others = [(base >> 32 << 32) | rng.getrandbits(31) for _ in range(200)]
-    prints = sorted({base >> 32 << 32, (base >> 32 << 32) | 1 << 31, *others, *(o ^ 1 << 30 for o in others[:50])})
-    signed = [p - 2**64 if p >= 2**63 else p for p in prints]
-    table = spark.createDataFrame([(i, p, "same words") for i, p in enumerate(signed)], "line long, fingerprint long, signature string")
-    groups = {r.node: r.root for r in lines.similar_groups(table.drop("signature"), table).collect()}
-    expected = {i: i for i in range(len(prints))}
-    for _ in prints:
-        before = dict(expected)
-        for i, p in enumerate(prints):
-            expected[i] = min(expected[j] for j, q in enumerate(prints) if (p ^ q).bit_count() <= lines.MAX_BITS)
-        if before == expected:
-            break
-    assert {i: groups.get(i, i) for i in expected} == expected
+    # Chains: each line is like the one it was made from, but not like the first ones.
+    texts = []
+    for chain in range(4):
+        texts.append(words(40, chain))
+        for i in range(14):
+            texts.append(altered(texts[-1], 3, 100 * chain + i))
+    split = [t.split() for t in texts]
+    expected = [*range(len(texts))]
+    linked = [(i, j) for i in expected for j in range(i) if word_similarity(split[i], split[j]) >= 0.8]
+    for _ in texts:
+        for i, j in linked:
+            expected[i] = expected[j] = min(expected[i], expected[j])
+    groups = line_groups(spark, texts)
+    found = {(i, j) for i in range(len(texts)) for j in range(i) if groups.get(i, i) == groups.get(j, j)}
+    assert found == {(i, j) for i in range(len(texts)) for j in range(i) if expected[i] == expected[j]}
 
 
 def test_fingerprints_and_components_match_brute_force(spark):

@@ -1,6 +1,6 @@
 """Removal of lines that repeat, exactly or nearly, within and across documents.
 
-Exact repeats are grouped by hash. To find near repeats, each line gets the smallest hashes
+Exact repeats are grouped by hash, whatever their length. To find near repeats, each line gets the smallest hashes
 of its words under several orders. Lines that agree in a few of them meet in a bucket, and there the edit distance of
 their words alone decides. Of every connected group of lines, one occurrence stays: the first by document id and position.
 Everything runs in built-in functions.
@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from incimart.llm.components import connected
 from incimart.session import materialize, stored
 
-# Shorter lines are often formulas that any text may hold, and stay.
+# Shorter lines only count as repeats if they are equal: in a few words, one other word makes another statement.
 LEAST_WORDS = 10
 LEAST_SIMILARITY = 0.8
 COMPARED_WORDS = 500
@@ -38,7 +38,7 @@ def hashed_lines(docs: DataFrame, least_words: int = LEAST_WORDS) -> DataFrame:
     lines = docs.select("doc_id", "text_key", F.posexplode(F.split(F.lower("text"), "\n")).alias("place", "words"))
     lines = lines.withColumn("words", F.array_remove(F.split("words", r"[\x20\x09-\x0D]+"), ""))
     hashed = lines.select(
-        "doc_id", "text_key", "place", F.when(F.size("words") >= least_words, F.xxhash64("words")).alias("line"),
+        "doc_id", "text_key", "place", F.when(F.size("words") > 0, F.xxhash64("words")).alias("line"),
         F.when(F.size("words") >= least_words, F.transform("words", _word_hash)).alias("hashes"),
     )
     return hashed
@@ -130,8 +130,9 @@ def similar_groups(lines: DataFrame, similarity: float = LEAST_SIMILARITY) -> Da
 def without_repeated_lines(docs: DataFrame, least_words: int = LEAST_WORDS, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
     """Return ``docs`` with repeated lines taken out of ``text``; other columns stay as they are.
 
-    Lines of fewer than ``least_words`` words stay. Null texts stay null, and no document is dropped, even if
-    all its lines go. Rows that repeat both id and text count as one document and lose the same lines.
+    Lines of fewer than ``least_words`` words go only if they repeat exactly, and blank lines stay. Null texts stay
+    null, and no document is dropped, even if all its lines go. Rows that repeat both id and text count as one
+    document and lose the same lines.
     """
     key = F.xxhash64(F.col(doc_id), F.col(text))
     lines = stored(

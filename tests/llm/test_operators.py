@@ -133,7 +133,7 @@ def test_repeated_lines_keep_their_first_occurrence(spark):
         "doc_id long, text string",
     )
     found = {r.doc_id: r.text for r in lines.without_repeated_lines(docs).collect()}
-    assert found == {1: f"{long}\n{short}\n{words(50, 2)}", 2: f"{short}\n{words(50, 3)}", 3: words(50, 4), 4: ""}
+    assert found == {1: f"{long}\n{short}\n{words(50, 2)}", 2: words(50, 3), 3: words(50, 4), 4: ""}
     similar = spark.createDataFrame([(long, near, long[::-1])], "a string, b string, c string")
     assert similar.select(lines.edit_similarity(F.col("a"), F.col("b")) > 0.8, lines.edit_similarity(F.col("a"), F.col("c")) > 0.8).first()[:] == (True, False)
 

@@ -17,7 +17,6 @@ from incimart.session import materialize, stored
 # Shorter lines only count as repeats if they are equal: in a few words, one other word makes another statement.
 LEAST_WORDS = 10
 LEAST_SIMILARITY = 0.8
-COMPARED_WORDS = 500
 # A bucket takes one order from each of four sets. Any two buckets share one order at most, as ORDERS is a prime.
 ORDERS = 5
 # Words up to this length are in most lines and tell little, so they are rarely the smallest.
@@ -49,19 +48,19 @@ def _signature(hashes: Column) -> Column:
     return F.array_join(F.transform(hashes, lambda h: F.chr((F.pmod(h, F.lit(223)) + 32).cast("long"))), "")
 
 
-def edit_similarity(a: Column, b: Column) -> Column:
-    """1 less the edit distance of two strings by the longer one's length.
+def edit_similarity(a: Column, b: Column, least: float = LEAST_SIMILARITY) -> Column:
+    """1 less the edit distance of two strings by the longer one's length, or 0 if that is under ``least``.
 
-    Long strings are compared piece by piece, which can only lower the similarity.
+    The search for a small distance is much shorter, so it comes first.
     """
     longer = F.greatest(F.length(a), F.length(b))
-    starts = F.sequence(F.lit(0), F.floor((longer - 1) / COMPARED_WORDS).cast("int"))
+    most = F.floor(longer * (1 - least) + 1e-6).cast("int")
 
-    def distance(total: Column, i: Column) -> Column:
-        at, size = i * COMPARED_WORDS + 1, F.lit(COMPARED_WORDS)
-        return total + F.levenshtein(F.substr(a, at, size), F.substr(b, at, size))
+    def distance(limit: Column) -> Column:
+        return F.nullif(F.call_function("levenshtein", a, b, limit), F.lit(-1))
 
-    return 1 - F.aggregate(starts, F.lit(0), distance) / longer
+    tried = [distance(F.floor(most / part).cast("int")) for part in (64, 8)]
+    return F.coalesce(1 - F.coalesce(*tried, distance(most)) / longer, F.lit(0.0))
 
 
 def _bucketed(lines: DataFrame) -> DataFrame:
@@ -89,7 +88,7 @@ def _verified(pairs: DataFrame, lines: DataFrame, similarity: float) -> DataFram
     hashes = lines.select("line", "hashes").join(members, "line")
     details = materialize(hashes.select("line", _signature(F.col("hashes")).alias("signature")).distinct())
     compared = pairs.join(details.toDF("a", "signature_a"), "a").join(details.toDF("b", "signature_b"), "b")
-    return compared.where(edit_similarity(F.col("signature_a"), F.col("signature_b")) >= similarity - 1e-6).select("a", "b")
+    return compared.where(edit_similarity(F.col("signature_a"), F.col("signature_b"), similarity) >= similarity - 1e-6).select("a", "b")
 
 
 def similar_groups(lines: DataFrame, similarity: float = LEAST_SIMILARITY) -> DataFrame:

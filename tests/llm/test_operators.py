@@ -190,6 +190,12 @@ def test_similar_lines_far_apart_in_a_bucket_are_linked(spark):
     assert found == {(i, j) for i in range(len(texts)) for j in range(i) if expected[i] == expected[j]}
 
 
+def test_long_lines_with_an_added_passage_are_similar(spark):
+    text = words(3000, 1)
+    docs = spark.createDataFrame([(1, text), (2, f"{words(120, 2)} {text}"), (3, words(3000, 3))], "doc_id long, text string")
+    assert [r.text for r in lines.without_repeated_lines(docs).orderBy("doc_id").collect()] == [text, "", words(3000, 3)]
+
+
 def test_fingerprints_and_components_match_brute_force(spark):
     texts = [words(80, i % 12) + (" more" if i % 5 == 0 else "") for i in range(40)] + ["", "one two"]
     docs = spark.createDataFrame([*enumerate(texts)], "doc_id long, text string")

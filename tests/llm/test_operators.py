@@ -196,6 +196,12 @@ def test_long_lines_with_an_added_passage_are_similar(spark):
     assert [r.text for r in lines.without_repeated_lines(docs).orderBy("doc_id").collect()] == [text, "", words(3000, 3)]
 
 
+def test_very_long_lines_are_compared_by_all_words(spark):
+    text = words(14_990, 1)
+    docs = spark.createDataFrame([(1, text), (2, f"{text} {words(20, 2)}"), (3, words(15_010, 3))], "doc_id long, text string")
+    assert [r.text for r in lines.without_repeated_lines(docs).orderBy("doc_id").collect()] == [text, "", words(15_010, 3)]
+
+
 def test_fingerprints_and_components_match_brute_force(spark):
     texts = [words(80, i % 12) + (" more" if i % 5 == 0 else "") for i in range(40)] + ["", "one two"]
     docs = spark.createDataFrame([*enumerate(texts)], "doc_id long, text string")

@@ -1,32 +1,29 @@
-"""Language-model scores by deleted interpolation over word classes.
+"""Language-model scores by deleted interpolation over words.
 
-The most frequent words are classes of their own; all other words share one class, in which a word has the
-share of its count. Bigram, unigram and uniform estimates of the next class are mixed with weights that depend
-on how often the context was seen; expectation-maximisation learns them on texts kept out of the counts. The
-class model is one matrix of bounded size. Counts of single words are unbounded and stay in a table: words of
-the shared class meet their counts in a join, the frequent ones are broadcast.
+Estimates of the next word from the word before it, from its own frequency and from none at all are mixed with
+weights that depend on how often the word before was seen; expectation-maximisation learns them on texts kept out of
+the counts. Pairs and words are counted in tables that grow with the corpus. Each different pair is scored once, and
+texts meet the scores of their pairs in a join.
 """
 
 from __future__ import annotations
 
 from collections import Counter
 from collections.abc import Iterator
-from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from incimart.session import materialize
+from incimart.session import stored
 
-CLASSES = 1024
-# Words whose counts are broadcast: the most frequent ones, which spare most look-ups a shuffle.
-FREQUENT_WORDS = 50_000
 CONTEXT_BUCKETS = 12
 # One text in so many is left out of the counts, to learn the weights on.
 DELETED_SHARE = 10
+# To learn the weights, pairs count together if their estimates agree to one part of an octave.
+OCTAVE_PARTS = 8
+PAIRS_AT_ONCE = 200_000
 END = b"\n"  # holds white space, so it is no word
 
 
@@ -35,36 +32,67 @@ def tokens(text: bytes | None) -> list[bytes]:
     return [*(text or b"").lower().split(), END]
 
 
-def count_words(texts: DataFrame) -> DataFrame:
-    """How often each token occurs in column ``text``: ``word`` (binary) and ``n``."""
+def word_pairs(rows: DataFrame) -> DataFrame:
+    """How often each text holds each pair of neighbours: ``row``, ``doc_id``, ``part``, ``context``, ``word`` and ``n``.
 
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held: Counter = Counter()
-
-        def table() -> pa.RecordBatch:
-            return pa.RecordBatch.from_arrays([pa.array(held.keys(), pa.binary()), pa.array(held.values(), pa.int64())], names=["word", "n"])
+    What comes before a text is an end. Only one pair of each text carries the ``doc_id``.
+    """
 
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for text in batch.column(0):
-                held.update(tokens(text.as_py()))
-                if len(held) > 500_000:
+            at, sizes, pairs, n = [], [], [], []
+
+            def table(batch=batch) -> pa.RecordBatch:
+                index = np.repeat(at, sizes).astype(int)
+                first = np.append(True, index[1:] != index[:-1])
+                context, word = zip(*pairs, strict=True)
+                return pa.RecordBatch.from_arrays(
+                    [
+                        batch.column(0).take(pa.array(index)), batch.column(1).take(pa.array(index, mask=~first)),
+                        batch.column(2).take(pa.array(index)), pa.array(context, pa.binary()), pa.array(word, pa.binary()), pa.array(n, pa.int64()),
+                    ],
+                    names=["row", "doc_id", "part", "context", "word", "n"],
+                )
+
+            for i, text in enumerate(batch.column(3)):
+                words = tokens(text.as_py())
+                found = Counter(zip([END, *words[:-1]], words, strict=True))
+                at.append(i)
+                sizes.append(len(found))
+                pairs += found.keys()
+                n += found.values()
+                if len(pairs) > PAIRS_AT_ONCE:
                     yield table()
-                    held.clear()
-        yield table()
+                    at, sizes, pairs, n = [], [], [], []
+            if pairs:
+                yield table()
 
-    return texts.select(F.col("text").cast("binary")).mapInArrow(count, "word binary, n long").groupBy("word").agg(F.sum("n").alias("n"))
+    kind = rows.schema["doc_id"].dataType.simpleString()
+    texts = rows.select("row", "doc_id", "part", F.col("text").cast("binary"))
+    return texts.mapInArrow(count, f"row long, doc_id {kind}, part int, context binary, word binary, n long")
 
 
-def mixture_weights(counted: np.ndarray, deleted: np.ndarray, rounds: int = 50) -> np.ndarray:
-    """Weights of the bigram, unigram and uniform estimate for each context bucket (rows).
+def context_bucket(seen: Column) -> Column:
+    """Bucket of a context by the number of digits, to base 4, of how often it was seen."""
+    return F.least(F.ceil(F.log2(1 + seen) / 2), F.lit(CONTEXT_BUCKETS - 1)).cast("int")
 
-    ``counted`` and ``deleted`` are class-by-class bigram counts of the two sets of texts.
-    """
+
+def estimates(pair: Column, context: Column, word: Column, total: int) -> tuple[Column, Column]:
+    """Maximum-likelihood estimates of the next word from counts: given the context, and without it."""
+    unigram = word / F.lit(float(max(1, total)))
+    return F.when(context > 0, pair / F.greatest(context, F.lit(1))).otherwise(unigram), unigram
+
+
+def mixture_weights(pairs: DataFrame, total: int, uniform: float, rounds: int = 50) -> np.ndarray:
+    """Weights of the bigram, unigram and uniform estimate for each context bucket (rows), learned on the deleted texts."""
+    bigram, unigram = estimates(F.col("kept"), F.col("context_kept"), F.col("word_kept"), total)
+    cells = pairs.where("deleted > 0").select("deleted", context_bucket(F.col("context_kept")).alias("bucket"), bigram.alias("p2"), unigram.alias("p1"))
+    octaves = [F.floor(F.log2(F.when(F.col(p) > 0, F.col(p))) * OCTAVE_PARTS).alias(f"{p}_part") for p in ("p2", "p1")]
+    means = [(F.sum(F.col(p) * F.col("deleted")) / F.sum("deleted")).alias(p) for p in ("p2", "p1")]
+    held = cells.groupBy("bucket", *octaves).agg(F.sum("deleted").alias("n"), *means).select("bucket", "n", "p2", "p1").toPandas()
     weights = np.full((CONTEXT_BUCKETS, 3), 1 / 3)
-    context, following = np.nonzero(deleted)
-    n = deleted[context, following]
-    bucket = context_buckets(counted)[context]
-    parts = np.stack([e[context, following] for e in estimates(counted)], axis=1)
+    bucket, n = held["bucket"].to_numpy(int), held["n"].to_numpy(float)
+    parts = np.stack([held["p2"].to_numpy(float), held["p1"].to_numpy(float), np.full(len(held), uniform)], axis=1)
     for _ in range(rounds):
         share = weights[bucket] * parts
         share *= (n / share.sum(axis=1))[:, None]
@@ -73,59 +101,6 @@ def mixture_weights(counted: np.ndarray, deleted: np.ndarray, rounds: int = 50)
     return weights
 
 
-def context_buckets(counted: np.ndarray) -> np.ndarray:
-    """Bucket of each context by the number of digits, to base 4, of how often it was seen."""
-    return np.minimum(np.ceil(np.log2(1 + counted.sum(axis=1)) / 2), CONTEXT_BUCKETS - 1).astype(int)
-
-
-def estimates(counted: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Maximum-likelihood estimates of the next class: given the context, without it, and none at all."""
-    seen, total = counted.sum(axis=1, keepdims=True), counted.sum(axis=0, keepdims=True)
-    unigram = np.broadcast_to(total / max(1, total.sum()), counted.shape)
-    bigram = np.where(seen > 0, counted / np.maximum(seen, 1), unigram)
-    return bigram, unigram, np.full(counted.shape, 1 / counted.shape[1])
-
-
-@dataclass
-class FrequentWords:
-    """The frequent words by rank; the first ones are classes of their own. Past the end stand all others."""
-
-    ranks: dict[bytes, int]
-    counts: np.ndarray
-
-    def rank(self, words: list[bytes]) -> np.ndarray:
-        get, other = self.ranks.get, len(self.ranks)
-        return np.array([get(w, other) for w in words])
-
-
-def class_steps(ranks: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Context and next class of each token of a text. What comes before a text is an end."""
-    following = np.minimum(ranks, CLASSES - 1)
-    return np.append(0, following[:-1]), following
-
-
-def _class_bigrams(texts: DataFrame, frequent: Broadcast) -> np.ndarray:
-    """Class-by-class counts of the rows where ``deleted`` is false, and of those where it is true."""
-    size = CLASSES * CLASSES
-
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held = np.zeros(2 * size, np.int64)
-        for batch in batches:
-            cells = [np.empty(0, int)]
-            for text, deleted in zip(batch.column(0), batch.column(1).to_pylist(), strict=True):
-                context, following = class_steps(frequent.value.rank(tokens(text.as_py())))
-                cells.append(deleted * size + context * CLASSES + following)
-            held += np.bincount(np.concatenate(cells), minlength=2 * size)
-        at = np.flatnonzero(held)
-        yield pa.RecordBatch.from_arrays([pa.array(at), pa.array(held[at])], names=["cell", "n"])
-
-    cells = texts.select(F.col("text").cast("binary"), "deleted").mapInArrow(count, "cell long, n long")
-    sums = cells.groupBy("cell").agg(F.sum("n").alias("n")).toPandas()
-    held = np.zeros(2 * size)
-    held[sums["cell"]] = sums["n"]
-    return held.reshape(2, CLASSES, CLASSES)
-
-
 def score(docs: DataFrame, is_training: Column, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
     """Return ``doc_id`` and scores of every text under a model of the rows where ``is_training`` holds.
 
@@ -133,80 +108,33 @@ def score(docs: DataFrame, is_training: Column, doc_id: str = "doc_id", text: st
     training. ``base_score`` is the log10 probability with 0.5 added to every count, ``score`` that of the
     interpolated model. A null text is an empty one. Rows that repeat or lack an id are scored one by one.
     """
-    rows = docs.select(
-        F.col(doc_id).alias("doc_id"), F.col(text).cast("string").alias("text"),
-        F.coalesce(is_training, F.lit(False)).alias("training"), F.monotonically_increasing_id().alias("row"),
-    )
-    training = rows.where("training").select("text", (F.pmod(F.xxhash64("text", "doc_id"), F.lit(DELETED_SHARE)) == 0).alias("deleted"))
-    counts = materialize(count_words(training))
+    is_deleted = F.pmod(F.xxhash64(F.col(text).cast("string"), F.col(doc_id)), F.lit(DELETED_SHARE)) == 0
+    found = word_pairs(docs.select(
+        F.monotonically_increasing_id().alias("row"), F.col(doc_id).alias("doc_id"), F.col(text).cast("string").alias("text"),
+        F.when(~F.coalesce(is_training, F.lit(False)), 0).when(is_deleted, 2).otherwise(1).alias("part"),
+    ))
+    kept, deleted = (F.sum(F.when(F.col("part") == part, F.col("n")).otherwise(0)).alias(name) for part, name in ((1, "kept"), (2, "deleted")))
+    pairs = stored(found.groupBy("context", "word").agg(kept, deleted))
+    # Each token is the context of one other, so these are the counts of contexts too.
+    counts = stored(pairs.groupBy("word").agg(F.sum("kept").alias("word_kept"), F.sum(F.col("kept") + F.col("deleted")).alias("word_n")))
     size = counts.agg(
-        F.coalesce(F.sum("n"), F.lit(0)).alias("total"), F.count("*").alias("distinct"), F.count_if(F.col("n") == 1).alias("once")
+        F.coalesce(F.sum("word_n"), F.lit(0)).alias("total"), F.coalesce(F.sum("word_kept"), F.lit(0)).alias("kept"),
+        F.count_if(F.col("word_n") > 0).alias("distinct"),
     ).first()
-    top = {bytes(r["word"]): r["n"] for r in counts.orderBy(F.desc("n"), "word").limit(FREQUENT_WORDS).collect()}
-    ends = top.pop(END, 0)
-    ranks = {w: i for i, w in enumerate([END, *top])}
-    n = np.array([ends, *top.values(), 0], float)
-    spark = docs.sparkSession
-    frequent = spark.sparkContext.broadcast(FrequentWords(ranks, n))
-
-    counted, deleted = _class_bigrams(training, frequent)
-    weights = mixture_weights(counted, deleted)[context_buckets(counted)]
-    log_next = np.log10(sum(w[:, None] * e for w, e in zip(weights.T, estimates(counted), strict=True))).astype(np.float32)
-
-    # In the shared class, a word seen once gives half its count to the words never seen.
-    own = n[: CLASSES - 1]
-    never_seen = (size["once"] - int((own == 1).sum())) / 2 + 0.5
-    class_total = size["total"] - own.sum() + 0.5
-    base_total = size["total"] + 0.5 * (size["distinct"] + 1)
-    in_class = np.log10(np.where(n > 1, n, 0.5) / class_total)
-    in_class[: CLASSES - 1] = 0
-    base = np.log10((n + 0.5) / base_total)
-    in_class[-1] = base[-1] = 0  # looked up below
-    tables = spark.sparkContext.broadcast((log_next, in_class, base))
-    kind = rows.schema["doc_id"].dataType.simpleString()
+    counted = pairs.join(counts, "word").join(counts.toDF("context", "context_kept", "context_n"), "context")
+    uniform = 1 / (size["distinct"] + 1)  # all words never seen count as one
+    weights = mixture_weights(counted, size["kept"], uniform)
 
-    def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """For each text a row with all that needs no look-up, and a row for each of its other words."""
-        log_next, in_class, base = tables.value
-        for batch in batches:
-            sums, rare, sizes = [], [], []
-            for text in batch.column(2):
-                words = tokens(text.as_py())
-                found = frequent.value.rank(words)
-                sums.append((
-                    len(words), np.count_nonzero(frequent.value.counts[found]), base[found].sum(),
-                    log_next[class_steps(found)].sum(dtype=float) + in_class[found].sum(),
-                ))
-                others = np.flatnonzero(found == len(base) - 1)
-                rare += [words[i] for i in others.tolist()]
-                sizes.append(len(others))
-            row = batch.column(0).to_numpy()
-            more = np.zeros((len(rare), 4))
-            numbers = np.concatenate([np.array(sums, float).reshape(-1, 4), more]).T
-            yield pa.RecordBatch.from_arrays(
-                [
-                    pa.array(np.concatenate([row, np.repeat(row, sizes)])),
-                    pa.concat_arrays([batch.column(1), pa.nulls(len(rare), batch.column(1).type)]),
-                    pa.array(numbers[0].astype(int)), pa.array(numbers[1].astype(int)), pa.array(numbers[2].copy()), pa.array(numbers[3].copy()),
-                    pa.array([None] * len(row) + rare, pa.binary()),
-                ],
-                names=["row", "doc_id", "n_tokens", "n_known", "base_score", "score", "word"],
-            )
-
-    parts = rows.select("row", "doc_id", F.col("text").cast("binary")).mapInArrow(
-        measure, f"row long, doc_id {kind}, n_tokens long, n_known long, base_score double, score double, word binary"
-    )
-    is_word, seen = F.col("word").isNotNull(), F.coalesce("n", F.lit(0))
-    looked_up = parts.join(counts, "word", "left").select(
-        "row", "doc_id", "n_tokens",
-        F.when(is_word & (seen > 0), 1).otherwise(F.col("n_known")).alias("n_known"),
-        F.when(is_word, F.log10((seen + 0.5) / F.lit(base_total))).otherwise(F.col("base_score")).alias("base_score"),
-        F.when(
-            is_word, F.log10(F.when(seen == 0, float(never_seen)).when(seen == 1, 0.5).otherwise(seen) / F.lit(float(class_total)))
-        ).otherwise(F.col("score")).alias("score"),
+    by_bucket = [F.get(F.array(*map(F.lit, w.tolist())), context_bucket(F.col("context_n"))) for w in weights.T]
+    bigram, unigram = estimates(F.col("kept") + F.col("deleted"), F.col("context_n"), F.col("word_n"), size["total"])
+    base_total = size["total"] + 0.5 * (size["distinct"] + 1)
+    scored = counted.select(
+        "context", "word", (F.col("word_n") > 0).cast("long").alias("known"), F.log10((F.col("word_n") + 0.5) / F.lit(base_total)).alias("base"),
+        F.log10(by_bucket[0] * bigram + by_bucket[1] * unigram + by_bucket[2] * uniform).alias("interpolated"),
     )
-    totals = [F.sum(c).alias(c) for c in ("n_tokens", "n_known", "base_score", "score")]
+    sums = {"n_known": "known", "base_score": "base", "score": "interpolated"}
     return (
-        looked_up.groupBy("row").agg(F.max("doc_id").alias("doc_id"), *totals)
+        found.join(scored, ["context", "word"]).groupBy("row")
+        .agg(F.max("doc_id").alias("doc_id"), F.sum("n").alias("n_tokens"), *(F.sum(F.col("n") * F.col(c)).alias(name) for name, c in sums.items()))
         .withColumn("train_tokens", F.lit(size["total"]).cast("long")).drop("row")
     )

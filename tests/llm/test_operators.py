@@ -274,6 +274,14 @@ def test_interpolated_model_beats_the_base_on_unseen_texts(spark):
     assert unseen[0] > 0.8 * unseen[1] and unseen[0] < 0
 
 
+def test_interpolated_model_tells_rare_words_apart(spark):
+    # Of 2,000 pairs of made-up words, the second always follows the first.
+    texts = [" ".join(f"a{k} b{k}" for k in random.Random(i).choices(range(2000), k=80)) for i in range(300)]
+    docs = spark.createDataFrame([*enumerate(texts)], "doc_id long, text string")
+    unseen = language_model.score(docs, F.col("doc_id") < 250).where("doc_id >= 250").agg(F.sum("score"), F.sum("base_score")).first()
+    assert 0 > unseen[0] > 0.65 * unseen[1]
+
+
 def test_quality_counts_and_verdicts(spark):
     good = [(i, "\n".join(words(40, 10 * i + j) for j in range(3))) for i in range(60)]
     bad = [(100 + i, " ".join(f"{w}###" for w in words(90, 900 + i).split())) for i in range(5)] + [(200, words(3, 1) + "\n" + words(3, 1))]

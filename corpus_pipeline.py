@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from incimart.llm import jobs, lines, packing, personal_data, simhash, toxicity
-from incimart.session import new_run_folder
+from incimart.session import materialize, new_run_folder
 
 
 def _with_length(docs: DataFrame) -> DataFrame:
@@ -32,10 +32,16 @@ def drop_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 
 
 def drop_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the document with the smallest id of each group of near-duplicates."""
-    groups = simhash.near_duplicates(docs)
-    copies = groups.where("doc_id <> component_id").select("doc_id")
-    return docs.join(copies, "doc_id", "left_anti").select(docs.columns)
+    """Keep one document of each group of near-duplicates: the one with the smallest id, a missing id first.
+
+    Ids may repeat or be missing, so a document is known by its id and text.
+    """
+    keyed = docs.withColumn("_key", F.struct("doc_id", F.xxhash64("text").alias("text_key")))
+    groups = simhash.near_duplicates(keyed, doc_id="_key").groupBy("doc_id", "component_id").agg(F.count("*").alias("n"))
+    groups = materialize(groups.select(F.col("doc_id").alias("_key"), (F.col("doc_id") == F.col("component_id")).alias("first"), "n"))
+    single = keyed.join(groups.where("not first or n > 1").select("_key"), "_key", "left_anti")
+    repeated = keyed.join(groups.where("first and n > 1").select("_key"), "_key", "left_semi").dropDuplicates(["_key"])
+    return single.select(docs.columns).union(repeated.select(docs.columns))
 
 
 def hide_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

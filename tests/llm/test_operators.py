@@ -13,6 +13,7 @@ import tiktoken
 import xxhash
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from incimart.llm import (
     byte_bpe, jobs, language_id, language_model, lines, neighbours, packing, personal_data, quality, simhash, toxicity,
 )
@@ -231,6 +232,14 @@ def test_close_fingerprints_are_never_missed(spark):
     assert {(x.a, x.b) for x in found} == expected
 
 
+def test_one_document_of_each_group_of_copies_stays(spark):
+    a, b, c = (words(60, i) for i in range(3))
+    rows = [(1, a), (1, a), (2, a), (5, b), (7, b), (7, c), (None, words(60, 4)), (None, words(60, 4))]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    found = [r[:] for r in corpus_pipeline.drop_copies(spark, docs, "").collect()]
+    assert Counter(found) == Counter([(1, a), (5, b), (7, c), (None, words(60, 4))])
+
+
 def test_components_of_a_long_chain(spark):
     links = spark.createDataFrame([(i, i + 1) for i in range(100)] + [(500, 400), (7, 7)], "a long, b long")
     roots = {r.node: r.root for r in connected(links).collect()}

@@ -112,3 +112,10 @@ def test_stream_resumes_without_loss_or_repeats(spark, data_root, scratch):
         raw.where(F.col("archivo") == name).write.parquet(f"{landing}/{name}")
     result = ingest_extracts_stream(spark, f"{landing}/*", table, checkpoint)
     assert_same_rows(spark_rows(result.select(*RAW_COLUMNS)), spark_rows(raw.select(*RAW_COLUMNS)))
+
+
+def test_ingestion_keeps_unknown_columns(spark, data_root, scratch):
+    raw = spark.read.parquet(f"{data_root}/sf0.001/incident_raw.parquet").limit(5)
+    raw.withColumn("source_id", F.lit(7)).write.parquet(f"{scratch}/landing")
+    result = ingest_extracts_stream(spark, f"{scratch}/landing", f"{scratch}/table", f"{scratch}/checkpoint")
+    assert [r.source_id for r in result.collect()] == ["7"] * 5

@@ -47,11 +47,11 @@ def packed_documents(spark: SparkSession, folder: str) -> DataFrame:
 def encoded_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Encode every document with a byte-level vocabulary and decode it again, with digests of both results."""
     ranks = byte_bpe.read_rank_file(spark, tokenizer_file("byte_bpe_multi_50k.tiktoken"))
-    tokens = byte_bpe.encode(_table(spark, folder, "documents").select("doc_id", "text"), ranks).drop("text")
-    return byte_bpe.decode(tokens, ranks).select(
+    coded = byte_bpe.encode_and_decode(_table(spark, folder, "documents").select("doc_id", "text"), ranks)
+    return coded.select(
         "doc_id",
-        F.size("token_ids").cast("long").alias("n_tokens"),
-        F.sha2(ids_as_bytes(F.col("token_ids")), 256).alias("ids_sha256"),
+        (F.octet_length("token_bytes") / byte_bpe.ID_BYTES).cast("long").alias("n_tokens"),
+        F.sha2("token_bytes", 256).alias("ids_sha256"),
         F.sha2("decoded", 256).alias("decoded_sha256"),
     )
 

@@ -9,14 +9,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 CHUNK_CHARS = 65_536
-_BEFORE_BLANK = re.compile(r"(?<=\S)(?=[ \n])")
+BEFORE_BLANK = re.compile(r"(?<=\S)(?=[ \n])")
 
 
-def chunks(text: str, size: int = CHUNK_CHARS) -> Iterator[str]:
-    """Cut a text before the first blank that follows every ``size`` characters; no word is cut."""
+def chunks(text: str, size: int = CHUNK_CHARS, boundary: re.Pattern = BEFORE_BLANK) -> Iterator[str]:
+    """Cut a text at the first ``boundary`` that follows every ``size`` characters; by default, no word is cut."""
     start = 0
     while len(text) - start > size:
-        cut = _BEFORE_BLANK.search(text, start + size)
+        cut = boundary.search(text, start + size)
         if not cut:
             break
         yield text[start : cut.start()]

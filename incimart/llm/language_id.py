@@ -33,18 +33,19 @@ def _letters() -> np.ndarray:
 
 def buckets(text: str | None) -> Iterator[np.ndarray]:
     """The buckets of a text's n-grams, part by part; nothing for a text without letters."""
+    before = np.empty(0, np.uint32)  # the end of the last part, for n-grams that span both
     for part in chunks(text or "", 1 << 20):
         codes = np.frombuffer(part.lower().encode("utf-32-le"), np.uint32)
         letters = _letters()[codes]
-        if not letters.any():
-            continue
-        codes = np.where(letters, codes, 32).astype(np.uint32)
-        for n in ORDERS:
+        part_codes = np.where(letters, codes, 32).astype(np.uint32)
+        for n in ORDERS if letters.any() else ():
+            codes = np.concatenate([before[max(0, len(before) - n + 1) :], part_codes])
             if len(codes) >= n:
                 mixed = np.full(len(codes) - n + 1, n, np.uint32)
                 for i in range(n):
                     mixed = (mixed ^ codes[i : len(codes) - n + 1 + i]) * np.uint32(0x9E3779B1)
                 yield mixed >> np.uint32(16)
+        before = part_codes[-max(ORDERS) + 1 :]
 
 
 @dataclass
@@ -100,7 +101,8 @@ def train(labelled: DataFrame, text: str = "text", language: str = "lang") -> La
 def identify(docs: DataFrame, model: LanguageModel, text: str = "text") -> DataFrame:
     """Add ``lang_pred`` and ``score``, the probability of that language among those learned.
 
-    A text without letters, or a model that learned no language, gives ``und`` and 0.
+    A text without letters, or a model that learned no language, gives ``und`` and 0. Columns of these two names are
+    replaced; rows that repeat each get the same answer.
     """
     shared = docs.sparkSession.sparkContext.broadcast(model)
     kind = T.StructType([T.StructField("lang_pred", T.StringType()), T.StructField("score", T.DoubleType())])
@@ -114,4 +116,6 @@ def identify(docs: DataFrame, model: LanguageModel, text: str = "text") -> DataF
             )
 
     guess = F.arrow_udf(predict, kind)(F.col(text).cast("string"))
-    return docs.withColumn("_guess", guess).withColumns({c: F.col(f"_guess.{c}") for c in kind.names}).drop("_guess")
+    others = [F.col(f"`{c}`") for c in docs.columns if c not in kind.names]
+    guessed = docs.select(F.struct(*others).alias("row"), guess.alias("guess")) if others else docs.select(guess.alias("guess"))
+    return guessed.select(*(["row.*"] if others else []), "guess.*")

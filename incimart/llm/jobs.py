@@ -12,12 +12,14 @@ from incimart.llm import (
     language_id,
     language_model,
     lines,
+    main_text,
     neighbours,
     packing,
     personal_data,
     quality,
     simhash,
     toxicity,
+    whitening,
 )
 from incimart.llm.arrays import ids_as_bytes
 from incimart.llm.texts import bounded_sample
@@ -132,3 +134,14 @@ def personal_data_spans(spark: SparkSession, folder: str) -> DataFrame:
 def documents_without_repeated_lines(spark: SparkSession, folder: str) -> DataFrame:
     """Take lines that repeat, exactly or nearly, out of all documents but the first that holds them."""
     return lines.without_repeated_lines(_table(spark, folder, "documents"))
+
+
+def page_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """Extract the main text of every web page."""
+    texts = main_text.add_main_text(_table(spark, folder, "pages").select("page_id", "url", "html"))
+    return texts.select("page_id", "url", "text", F.length("text").cast("long").alias("n_chars"))
+
+
+def whitened_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """Whiten every embedding along the four largest principal components."""
+    return whitening.whiten(_table(spark, folder, "embeddings").select("vec_id", "embedding"))

@@ -78,10 +78,13 @@ def document_languages(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def toxicity_model(docs: DataFrame, labels: DataFrame) -> toxicity.ToxicityModel:
-    """Learn from the labelled documents of three of four folds."""
+    """Learn from the labelled documents of three of four folds.
+
+    The bounded sample of labels is sent to all tasks, so that no text is moved to meet its label.
+    """
     marked = labels.where((_fold("doc_id", 4) != 2) & F.col("toxic").isNotNull()).select("doc_id", "toxic")
     chosen = bounded_sample(marked, F.col("doc_id"), toxicity.TRAINING_TEXTS)
-    return toxicity.train(docs.select("doc_id", "text").join(chosen, "doc_id"))
+    return toxicity.train(docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id"))
 
 
 def toxic_documents(spark: SparkSession, folder: str) -> DataFrame:

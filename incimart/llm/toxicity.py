@@ -20,9 +20,8 @@ from pyspark.sql.types import ArrayType, DoubleType
 from incimart.llm.texts import chunks
 from incimart.session import materialize
 
-# Labelled texts to learn from, and terms to keep, at most.
+# Labelled texts to learn from, at most. They bound the terms too, as each must be in several of them.
 TRAINING_TEXTS = 60_000
-MOST_TERMS = 1_000
 LEAST_TOXIC_TEXTS = 4
 LEAST_PRECISION = 0.9
 # Words shorter than this must match a term exactly; longer ones may differ by one edit.
@@ -115,15 +114,15 @@ class ToxicityModel:
         if self.matcher is None:
             self.matcher = TermMatcher([*self.terms])
         found: tuple[dict, dict, dict] = ({}, {}, {})
-        for part in chunks(text or "", 1 << 20):
-            part = part.lower()
-            if not any(map(self.matcher.__getitem__, _WORD.findall(part))):
-                continue
-            for word in _WORD.finditer(part):
-                if hit := self.matcher[word.group()]:
-                    start, end = word.span()
-                    quoted = is_quoted(part[max(0, start - WINDOW_CHARS) : start], part[end : end + WINDOW_CHARS])
-                    found[2 if quoted else hit[1]][hit[0]] = self.terms[hit[0]]
+        text, at = (text or "").lower(), 0
+        for part in chunks(text, 1 << 20):
+            if any(map(self.matcher.__getitem__, _WORD.findall(part))):
+                for word in _WORD.finditer(part):
+                    if hit := self.matcher[word.group()]:
+                        start, end = at + word.start(), at + word.end()
+                        quoted = is_quoted(text[max(0, start - WINDOW_CHARS) : start], text[end : end + WINDOW_CHARS])
+                        found[2 if quoted else hit[1]][hit[0]] = self.terms[hit[0]]
+            at += len(part)
         return [1.0, *(sum(f.values()) for f in found)]
 
     def score(self, text: str | None) -> float:
@@ -140,7 +139,7 @@ def learn_terms(labelled: DataFrame) -> dict[str, float]:
     chosen = counts.where(
         (F.length("word") > 1) & (F.col("toxic") >= LEAST_TOXIC_TEXTS) & (F.col("toxic") >= LEAST_PRECISION * F.col("n"))
     )
-    best = chosen.orderBy(F.desc("toxic"), "word").limit(MOST_TERMS).collect()
+    best = chosen.orderBy(F.desc("toxic"), "word").collect()
     return {r["word"]: float(np.log((r["toxic"] + 0.5) / (r["n"] - r["toxic"] + 0.5))) for r in best}
 
 
@@ -186,7 +185,10 @@ def train(labelled: DataFrame, text: str = "text", toxic: str = "toxic") -> Toxi
 
 
 def add_scores(docs: DataFrame, model: ToxicityModel, text: str = "text", score: str = "score") -> DataFrame:
-    """Add the probability that a text is toxic; empty and null texts get that of a text without hits."""
+    """Add the probability that a text is toxic; empty and null texts get that of a text without hits.
+
+    A column named as ``score`` is replaced. Rows that repeat get the same score.
+    """
     shared = docs.sparkSession.sparkContext.broadcast(model)
 
     def scores(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:

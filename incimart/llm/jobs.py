@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from incimart.llm import (
     byte_bpe,
+    collocations,
     language_id,
     language_model,
     lines,
@@ -148,3 +149,8 @@ def page_texts(spark: SparkSession, folder: str) -> DataFrame:
 def whitened_vectors(spark: SparkSession, folder: str) -> DataFrame:
     """Whiten every embedding along the four largest principal components."""
     return whitening.whiten(_table(spark, folder, "embeddings").select("vec_id", "embedding"))
+
+
+def document_collocations(spark: SparkSession, folder: str) -> DataFrame:
+    """The 2,000 closest phrases of each language in all documents."""
+    return collocations.collocations(_table(spark, folder, "documents").select("text", "lang"))

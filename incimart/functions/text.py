@@ -5,6 +5,7 @@ All of them are built-in Spark expressions, so they run inside whole-stage code
 
 from __future__ import annotations
 
+import unicodedata
 from collections.abc import Iterable, Mapping
 
 from pyspark.sql import Column, DataFrame
@@ -22,6 +23,12 @@ DECIMAL_TEXT = r"^ *[+-]?([0-9]+([.][0-9]*)?|[.][0-9]+) *$"
 YMD_SEPARATED = r"^[0-9]{4}(-[0-9]{1,2}-|/[0-9]{1,2}/)[0-9]{1,2}\z"
 YMD_COMPACT = r"^[0-9]{8}\z"
 
+# Accented Latin letters, and the letters that they are without their marks.
+_ACCENTED = {
+    chr(c): bases for c in range(0xC0, 0x250)
+    if len(marks := unicodedata.normalize("NFD", chr(c))) > 1 and len(bases := marks[0]) == 1
+}
+
 # A character that ends a run of letters for title-casing: anything but a letter or a combining mark.
 _NOT_LETTER = r"[^\p{L}\p{M}]"
 # A character other than a letter, a combining mark or a blank.
@@ -75,6 +82,26 @@ def text_to_int(c: Column | str) -> Column:
     return text_to_double(c).try_cast("int")
 
 
+def decimal_floor(c: Column | str, places: int) -> Column:
+    """A decimal number times 10 to the ``places``, rounded down, exactly: '-34.6122' to 3 places gives -34613.
+
+    The digits are taken from the text, as binary fractions would shift some numbers. Other text, and numbers
+    too large for a long, give null.
+    """
+    c = _col(c)
+    whole = F.regexp_extract(c, r"^ *[+-]?([0-9]*)", 1)
+    fraction = F.regexp_extract(c, r"[.]([0-9]*)", 1)
+    scaled = F.concat(whole, F.rpad(F.substring(fraction, 1, places), places, "0")).try_cast("bigint")
+    cut = F.substring(fraction, places + 1, 1 << 30).rlike("[1-9]").cast("bigint")
+    return F.when(c.rlike(DECIMAL_TEXT), F.when(c.rlike("^ *-"), -scaled - cut).otherwise(scaled))
+
+
+def plain_letters(c: Column | str) -> Column:
+    """The text in lower case, without accents and surrounding blanks, for comparing names."""
+    bare = F.regexp_replace(F.translate(_col(c), "".join(_ACCENTED), "".join(_ACCENTED.values())), r"\p{M}", "")
+    return F.lower(F.regexp_replace(bare, r"^\s+|\s+$", ""))
+
+
 def is_missing_text(c: Column | str, sentinel: str = SENTINEL) -> Column:
     """True for a null, an empty text or the missing-value text."""
     c = _col(c)

@@ -10,16 +10,17 @@ the raw extract once, store the result, and build everything else from the store
 from __future__ import annotations
 
 import posixpath
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from incimart.operators import profiling, stats
+from incimart.operators import profiling, series, space_time, stats
 from incimart.operators.relational import join_null_safe
-from incimart.plans import cleaning, publish, reports, star
+from incimart.plans import cleaning, growth, publish, quarantine, reports, star
 from incimart.session import dataset_folder, stored
-from incimart.sources.store import TableStore, new_run_id
-from incimart.sources.tables import ORDER_COL, RAW_COLUMNS, IncidentTables, load_tables, table_path
+from incimart.sources.store import TableStore, input_state, new_run_id
+from incimart.sources.tables import FILE_COL, ORDER_COL, RAW_COLUMNS, IncidentTables, load_tables, table_path
 from incimart.streaming.ingest import ingest_extracts_stream as run_ingest
 
 # Fields profiled as categories, and the measure.
@@ -35,6 +36,9 @@ MEASURE = "cantidad"
 # The year whose pattern is atypical and is left out of the seasonality view.
 ATYPICAL_YEAR = 2020
 
+# The extract that arrives after the others.
+LATEST_EXTRACT = "delitos_2023.csv"
+
 
 def _tables(spark: SparkSession, folder: str) -> IncidentTables:
     return load_tables(spark, folder)
@@ -198,6 +202,36 @@ def publish_star_schema(spark: SparkSession, folder: str, target: str | None = N
     return publish.publish_star_schema(store, run_id, clean, t.zones, t.population, t.holidays)
 
 
+def append_extract_to_star(
+    spark: SparkSession, folder: str, extract: str = LATEST_EXTRACT, target: str | None = None,
+    on_published: Callable[[str], None] | None = None,
+) -> DataFrame:
+    """Publish the star of all extracts but one, then add that one, and return the facts of both.
+
+    Every key published for the first extracts stays as it is. Call it again after a stop and the unfinished run
+    goes on; after a finished one, the star is published anew. ``on_published`` is called with each table's name.
+    """
+    t = _tables(spark, folder)
+    store = TableStore(spark, target or dataset_folder(spark, folder, "growing"))
+    job = f"append {extract} {input_state(t.raw, t.overrides, t.zones, t.population, t.holidays)}"
+    lookups = (t.overrides, t.zones, t.population, t.holidays)
+    is_latest = F.col(FILE_COL) == extract
+
+    def load(run_id: str) -> DataFrame:
+        if store.entry(growth.FACTS_TABLE, f"{run_id}-first") is None:
+            growth.add_extract(store, f"{run_id}-first", t.raw.where(~is_latest), *lookups, first=True, on_published=on_published)
+        return growth.add_extract(store, f"{run_id}-latest", t.raw.where(is_latest), *lookups, on_published=on_published)
+
+    return publish.run_to_end(store, job, load)
+
+
+def quarantine_faulty_values(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
+    """List the stated values that cleaning would lose or that contradict the date, and set their lines aside."""
+    t = _tables(spark, folder)
+    store, run_id = _store(spark, folder, target)
+    return quarantine.quarantine_faulty_values(store, run_id, t.raw, t.zones)
+
+
 def star_key_check(spark: SparkSession, folder: str) -> DataFrame:
     """Orphan keys of the facts against the four dimensions of the same run.
 
@@ -284,6 +318,25 @@ def weapon_motorcycle_rates(spark: SparkSession, folder: str) -> DataFrame:
     return reports.weapon_motorcycle_rates(facts, parts["dim_delito"])
 
 
+def near_repeat_pairs(spark: SparkSession, folder: str) -> DataFrame:
+    """Per offence type, pairs of incidents close in place by days between them, next to what chance would give."""
+    return space_time.near_repeat_pairs(space_time.located_incidents(_typed(_tables(spark, folder)), ORDER_COL))
+
+
+def unusual_days_by_district(spark: SparkSession, folder: str) -> DataFrame:
+    """Days with far more incidents in a district than on the same weekday of the preceding half year."""
+    t = _tables(spark, folder)
+    return series.unusual_days(series.in_districts(_clean_read_once(t), t.zones), t.zones, t.holidays)
+
+
+def forecast_district_months(spark: SparkSession, folder: str) -> DataFrame:
+    """Each district's expected monthly totals for the year after the last month, the atypical year left out."""
+    t = _tables(spark, folder)
+    clean = _clean(t)
+    first, last = clean.agg(F.min("fecha"), F.max("fecha")).first()
+    return series.forecast_months(series.in_districts(clean, t.zones), t.zones, first, last, MEASURE, ATYPICAL_YEAR)
+
+
 def totals_by_day_type(spark: SparkSession, folder: str) -> DataFrame:
     t = _tables(spark, folder)
     facts, parts = _single_facts(t)

@@ -18,7 +18,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from incimart.functions import text
@@ -53,12 +53,14 @@ def _extra_columns(df: DataFrame) -> list[str]:
     return [c for c in df.columns if c not in RAW_COLUMNS]
 
 
+def typed_field(c: str) -> Column:
+    """A field of the raw extract with its type."""
+    return _TYPE_RULES[c](F.col(c)) if c in _TYPE_RULES else F.col(c)
+
+
 def type_incident_fields(raw: DataFrame) -> DataFrame:
     """Give the raw extract its types; the file name column is dropped and other text is untouched."""
-    return raw.select(
-        *[_TYPE_RULES[c](F.col(c)).alias(c) if c in _TYPE_RULES else F.col(c) for c in INCIDENT_COLUMNS],
-        *_extra_columns(raw),
-    )
+    return raw.select(*[typed_field(c).alias(c) for c in INCIDENT_COLUMNS], *_extra_columns(raw))
 
 
 def coordinate_candidates(typed: DataFrame) -> DataFrame:
@@ -131,9 +133,13 @@ def dedup_incidents(df: DataFrame) -> DataFrame:
 def clean_incidents(raw: DataFrame, overrides: DataFrame) -> DataFrame:
     """The full cleaning chain, in its required order."""
     typed = type_incident_fields(raw)
-    replaced = replace_coordinates(typed, canonical_coordinates(coordinate_candidates(typed), overrides))
+    return clean_with_coordinates(typed, canonical_coordinates(coordinate_candidates(typed), overrides))
+
+
+def clean_with_coordinates(typed: DataFrame, canonical: DataFrame) -> DataFrame:
+    """The steps after typing, with each neighbourhood's pair of coordinates given."""
     return (
-        replaced.transform(fill_missing_text)
+        replace_coordinates(typed, canonical).transform(fill_missing_text)
         .transform(repair_district)
         .transform(title_case_names)
         .transform(dedup_incidents)

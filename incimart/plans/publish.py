@@ -15,10 +15,20 @@ from pyspark.sql import DataFrame, SparkSession
 from incimart.plans import cleaning, star
 from incimart.sources.extracts import consolidate_extracts
 from incimart.sources.store import TableStore
+from incimart.sources.tables import POPULATION_SCHEMA, ZONE_SCHEMA, read_delimited_lookup
 
 STAR_TABLES = ["hechos_delito", "dim_delito", "dim_ubicacion", "dim_horario", "dim_fecha"]
 CONSOLIDATED_TABLE = "consolidado"
 CLEAN_TABLE = "limpio"
+IDENTIFIED_TABLE = "limpio_identificado"
+
+
+def run_to_end(store: TableStore, job: str, work: Callable[[str], DataFrame]) -> DataFrame:
+    """Do ``work`` as one run of ``job``; the same call after a stop goes on with the unfinished run."""
+    run_id = store.begin(job)
+    result = work(run_id)
+    store.finish(job, run_id)
+    return result
 
 
 def publish_star_schema(
@@ -64,12 +74,12 @@ def publish_clean_table(store: TableStore, run_id: str, raw: DataFrame, override
 
 
 def publish_consolidated(spark: SparkSession, store: TableStore, run_id: str, extracts: Sequence[str],
-                         fmt: str = "csv") -> DataFrame:
+                         fmt: str = "csv", line_breaks: bool = False) -> DataFrame:
     """Consolidate the yearly extracts, publish the result (once per run) and return the stored table."""
 
     def consolidated() -> DataFrame:
         staging = f"{store.root}/_staging/{run_id}-{CONSOLIDATED_TABLE}-{uuid.uuid4().hex[:8]}"
-        return consolidate_extracts(spark, extracts, staging, fmt)
+        return consolidate_extracts(spark, extracts, staging, fmt, line_breaks)
 
     store.publish_once(CONSOLIDATED_TABLE, consolidated, run_id)
     return store.read(CONSOLIDATED_TABLE, run_id)
@@ -86,6 +96,7 @@ def rebuild_star_from_raw(
     holidays: DataFrame,
     fmt: str = "csv",
     on_published: Callable[[str], None] | None = None,
+    line_breaks: bool = False,
 ) -> DataFrame:
     """Consolidate the yearly extracts, clean them and publish the star schema, all as one run.
 
@@ -93,7 +104,7 @@ def rebuild_star_from_raw(
     are built, so the end state is that of one clean run. Returns the row count of every table.
     """
 
-    consolidated = publish_consolidated(spark, store, run_id, extracts, fmt)
+    consolidated = publish_consolidated(spark, store, run_id, extracts, fmt, line_breaks)
     if on_published:
         on_published(CONSOLIDATED_TABLE)
     clean = publish_clean_table(store, run_id, consolidated, overrides)
@@ -102,3 +113,19 @@ def rebuild_star_from_raw(
     publish_star_schema(store, run_id, clean, zones, population, holidays, on_published=on_published)
     return store.report(run_id, [CONSOLIDATED_TABLE, CLEAN_TABLE, *STAR_TABLES])
 
+
+
+def clean_identified_extracts(
+    spark: SparkSession, store: TableStore, run_id: str, extracts: Sequence[str], overrides: DataFrame, zones_path: str, population_path: str
+) -> DataFrame:
+    """Clean yearly extracts of which some have further columns, such as an identifier of the incident.
+
+    The extracts are united by column name and cleaned together; a further column is text like any other, so missing
+    values are labelled and incidents that differ in it stay apart. Each row gets the zone and population of its
+    district from two semicolon-separated lookups.
+    """
+    lines = publish_consolidated(spark, store, run_id, extracts, line_breaks=True)
+    zones = read_delimited_lookup(spark, zones_path, ZONE_SCHEMA)
+    population = read_delimited_lookup(spark, population_path, POPULATION_SCHEMA)
+    store.publish_once(IDENTIFIED_TABLE, lambda: star.with_district(cleaning.clean_incidents(lines, overrides), zones, population), run_id)
+    return store.read(IDENTIFIED_TABLE, run_id)

@@ -42,13 +42,17 @@ def location_dimension(clean: DataFrame, zones: DataFrame, population: DataFrame
 
     Keys are assigned before enrichment; a text district such as 'No especificado' matches nothing.
     """
-    dim = first_seen_keys(clean, LOCATION_KEYS, ORDER_COL, "id_ubicacion")
+    return with_district(first_seen_keys(clean, LOCATION_KEYS, ORDER_COL, "id_ubicacion"), zones, population)
+
+
+def with_district(rows: DataFrame, zones: DataFrame, population: DataFrame) -> DataFrame:
+    """Add the zone and population of each row's district, matched on the district's decimal text."""
     zone = zones.select(F.col("comuna").cast("string").alias("__c"), "zona")
     pop = population.select(F.col("comuna").cast("string").alias("__c"), F.col("poblacion").cast("double"))
     return (
-        dim.join(zone, dim["comuna"] == zone["__c"], "left").drop("__c")
-        .join(pop, dim["comuna"] == pop["__c"], "left").drop("__c")
-        .select("id_ubicacion", *LOCATION_KEYS, "zona", "poblacion")
+        rows.join(zone, rows["comuna"] == zone["__c"], "left").drop("__c")
+        .join(pop, rows["comuna"] == pop["__c"], "left").drop("__c")
+        .select(*rows.columns, "zona", "poblacion")
     )
 
 

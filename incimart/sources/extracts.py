@@ -32,8 +32,8 @@ CSV_TEXT_OPTIONS = {
 
 
 def extract_name(path: str) -> str:
-    """The extract's file name, such as 'delitos_2019.csv'."""
-    return posixpath.basename(path.rstrip("/"))
+    """The extract's file name, such as 'delitos_2019.csv'; a partition folder is named for its value."""
+    return posixpath.basename(path.rstrip("/")).rpartition("=")[2]
 
 
 def read_extract_text(spark: SparkSession, path: str, fmt: str = "csv", line_breaks: bool = False) -> DataFrame:
@@ -41,13 +41,14 @@ def read_extract_text(spark: SparkSession, path: str, fmt: str = "csv", line_bre
 
     CSV files are headed; an unquoted empty field is a null, a quoted empty field is empty text,
     blanks are kept and the text 'NULL' stays text. With ``line_breaks``, a quoted field may hold line
-    breaks; Spark then reads each file in one task.
+    breaks; Spark then reads each file in one task. A file that numbers its lines in a column ``orden``
+    keeps those numbers.
     """
     if fmt == "csv":
         df = spark.read.csv(path, header=True, inferSchema=False, multiLine=line_breaks, **CSV_TEXT_OPTIONS)
     else:
         df = spark.read.format(fmt).load(path)
-    return df.select(*[F.col(c).cast("string").alias(c) for c in df.columns if c != ORDER_COL and c != FILE_COL],
+    return df.select(*[F.col(c).cast("string").alias(c) for c in df.columns if c != FILE_COL],
                      F.col("_metadata.file_name").alias("__file"),
                      F.col("_metadata.file_block_start").alias("__block"),
                      F.monotonically_increasing_id().alias("__row"))
@@ -69,10 +70,13 @@ def stage_extracts(spark: SparkSession, extracts: Sequence[str], staging_path: s
 
 
 def number_lines(staged: DataFrame) -> DataFrame:
-    """Give staged lines ``orden`` 1..N in extract, file and line order.
+    """Give staged lines ``orden`` 1..N in extract, file and line order, unless they all have a number.
 
     The offsets table has one row per file split, a size set by the input files, not by the rows.
     """
+    others = [c for c in staged.columns if c not in (*_SPLIT, "__row", ORDER_COL, FILE_COL, *EXTRACT_FIELDS)]
+    if ORDER_COL in staged.columns and staged.where(F.col(ORDER_COL).isNull()).isEmpty():
+        return staged.select(F.col(ORDER_COL).cast("bigint").alias(ORDER_COL), FILE_COL, *EXTRACT_FIELDS, *others)
     splits = staged.groupBy(*_SPLIT).agg(F.count(F.lit(1)).alias("__n"), F.min("__row").alias("__first"))
     offsets = splits.withColumn(
         "__offset",
@@ -84,7 +88,7 @@ def number_lines(staged: DataFrame) -> DataFrame:
         (F.col("__offset") + F.col("__row") - F.col("__first") + 1).cast("bigint").alias(ORDER_COL),
         FILE_COL,
         *EXTRACT_FIELDS,
-        *[c for c in staged.columns if c not in (*_SPLIT, "__row", FILE_COL, *EXTRACT_FIELDS)],
+        *others,
     )
 
 

@@ -3,7 +3,8 @@
 import pytest
 
 from incimart import jobs, jobs_sql
-from incimart.plans import cleaning_sql, reports_sql, star_sql
+from incimart.operators import series_sql
+from incimart.plans import cleaning_sql, growth_sql, quarantine_sql, reports_sql, star_sql
 from tests.helpers import assert_same_rows, duckdb_rows, spark_rows
 
 CASES = {
@@ -32,6 +33,11 @@ CASES = {
     "head_rows": (jobs.head_rows, jobs_sql.HEAD_ROWS_SQL),
     "build_date_dimension_derived": (jobs.build_date_dimension_derived, star_sql.DATE_DIMENSION_DERIVED_SQL),
     "build_incident_facts_derived": (jobs.build_incident_facts_derived, star_sql.INCIDENT_FACTS_DERIVED_SQL),
+    "append_extract_to_star": (jobs.append_extract_to_star, growth_sql.GROWN_FACTS_SQL),
+    "quarantine_faulty_values": (jobs.quarantine_faulty_values, quarantine_sql.FAULTY_VALUES_SQL),
+    "near_repeat_pairs": (jobs.near_repeat_pairs, series_sql.NEAR_REPEAT_PAIRS_SQL),
+    "unusual_days_by_district": (jobs.unusual_days_by_district, series_sql.UNUSUAL_DAYS_SQL),
+    "forecast_district_months": (jobs.forecast_district_months, series_sql.FORECAST_MONTHS_SQL),
     "star_key_check": (jobs.star_key_check, star_sql.STAR_KEY_CHECK_SQL),
     "totals_by_zone_year": (jobs.totals_by_zone_year, reports_sql.TOTALS_BY_ZONE_YEAR_SQL),
     "totals_by_offence_year": (jobs.totals_by_offence_year, reports_sql.TOTALS_BY_OFFENCE_YEAR_SQL),

@@ -32,6 +32,8 @@ NO_GROUP = "und"
 
 SLICE_BYTES = 1 << 20
 FILTER_BITS = 26
+# Bits of a fingerprint that are counted. They only propose phrases, so a few that fall together do no harm.
+COUNTED_BITS = 40
 # Counts that a task gathers before it passes them on.
 GATHERED = 1 << 20
 
@@ -174,7 +176,8 @@ def count_fingerprints(texts: DataFrame, lengths: tuple[int, ...], bitmap: Broad
         for batch in batches:
             for _, found in slices(batch):
                 for length in lengths:
-                    gathered.append(np.unique(frequent_runs(found, length, bitmap.value, known)[1], return_counts=True))
+                    fingerprints = frequent_runs(found, length, bitmap.value, known)[1] >> np.uint64(64 - COUNTED_BITS)
+                    gathered.append(np.unique(fingerprints, return_counts=True))
                 if sum(len(k) for k, _ in gathered) > GATHERED:
                     gathered = [merged()]
                     if len(gathered[0][0]) > GATHERED // 2:
@@ -188,7 +191,7 @@ def count_fingerprints(texts: DataFrame, lengths: tuple[int, ...], bitmap: Broad
 
 def _marked(bitmap: np.ndarray, fingerprints: DataFrame) -> np.ndarray:
     """The bitmap with these fingerprints marked too. The driver gets its changed 64-bit words, whatever their number."""
-    bit = F.shiftrightunsigned("fingerprint", 64 - FILTER_BITS)
+    bit = F.shiftright("fingerprint", COUNTED_BITS - FILTER_BITS)
     words = fingerprints.groupBy(F.shiftright(bit, 6).alias("at")).agg(F.bit_or(F.call_function("shiftleft", F.lit(1).cast("long"), (bit % 64).cast("int"))).alias("bits"))
     found, bitmap = words.toPandas(), bitmap.copy()
     bitmap[found["at"].to_numpy(np.int64)] |= found["bits"].to_numpy(np.int64).view(np.uint64)

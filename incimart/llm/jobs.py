@@ -132,7 +132,8 @@ def personal_data_spans(spark: SparkSession, folder: str) -> DataFrame:
         return F.size(F.filter("base", lambda s: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
 
     counts = [count(kind) for kind in personal_data.KINDS]
-    return found.select("doc_id", *counts, F.sha2(_joined("base"), 256).alias("base_sha256"), _joined("spans").alias("spans"))
+    digest = F.sha2(_joined("base"), 256).alias("base_sha256")
+    return found.select("doc_id", *counts, digest, _joined("spans").alias("spans"), F.size("spans").cast("long").alias("n_spans"))
 
 
 def documents_without_repeated_lines(spark: SparkSession, folder: str) -> DataFrame:

@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType
 
-from incimart.session import materialize
+from incimart.session import materialize, stored
 
 KINDS = ("email", "ip", "card", "phone")
 CONTEXT = "context"  # the kind of spans that learned patterns add
@@ -34,10 +34,10 @@ _IP = re.compile(r"(?<![0-9])[0-9]++(?:\.[0-9]+){3}")
 _DIGITS = re.compile(r"[0-9](?:[ -]?[0-9])++")
 _PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
 _NOT_DIGIT = re.compile(r"[^0-9]+")
-# Seeds of secrets: long hexadecimal strings. They serve to learn contexts.
-_SECRET = re.compile(r"(?<![0-9A-Za-z])(?=[a-f]*[0-9])(?:[0-9a-f]{32,128})(?![0-9A-Za-z])")
+# Seeds of secrets: long hexadecimal strings. They are reported, and serve to learn contexts.
+_SECRET = re.compile(r"(?<![0-9A-Za-z])(?=[a-f]*[0-9])(?:[0-9a-f]{32,})(?![0-9A-Za-z])")
 # What may be an identifier: a string of letters, digits and joining marks with at least four digits.
-_CANDIDATE = re.compile(r"(?<![\w.+-])(?=(?:[^\W\d]|[._+@-])*\d)[\w.+@-]{8,256}(?![\w@-])")
+_CANDIDATE = re.compile(r"(?<![\w.+-])(?=(?:[^\W\d]|[._+@-])*\d)[\w.+@-]{8,}(?![\w@-])")
 _CONTEXT_TOKEN = re.compile(r"[^\W\d_]+|[^\w\s]")
 
 
@@ -89,7 +89,7 @@ def candidates(text: str, known: list[tuple[str, int, int]]) -> list[tuple[int,
             place += 1
         if (place == len(taken) or taken[place][0] >= b) and sum(map(str.isdigit, m.group())) >= 4:
             out.append((a, b, context(text, a), m.group(), bool(_SECRET.fullmatch(m.group()))))
-    return [x for x in out if x[2]]
+    return [x for x in out if x[2] or x[4]]
 
 
 _SPAN = "struct<kind:string,start:int,stop:int>"
@@ -141,7 +141,7 @@ def reliable_patterns(found: DataFrame) -> DataFrame:
 def find_personal_data(docs: DataFrame, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
     """Return ``doc_id``, ``text_key``, ``base`` and ``spans`` for every row.
 
-    ``base`` holds the spans of the fixed patterns, ``spans`` also those that learned contexts add: arrays of
+    ``base`` holds the spans of the fixed patterns, ``spans`` also secrets and what learned contexts add: arrays of
     (kind, start, stop) in code points, ordered by kind as in ``KINDS`` and then by start. ``text_key`` is a
     hash of the id and the text, by which ``masked`` finds the spans again. A null text has none. Rows that
     repeat, or lack an id, keep a row each.
@@ -150,10 +150,11 @@ def find_personal_data(docs: DataFrame, doc_id: str = "doc_id", text: str = "tex
     rows = docs.select(F.col(doc_id).alias("doc_id"), F.xxhash64(doc_id, text).alias("text_key"), _find(words).alias("found"))
     rows = materialize(rows.select("doc_id", "text_key", "found.*").withColumn("row", F.monotonically_increasing_id()))
     listed = rows.select("row", F.inline("candidates"))
-    patterns = reliable_patterns(listed.select("pattern", "instance", "seed"))
+    patterns = reliable_patterns(listed.where("pattern <> ''").select("pattern", "instance", "seed"))
     fixed = rows.select("row", F.inline("base")).select("row", F.col("start").alias("known"))
     added = (
-        listed.join(patterns, "pattern").join(fixed, (listed.row == fixed.row) & (listed.start == fixed.known), "left_anti")
+        listed.join(patterns, "pattern", "left").where("seed or score is not null")
+        .join(fixed, (listed.row == fixed.row) & (listed.start == fixed.known), "left_anti")
         .groupBy("row")
         .agg(F.sort_array(F.collect_set(F.struct(F.lit(CONTEXT).alias("kind"), "start", "stop"))).alias("added"))
     )
@@ -168,14 +169,16 @@ def masked(docs: DataFrame, doc_id: str = "doc_id", text: str = "text") -> DataF
     Of overlapping spans, the first one names what all of them cover. Other columns stay as they are.
     """
     found = find_personal_data(docs, doc_id, text).where(F.size("spans") > 0)
-    spans = found.groupBy("text_key").agg(F.first("spans").alias("_spans"))
+    spans = stored(found.groupBy("text_key").agg(F.first("spans").alias("_spans")))
 
     def replace(texts: pa.Array, lists: pa.Array) -> pa.Array:
         return pa.array([mask_text(t.as_py(), s.as_py()) for t, s in zip(texts, lists, strict=True)], pa.string())
 
-    joined = docs.withColumn("text_key", F.xxhash64(doc_id, text)).join(spans, "text_key", "left")
-    hidden = F.when(F.col("_spans").isNull(), F.col(text)).otherwise(F.arrow_udf(replace, "string")(F.col(text), F.col("_spans")))
-    return joined.withColumn(text, hidden).select(docs.columns)
+    # The document travels as one value, so that its columns may have any names.
+    joined = docs.select(F.struct("*").alias("document"), F.xxhash64(doc_id, text).alias("text_key")).join(spans, "text_key", "left")
+    shown = F.col("document").getField(text)
+    hidden = F.when(F.col("_spans").isNull(), shown).otherwise(F.arrow_udf(replace, "string")(shown, F.col("_spans")))
+    return joined.select(*(hidden.alias(c) if c == text else F.col("document").getField(c).alias(c) for c in docs.columns))
 
 
 def mask_text(text: str | None, spans: list[dict] | None) -> str | None:

@@ -21,33 +21,31 @@ LEAST_SIMILARITY = 0.8
 ORDERS = 5
 # Words up to this length are in most lines and tell little, so they are rarely the smallest.
 SHORT_WORD = 4
+# Characters that stand for words: all that take two bytes. Odd ones stand for long words.
+SYMBOLS = [chr(c) for c in range(0x80, 0x800)]
 
 
-def _word_hash(word: Column) -> Column:
-    """A hash whose last bit tells whether the word is a long one."""
-    return F.when(F.length(word) > SHORT_WORD, F.hash(word).bitwiseOR(F.lit(1))).otherwise(F.hash(word).bitwiseAND(F.lit(-2)))
+def _symbol(word: Column) -> Column:
+    """A character for the word, chosen by its hash, so that an edit distance of characters counts words."""
+    half = F.pmod(F.hash(word), F.lit(len(SYMBOLS) // 2)) * 2
+    return F.get(F.lit(SYMBOLS), half + F.when(F.length(word) > SHORT_WORD, 1).otherwise(0))
 
 
 def hashed_lines(docs: DataFrame, least_words: int = LEAST_WORDS) -> DataFrame:
     """One row per line of ``doc_id``, ``text_key`` and ``text`` that holds a word.
 
-    Columns: ``doc_id``, ``text_key``, ``place``, ``line`` (hash of the lower-cased line) and ``hashes`` of its words, null
-    for lines of fewer than ``least_words``.
+    Columns: ``doc_id``, ``text_key``, ``place``, ``line`` (hash of the lower-cased line) and ``signature``, a string with a
+    character for each word, null for lines of fewer than ``least_words``.
     """
     lines = docs.select("doc_id", "text_key", F.posexplode(F.split(F.lower("text"), "\n")).alias("place", "words"))
     lines = lines.withColumn("words", F.array_remove(F.split("words", r"[\x20\x09-\x0D]+"), ""))
     hashed = lines.select(
         "doc_id", "text_key", "place", F.when(F.size("words") > 0, F.xxhash64("words")).alias("line"),
-        F.when(F.size("words") >= least_words, F.transform("words", _word_hash)).alias("hashes"),
+        F.when(F.size("words") >= least_words, F.array_join(F.transform("words", _symbol), "")).alias("signature"),
     )
     return hashed
 
 
-def _signature(hashes: Column) -> Column:
-    """A string with one character for each word's hash, so that its edit distance counts words."""
-    return F.array_join(F.transform(hashes, lambda h: F.chr((F.pmod(h, F.lit(223)) + 32).cast("long"))), "")
-
-
 def edit_similarity(a: Column, b: Column, least: float = LEAST_SIMILARITY) -> Column:
     """1 less the edit distance of two strings by the longer one's length, or 0 if that is under ``least``.
 
@@ -64,13 +62,16 @@ def edit_similarity(a: Column, b: Column, least: float = LEAST_SIMILARITY) -> Co
 
 
 def _bucketed(lines: DataFrame) -> DataFrame:
-    """The buckets of each different line: ``bucket``, ``line`` and its number of words ``n``."""
-    words = lines.select("line", F.size("hashes").alias("n"), F.explode("hashes").alias("h"))
-    words = words.select("line", "n", F.when(F.col("h").bitwiseAND(F.lit(1)) == 1, 4).otherwise(1).alias("shift"), *(F.xxhash64("h", F.lit(s)).alias(f"h{s}") for s in range(4)))
+    """The buckets of each different line: ``bucket``, ``line`` and its number of words ``n``.
+
+    Smallest hashes and buckets are cut to the bits that they need, as there are many of them to a line.
+    """
+    words = lines.select("line", F.length("signature").alias("n"), F.explode(F.split("signature", "")).alias("word")).where("word <> ''")
+    hashed = [F.shiftrightunsigned(F.xxhash64("word", F.lit(s)), 33).cast("int").alias(f"h{s}") for s in range(4)]
+    words = words.select("line", "n", F.when(F.ascii("word") % 2 == 1, 4).otherwise(1).alias("shift"), *hashed)
 
     def smallest(s: int, order: int) -> Column:
-        start = order * 2**64 // ORDERS
-        turned = F.col(f"h{s}").bitwiseXOR(F.lit(start - 2**64 if start >= 2**63 else start))
+        turned = F.col(f"h{s}").bitwiseXOR(F.lit(order * 2**31 // ORDERS))
         return F.min(F.call_function("shiftrightunsigned", turned, F.col("shift"))).alias(f"m{s}_{order}")
 
     least = words.groupBy("line", "n").agg(*(smallest(s, order) for s in range(4) for order in range(ORDERS)))
@@ -78,21 +79,23 @@ def _bucketed(lines: DataFrame) -> DataFrame:
         F.xxhash64(F.lit(x * ORDERS + y), f"m0_{x}", f"m1_{y}", f"m2_{(x + y) % ORDERS}", f"m3_{(x + 2 * y) % ORDERS}")
         for x in range(ORDERS) for y in range(ORDERS)
     ]
-    return least.select(F.explode(F.array(*keys)).alias("bucket"), "line", "n")
+    return least.select(F.explode(F.array(*keys)).alias("bucket"), "line", "n").withColumn("bucket", F.shiftrightunsigned("bucket", 16))
 
 
 def _verified(pairs: DataFrame, lines: DataFrame, similarity: float) -> DataFrame:
-    """The pairs (a, b) of lines whose words are similar enough."""
-    pairs = materialize(pairs.distinct())
-    members = pairs.select(F.col("a").alias("line")).union(pairs.select("b")).distinct()
-    hashes = lines.select("line", "hashes").join(members, "line")
-    details = materialize(hashes.select("line", _signature(F.col("hashes")).alias("signature")).distinct())
+    """The pairs (a, b) of lines whose words are similar enough.
+
+    Lists of lines are stored, so that Spark knows how small they are and leaves the signatures of all others in place.
+    """
+    pairs = stored(pairs.distinct())
+    members = stored(pairs.select(F.col("a").alias("line")).union(pairs.select("b")).distinct())
+    details = stored(lines.select("line", "signature").join(members, "line").distinct())
     compared = pairs.join(details.toDF("a", "signature_a"), "a").join(details.toDF("b", "signature_b"), "b")
     return compared.where(edit_similarity(F.col("signature_a"), F.col("signature_b"), similarity) >= similarity - 1e-6).select("a", "b")
 
 
 def similar_groups(lines: DataFrame, similarity: float = LEAST_SIMILARITY) -> DataFrame:
-    """Connected groups of similar lines: ``node`` and ``root``, from rows of ``line`` and ``hashes``, which may repeat.
+    """Connected groups of similar lines: ``node`` and ``root``, from rows of ``line`` and ``signature``, which may repeat.
 
     In a bucket, each line is first compared with the first one and the one before it. This joins most groups at a
     cost that grows with the lines of a bucket, not with their pairs. Only in buckets that still hold several groups,
@@ -105,22 +108,22 @@ def similar_groups(lines: DataFrame, similarity: float = LEAST_SIMILARITY) -> Da
 
     order = Window.partitionBy("bucket").orderBy("line")
     me = F.struct("line", "n")
-    met = _bucketed(lines.where("hashes is not null")).select(
+    met = _bucketed(lines.where("signature is not null")).select(
         "*", F.first(me).over(order).alias("first"), F.lag(me).over(order).alias("previous"), F.lead("line").over(order).alias("next")
     )
     met = materialize(met.where("previous is not null or next is not null").drop("next"))
     pairs = met.where("previous is not null").select("line", "n", F.explode(F.array("first", "previous")).alias("other"))
     pairs = pairs.where(close("n", "other.n")).select(F.col("line").alias("a"), F.col("other.line").alias("b"))
-    groups = materialize(connected(_verified(pairs, lines, similarity)))
+    groups = stored(connected(_verified(pairs, lines, similarity)))
 
     rest = met.select("bucket", "line", "n").join(groups, F.col("line") == F.col("node"), "left")
     rest = rest.select("bucket", "line", "n", F.coalesce("root", "line").alias("root"))
     divided = rest.groupBy("bucket").agg(F.min("root").alias("low"), F.max("root").alias("high")).where("low <> high")
-    rest = materialize(rest.join(divided.select("bucket"), "bucket"))
+    rest = stored(rest.join(divided.select("bucket"), "bucket"))
     a, b = rest.alias("a"), rest.alias("b")
     apart = (F.col("a.line") < F.col("b.line")) & (F.col("a.root") != F.col("b.root")) & close("a.n", "b.n")
     further = a.join(b, (F.col("a.bucket") == F.col("b.bucket")) & apart).select(F.col("a.line").alias("a"), F.col("b.line").alias("b"))
-    further = materialize(_verified(further, lines, similarity))
+    further = stored(_verified(further, lines, similarity))
     if further.isEmpty():
         return groups
     return connected(groups.select(F.col("node").alias("a"), F.col("root").alias("b")).union(further))
@@ -133,21 +136,26 @@ def without_repeated_lines(docs: DataFrame, least_words: int = LEAST_WORDS, doc_
     null, and no document is dropped, even if all its lines go. Rows that repeat both id and text count as one
     document and lose the same lines.
     """
-    key = F.xxhash64(F.col(doc_id), F.col(text))
+    key = F.xxhash64(F.col(doc_id), F.col(text)).alias("text_key")
     lines = stored(
-        hashed_lines(docs.select(F.col(doc_id).alias("doc_id"), key.alias("text_key"), F.col(text).cast("string").alias("text")), least_words)
+        hashed_lines(docs.select(F.col(doc_id).alias("doc_id"), key, F.col(text).cast("string").alias("text")), least_words)
     ).where("line is not null")
     occurrence = F.struct("doc_id", "place", "text_key")
     distinct = materialize(lines.groupBy("line").agg(F.min(occurrence).alias("first"), F.count("*").alias("n")))
     groups = similar_groups(lines)
     grouped = distinct.join(groups, distinct.line == groups.node, "left").where("n > 1 or root is not null")
-    grouped = materialize(grouped.select("line", "first", F.coalesce("root", "line").alias("root")))
+    grouped = stored(grouped.select("line", "first", F.coalesce("root", "line").alias("root")))
     kept = grouped.groupBy("root").agg(F.min("first").alias("kept"))
-    repeated = lines.join(grouped.join(kept, "root").select("line", "kept"), "line").where(occurrence != F.col("kept"))
-    dropped = repeated.groupBy("text_key").agg(F.collect_set("place").alias("_dropped"))
-
-    parts = F.split(F.col(text), "\n")
+    kept = stored(grouped.join(kept, "root").select("line", "kept"))
+    repeated = lines.join(kept, "line").where(occurrence != F.col("kept"))
+    # Stored, its size is known, so that texts stay where they are while it is small.
+    dropped = stored(repeated.groupBy("text_key").agg(F.collect_set("place").alias("_dropped")))
+
+    # The document travels as one value, so that its columns may have any names.
+    joined = docs.select(F.struct("*").alias("document"), key).join(dropped, "text_key", "left")
+    kept_text = F.col("document").getField(text)
+    parts = F.split(kept_text, "\n")
     staying = F.array_except(F.sequence(F.lit(0), F.size(parts) - 1), "_dropped")
     rest = F.transform(F.array(parts), lambda p: F.array_join(F.transform(staying, lambda i: F.get(p, i)), "\n"))[0]
-    joined = docs.withColumn("text_key", key).join(dropped, "text_key", "left")
-    return joined.withColumn(text, F.when(F.col("_dropped").isNull(), F.col(text)).otherwise(rest)).select(docs.columns)
+    left = F.when(F.col("_dropped").isNull(), kept_text).otherwise(rest)
+    return joined.select(*(left.alias(c) if c == text else F.col("document").getField(c).alias(c) for c in docs.columns))

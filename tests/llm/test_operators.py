@@ -19,6 +19,7 @@ from incimart.llm import (
 )
 from incimart.llm.components import connected
 from incimart.llm.word_bpe import WordEncoder
+from incimart.session import materialize
 
 SCHEMA = "doc_id long, text string, lang string, token_ids string, score string, start string, row string"
 
@@ -159,7 +160,7 @@ def altered(text, edits, seed):
 
 def line_groups(spark, texts):
     docs = spark.createDataFrame([*enumerate(texts)], "doc_id long, text string").withColumn("text_key", F.col("doc_id"))
-    hashed = lines.hashed_lines(docs).localCheckpoint()
+    hashed = materialize(lines.hashed_lines(docs))
     ids = {r.line: r.doc_id for r in hashed.collect()}
     return {ids[r.node]: ids[r.root] for r in lines.similar_groups(hashed).collect()}
 

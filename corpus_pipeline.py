@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from incimart.llm import jobs, lines, packing, personal_data, simhash, toxicity
-from incimart.session import materialize, new_run_folder
+from incimart.session import new_run_folder, stored
 
 
 def _with_length(docs: DataFrame) -> DataFrame:
@@ -22,8 +22,9 @@ def _with_length(docs: DataFrame) -> DataFrame:
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents whose toxicity score, learned from the table ``labels``, is 0.3 or more."""
     model = jobs.toxicity_model(docs, spark.read.parquet(f"{sf_dir}/labels.parquet"))
-    scored = toxicity.add_scores(docs, model, score="_toxicity")
-    return scored.where(F.col("_toxicity") < jobs.TOXIC_SCORE).select(docs.columns)
+    # The document travels as one value, so that its columns may have any names.
+    scored = toxicity.add_scores(docs.select(F.struct("*").alias("document"), "text"), model)
+    return scored.where(F.col("score") < jobs.TOXIC_SCORE).select("document.*")
 
 
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -36,12 +37,13 @@ def drop_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
     Ids may repeat or be missing, so a document is known by its id and text.
     """
-    keyed = docs.withColumn("_key", F.struct("doc_id", F.xxhash64("text").alias("text_key")))
-    groups = simhash.near_duplicates(keyed, doc_id="_key").groupBy("doc_id", "component_id").agg(F.count("*").alias("n"))
-    groups = materialize(groups.select(F.col("doc_id").alias("_key"), (F.col("doc_id") == F.col("component_id")).alias("first"), "n"))
-    single = keyed.join(groups.where("not first or n > 1").select("_key"), "_key", "left_anti")
-    repeated = keyed.join(groups.where("first and n > 1").select("_key"), "_key", "left_semi").dropDuplicates(["_key"])
-    return single.select(docs.columns).union(repeated.select(docs.columns))
+    key = F.struct("doc_id", F.xxhash64("text").alias("text_key")).alias("key")
+    keyed = docs.select(F.struct("*").alias("document"), key)
+    groups = simhash.near_duplicates(docs.select(key, "text"), doc_id="key").groupBy("doc_id", "component_id").agg(F.count("*").alias("n"))
+    groups = stored(groups.select(F.col("doc_id").alias("key"), (F.col("doc_id") == F.col("component_id")).alias("first"), "n"))
+    single = keyed.join(groups.where("not first or n > 1").select("key"), "key", "left_anti")
+    repeated = keyed.join(groups.where("first and n > 1").select("key"), "key", "left_semi").dropDuplicates(["key"])
+    return single.select("document.*").union(repeated.select("document.*"))
 
 
 def hide_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

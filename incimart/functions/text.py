@@ -25,7 +25,7 @@ YMD_COMPACT = r"^[0-9]{8}\z"
 
 # Accented Latin letters, and the letters that they are without their marks.
 _ACCENTED = {
-    chr(c): bases for c in range(0xC0, 0x250)
+    chr(c): bases for c in [*range(0xC0, 0x250), *range(0x1E00, 0x1F00)]
     if len(marks := unicodedata.normalize("NFD", chr(c))) > 1 and len(bases := marks[0]) == 1
 }
 

@@ -15,9 +15,9 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from incimart.operators import profiling, series, space_time, stats
+from incimart.operators import positions, profiling, series, space_time, stats
 from incimart.operators.relational import join_null_safe
-from incimart.plans import cleaning, growth, publish, quarantine, reports, star
+from incimart.plans import cleaning, growth, publish, quarantine, release, reports, spelling, star
 from incimart.session import dataset_folder, stored
 from incimart.sources.store import TableStore, input_state, new_run_id
 from incimart.sources.tables import FILE_COL, ORDER_COL, RAW_COLUMNS, IncidentTables, load_tables, table_path
@@ -178,6 +178,18 @@ def _facts(t: IncidentTables, *dims: str) -> tuple[DataFrame, dict[str, DataFram
     return star.incident_facts(parts["clean"], parts["dim_fecha"], parts.get(OFFENCES), parts.get(LOCATIONS)), parts
 
 
+def _counted_facts(t: IncidentTables, *dims: str) -> tuple[DataFrame, dict[str, DataFrame]]:
+    """One fact per incident, with the number of date rows that it stands for as ``copies``.
+
+    Reports that count a fact once for every date row of its date add these numbers up, so that the many incidents
+    without a date never meet the many date rows without one.
+    """
+    facts, parts = _single_facts(t, *dims)
+    parts["dim_fecha"] = stored(star.date_dimension(parts["clean"], t.holidays))
+    copies = stored(parts["dim_fecha"].groupBy("id_fecha").agg(F.count(F.lit(1)).alias("copies")))
+    return join_null_safe(facts, copies, ["id_fecha"], "left"), parts
+
+
 def _single_facts(t: IncidentTables, *dims: str) -> tuple[DataFrame, dict[str, DataFrame]]:
     """One fact per incident, with the keys of the dimensions asked for."""
     parts = _star_parts(t, *dims)
@@ -232,6 +244,19 @@ def quarantine_faulty_values(spark: SparkSession, folder: str, target: str | Non
     return quarantine.quarantine_faulty_values(store, run_id, t.raw, t.zones)
 
 
+def unify_spellings(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
+    """List every text of the name fields with the one spelling that its name gets, and publish the extract so."""
+    store, run_id = _store(spark, folder, target)
+    return spelling.unify_spellings(store, run_id, _tables(spark, folder).raw)
+
+
+def release_protected_incidents(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
+    """Publish incident figures of which none stands for fewer than ten incidents."""
+    t = _tables(spark, folder)
+    store, run_id = _store(spark, folder, target)
+    return release.release(store, run_id, _clean_read_once(t), t.zones)
+
+
 def star_key_check(spark: SparkSession, folder: str) -> DataFrame:
     """Orphan keys of the facts against the four dimensions of the same run.
 
@@ -239,20 +264,20 @@ def star_key_check(spark: SparkSession, folder: str) -> DataFrame:
     broadcast lookup while the key set is small), and one aggregate counts the misses of all four.
     """
     t = _tables(spark, folder)
-    facts, parts = _facts(t, OFFENCES, LOCATIONS)
+    facts, parts = _counted_facts(t, OFFENCES, LOCATIONS)
     dims = {
         "id_fecha": parts["dim_fecha"],
         "id_franja": stored(star.hour_dimension(parts["clean"])),
         "id_delito": parts["dim_delito"],
         "id_ubicacion": parts["dim_ubicacion"],
     }
-    checked = facts.select(*dims)
+    checked = facts.groupBy(*dims).agg(F.sum("copies").alias("rows"))
     for key, dim in dims.items():
         keys = dim.select(key).distinct().withColumn(f"__found_{key}", F.lit(True))
         checked = join_null_safe(checked, keys, [key], "left")
     counts = checked.agg(
-        F.count(F.lit(1)).alias("fact_rows"),
-        *[F.count_if(F.col(f"__found_{key}").isNull()).alias(key) for key in dims],
+        F.coalesce(F.sum("rows"), F.lit(0)).alias("fact_rows"),
+        *[F.coalesce(F.sum(F.when(F.col(f"__found_{key}").isNull(), F.col("rows"))), F.lit(0)).alias(key) for key in dims],
     )
     return counts.unpivot("fact_rows", list(dims), "key_name", "orphans").select("key_name", "fact_rows", "orphans")
 
@@ -260,22 +285,22 @@ def star_key_check(spark: SparkSession, folder: str) -> DataFrame:
 # Reports.
 
 def totals_by_zone_year(spark: SparkSession, folder: str) -> DataFrame:
-    facts, parts = _facts(_tables(spark, folder), LOCATIONS)
+    facts, parts = _counted_facts(_tables(spark, folder), LOCATIONS)
     return reports.totals_by_zone_year(facts, parts["dim_ubicacion"])
 
 
 def totals_by_offence_year(spark: SparkSession, folder: str) -> DataFrame:
-    facts, parts = _facts(_tables(spark, folder), OFFENCES)
+    facts, parts = _counted_facts(_tables(spark, folder), OFFENCES)
     return reports.totals_by_offence_year(facts, parts["dim_delito"])
 
 
 def totals_by_hour_band(spark: SparkSession, folder: str) -> DataFrame:
-    facts, parts = _facts(_tables(spark, folder))
+    facts, parts = _counted_facts(_tables(spark, folder))
     return reports.totals_by_hour_band(facts, stored(star.hour_dimension(parts["clean"])))
 
 
 def totals_by_district(spark: SparkSession, folder: str) -> DataFrame:
-    facts, parts = _facts(_tables(spark, folder), LOCATIONS)
+    facts, parts = _counted_facts(_tables(spark, folder), LOCATIONS)
     return reports.totals_by_district(facts, parts["dim_ubicacion"])
 
 
@@ -318,6 +343,13 @@ def weapon_motorcycle_rates(spark: SparkSession, folder: str) -> DataFrame:
     return reports.weapon_motorcycle_rates(facts, parts["dim_delito"])
 
 
+def position_shift(spark: SparkSession, folder: str) -> DataFrame:
+    """Quartiles of how far cleaning moves incidents, per neighbourhood and for the city."""
+    t = _tables(spark, folder)
+    typed = _typed(t)
+    return positions.position_shift(typed, cleaning.canonical_coordinates(cleaning.coordinate_candidates(typed), t.overrides))
+
+
 def near_repeat_pairs(spark: SparkSession, folder: str) -> DataFrame:
     """Per offence type, pairs of incidents close in place by days between them, next to what chance would give."""
     return space_time.near_repeat_pairs(space_time.located_incidents(_typed(_tables(spark, folder)), ORDER_COL))

@@ -16,10 +16,12 @@ from pyspark.sql import functions as F
 
 
 def _reduce(facts: DataFrame, keys: Sequence[Column | str]) -> DataFrame:
-    """Incident count and non-null measure total per key combination."""
-    return facts.groupBy(*keys).agg(
-        F.count(F.lit(1)).alias("__incidents"), F.sum("cantidad").alias("__total")
-    )
+    """Incident count and non-null measure total per key combination.
+
+    Facts with a column ``copies`` count that many times.
+    """
+    copies = F.col("copies") if "copies" in facts.columns else F.lit(1)
+    return facts.groupBy(*keys).agg(F.sum(copies).alias("__incidents"), F.sum(F.col("cantidad") * copies).alias("__total"))
 
 
 def _totals() -> list[Column]:

@@ -3,8 +3,8 @@
 import pytest
 
 from incimart import jobs, jobs_sql
-from incimart.operators import series_sql
-from incimart.plans import cleaning_sql, growth_sql, quarantine_sql, reports_sql, star_sql
+from incimart.operators import positions_sql, series_sql
+from incimart.plans import cleaning_sql, growth_sql, quarantine_sql, release_sql, reports_sql, spelling_sql, star_sql
 from tests.helpers import assert_same_rows, duckdb_rows, spark_rows
 
 CASES = {
@@ -35,6 +35,9 @@ CASES = {
     "build_incident_facts_derived": (jobs.build_incident_facts_derived, star_sql.INCIDENT_FACTS_DERIVED_SQL),
     "append_extract_to_star": (jobs.append_extract_to_star, growth_sql.GROWN_FACTS_SQL),
     "quarantine_faulty_values": (jobs.quarantine_faulty_values, quarantine_sql.FAULTY_VALUES_SQL),
+    "position_shift": (jobs.position_shift, positions_sql.POSITION_SHIFT_SQL),
+    "unify_spellings": (jobs.unify_spellings, spelling_sql.SPELLINGS_SQL),
+    "release_protected_incidents": (jobs.release_protected_incidents, release_sql.PROTECTED_FIGURES_SQL),
     "near_repeat_pairs": (jobs.near_repeat_pairs, series_sql.NEAR_REPEAT_PAIRS_SQL),
     "unusual_days_by_district": (jobs.unusual_days_by_district, series_sql.UNUSUAL_DAYS_SQL),
     "forecast_district_months": (jobs.forecast_district_months, series_sql.FORECAST_MONTHS_SQL),

@@ -62,24 +62,24 @@ def edit_similarity(a: Column, b: Column, least: float = LEAST_SIMILARITY) -> Co
 
 
 def _bucketed(lines: DataFrame) -> DataFrame:
-    """The buckets of each different line: ``bucket``, ``line`` and its number of words ``n``.
+    """The buckets of each different line: ``bucket`` and ``line``.
 
     Smallest hashes and buckets are cut to the bits that they need, as there are many of them to a line.
     """
-    words = lines.select("line", F.length("signature").alias("n"), F.explode(F.split("signature", "")).alias("word")).where("word <> ''")
+    words = lines.select("line", F.explode(F.split("signature", "")).alias("word")).where("word <> ''")
     hashed = [F.shiftrightunsigned(F.xxhash64("word", F.lit(s)), 33).cast("int").alias(f"h{s}") for s in range(4)]
-    words = words.select("line", "n", F.when(F.ascii("word") % 2 == 1, 4).otherwise(1).alias("shift"), *hashed)
+    words = words.select("line", F.when(F.ascii("word") % 2 == 1, 4).otherwise(1).alias("shift"), *hashed)
 
     def smallest(s: int, order: int) -> Column:
         turned = F.col(f"h{s}").bitwiseXOR(F.lit(order * 2**31 // ORDERS))
         return F.min(F.call_function("shiftrightunsigned", turned, F.col("shift"))).alias(f"m{s}_{order}")
 
-    least = words.groupBy("line", "n").agg(*(smallest(s, order) for s in range(4) for order in range(ORDERS)))
+    least = words.groupBy("line").agg(*(smallest(s, order) for s in range(4) for order in range(ORDERS)))
     keys = [
         F.xxhash64(F.lit(x * ORDERS + y), f"m0_{x}", f"m1_{y}", f"m2_{(x + y) % ORDERS}", f"m3_{(x + 2 * y) % ORDERS}")
         for x in range(ORDERS) for y in range(ORDERS)
     ]
-    return least.select(F.explode(F.array(*keys)).alias("bucket"), "line", "n").withColumn("bucket", F.shiftrightunsigned("bucket", 16))
+    return least.select(F.explode(F.array(*keys)).alias("bucket"), "line").withColumn("bucket", F.shiftrightunsigned("bucket", 16))
 
 
 def _verified(pairs: DataFrame, lines: DataFrame, similarity: float) -> DataFrame:
@@ -102,26 +102,20 @@ def similar_groups(lines: DataFrame, similarity: float = LEAST_SIMILARITY) -> Da
     all pairs of lines from different groups are compared.
     """
 
-    def close(n: str, m: str) -> Column:
-        """Whether the numbers of words allow the similarity."""
-        return F.least(n, m) >= F.greatest(n, m) * similarity - 1e-6
-
     order = Window.partitionBy("bucket").orderBy("line")
-    me = F.struct("line", "n")
     met = _bucketed(lines.where("signature is not null")).select(
-        "*", F.first(me).over(order).alias("first"), F.lag(me).over(order).alias("previous"), F.lead("line").over(order).alias("next")
+        "*", F.first("line").over(order).alias("first"), F.lag("line").over(order).alias("previous"), F.lead("line").over(order).alias("next")
     )
     met = materialize(met.where("previous is not null or next is not null").drop("next"))
-    pairs = met.where("previous is not null").select("line", "n", F.explode(F.array("first", "previous")).alias("other"))
-    pairs = pairs.where(close("n", "other.n")).select(F.col("line").alias("a"), F.col("other.line").alias("b"))
+    pairs = met.where("previous is not null").select(F.col("line").alias("a"), F.explode(F.array("first", "previous")).alias("b"))
     groups = stored(connected(_verified(pairs, lines, similarity)))
 
-    rest = met.select("bucket", "line", "n").join(groups, F.col("line") == F.col("node"), "left")
-    rest = rest.select("bucket", "line", "n", F.coalesce("root", "line").alias("root"))
+    rest = met.select("bucket", "line").join(groups, F.col("line") == F.col("node"), "left")
+    rest = rest.select("bucket", "line", F.coalesce("root", "line").alias("root"))
     divided = rest.groupBy("bucket").agg(F.min("root").alias("low"), F.max("root").alias("high")).where("low <> high")
     rest = stored(rest.join(divided.select("bucket"), "bucket"))
     a, b = rest.alias("a"), rest.alias("b")
-    apart = (F.col("a.line") < F.col("b.line")) & (F.col("a.root") != F.col("b.root")) & close("a.n", "b.n")
+    apart = (F.col("a.line") < F.col("b.line")) & (F.col("a.root") != F.col("b.root"))
     further = a.join(b, (F.col("a.bucket") == F.col("b.bucket")) & apart).select(F.col("a.line").alias("a"), F.col("b.line").alias("b"))
     further = stored(_verified(further, lines, similarity))
     if further.isEmpty():

@@ -55,6 +55,15 @@ class PivotLists:
         return np.argpartition(-shorter, most - 1)[:most] if most < self.rows else np.arange(self.rows)
 
 
+def scaled(vectors: list) -> np.ndarray:
+    """The vectors as a matrix, each divided by a power of two near its largest component.
+
+    This changes no cosine and no digit of a component, and keeps squares of huge and tiny components in range.
+    """
+    matrix = np.stack(vectors).astype(float)
+    return np.ldexp(matrix, -np.frexp(np.abs(matrix).max(axis=1))[1][:, None])
+
+
 def usable(vector: Column) -> Column:
     """Whether a vector is non-null and non-zero with finite components only."""
     numbers = vector.cast("array<double>")
@@ -86,7 +95,7 @@ def nearest_neighbours(
     )
     queries = rows.where("q").select(F.col("id").alias("query_id"), F.col("v").alias("query")).distinct()
     sample = entries.orderBy(F.xxhash64("v"), "v").limit(PIVOTS).select("v").collect()
-    pivots = np.array([r["v"] for r in sample])
+    pivots = scaled([r["v"] for r in sample])
     pivots /= np.linalg.norm(pivots, axis=1, keepdims=True)
     blocks, query_blocks = (max(1, ceil(x.count() / BLOCK_ROWS)) for x in (entries, queries))
 
@@ -99,11 +108,11 @@ def nearest_neighbours(
     def search(some: pd.DataFrame, asked: pd.DataFrame) -> pd.DataFrame:
         found: list[tuple[int, int, float]] = []
         if len(some) and len(asked):
-            data = np.stack(some["v"].to_list())
+            data = scaled(some["v"].to_list())
             norms = np.linalg.norm(data, axis=1)
             lists = PivotLists(pivot_order(data / norms[:, None], pivots), len(pivots))
             most = min(len(data), max(RERANKED_ROWS, ceil(RERANKED_SHARE * len(data))))
-            wanted = np.stack(asked["query"].to_list())
+            wanted = scaled(asked["query"].to_list())
             lengths = np.linalg.norm(wanted, axis=1)
             for query_id, query, norm, order in zip(
                 asked["query_id"], wanted, lengths, pivot_order(wanted / lengths[:, None], pivots), strict=True

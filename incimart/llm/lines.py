@@ -21,14 +21,18 @@ LEAST_SIMILARITY = 0.8
 ORDERS = 5
 # Words up to this length are in most lines and tell little, so they are rarely the smallest.
 SHORT_WORD = 4
-# Characters that stand for words: all that take two bytes. Odd ones stand for long words.
-SYMBOLS = [chr(c) for c in range(0x80, 0x800)]
+# Characters that stand for words: from here on, all have four hexadecimal digits in UTF-16. Odd ones are long words.
+FIRST_SYMBOL, SYMBOL_PAIRS = 0x1000, 25_600
 
 
-def _symbol(word: Column) -> Column:
-    """A character for the word, chosen by its hash, so that an edit distance of characters counts words."""
-    half = F.pmod(F.hash(word), F.lit(len(SYMBOLS) // 2)) * 2
-    return F.get(F.lit(SYMBOLS), half + F.when(F.length(word) > SHORT_WORD, 1).otherwise(0))
+def _signature(words: Column) -> Column:
+    """A string with one character for each word, chosen by its hash, so that an edit distance of characters counts words."""
+
+    def code(word: Column) -> Column:
+        is_long = F.when(F.length(word) > SHORT_WORD, 1).otherwise(0)
+        return F.hex(F.pmod(F.hash(word), F.lit(SYMBOL_PAIRS)) * 2 + is_long + FIRST_SYMBOL)
+
+    return F.decode(F.unhex(F.array_join(F.transform(words, code), "")), "UTF-16BE")
 
 
 def hashed_lines(docs: DataFrame, least_words: int = LEAST_WORDS) -> DataFrame:
@@ -41,7 +45,7 @@ def hashed_lines(docs: DataFrame, least_words: int = LEAST_WORDS) -> DataFrame:
     lines = lines.withColumn("words", F.array_remove(F.split("words", r"[\x20\x09-\x0D]+"), ""))
     hashed = lines.select(
         "doc_id", "text_key", "place", F.when(F.size("words") > 0, F.xxhash64("words")).alias("line"),
-        F.when(F.size("words") >= least_words, F.array_join(F.transform("words", _symbol), "")).alias("signature"),
+        F.when(F.size("words") >= least_words, _signature(F.col("words"))).alias("signature"),
     )
     return hashed
 

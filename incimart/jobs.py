@@ -21,6 +21,7 @@ from incimart.plans import cleaning, growth, publish, quarantine, release, repor
 from incimart.session import dataset_folder, stored
 from incimart.sources.store import TableStore, input_state, new_run_id
 from incimart.sources.tables import FILE_COL, ORDER_COL, RAW_COLUMNS, IncidentTables, load_tables, table_path
+from incimart.streaming.ingest import current_folder
 from incimart.streaming.ingest import ingest_extracts_stream as run_ingest
 
 # Fields profiled as categories, and the measure.
@@ -529,9 +530,10 @@ def ingest_extracts_stream(spark: SparkSession, folder: str, target: str | None
     """Stream the raw extract's lines into a consolidated table and return it.
 
     The table and the stream's progress lie in ``target``, or in the dataset's own place. A further
-    call takes only files that came since, and goes on where a stopped one ended.
+    call takes only files that came since, and goes on where a stopped one ended. If a file was replaced,
+    the table is built anew.
     """
-    place = target or dataset_folder(spark, folder, "ingest")
+    place = current_folder(spark, table_path(folder, "incident_raw"), target or dataset_folder(spark, folder, "ingest"))
     # As a pattern, because a file stream takes a single file only so; a folder of files works as well.
     source = f"{folder}/{{{posixpath.basename(table_path(folder, 'incident_raw'))}}}"
     return run_ingest(spark, source, f"{place}/consolidado", f"{place}/_checkpoint")

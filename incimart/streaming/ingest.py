@@ -73,3 +73,26 @@ def ingest_extracts_stream(
     query.awaitTermination()
     unknown = [T.StructField(f.name, T.StringType()) for f in _unknown_fields(spark, source_dir, file_glob, fmt)]
     return spark.read.schema(T.StructType([*RAW_SCHEMA, *unknown])).parquet(table_dir)
+
+
+def current_folder(spark: SparkSession, source: str, place: str) -> str:
+    """The folder under ``place`` for the table and progress of a stream over the Parquet files at ``source``.
+
+    A file stream takes a file that was replaced under the same name for one that it has seen. So the name, size and
+    time of each file are recorded, and once a recorded file has changed, the table starts anew in another folder.
+    """
+    schema = "file string, size long, changed timestamp, edition int"
+    found = spark.read.parquet(source).select(
+        F.col("_metadata.file_path").alias("file"), F.col("_metadata.file_size").alias("size"), F.col("_metadata.file_modification_time").alias("changed")
+    ).distinct()
+    try:
+        known = spark.read.schema(schema).parquet(f"{place}/_files")
+    except AnalysisException:
+        known = spark.createDataFrame([], schema)
+    edition = known.agg(F.coalesce(F.max("edition"), F.lit(0))).first()[0]
+    known = known.where(F.col("edition") == edition).drop("edition")
+    replaced = found.join(known.select("file"), "file", "left_semi").exceptAll(known)
+    edition += not replaced.isEmpty()
+    new = found if not replaced.isEmpty() else found.join(known, "file", "left_anti")
+    new.withColumn("edition", F.lit(edition)).write.mode("append").parquet(f"{place}/_files")
+    return f"{place}/{edition}"

@@ -1,5 +1,8 @@
 """Rerun and multi-file behaviour of the publishing and ingesting jobs, on a small copy of the raw extract."""
 
+import os
+
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
@@ -29,6 +32,16 @@ def test_stream_reads_a_single_file(spark, source, scratch):
     assert got.count() == spark.read.parquet(f"{source}/incident_raw.parquet").count()
 
 
+def test_stream_takes_a_replaced_file_anew(spark, source, scratch):
+    raw, path = spark.read.parquet(f"{source}/incident_raw.parquet"), f"{scratch}/in/incident_raw.parquet"
+    counts = []
+    for rows in (raw.limit(5), raw.limit(3)):
+        os.makedirs(f"{scratch}/in", exist_ok=True)
+        pq.write_table(rows.toArrow(), path)  # a single file, under the same name each time
+        counts += [jobs.ingest_extracts_stream(spark, f"{scratch}/in", f"{scratch}/out").count() for _ in range(2)]
+    assert counts == [5, 5, 3, 3]
+
+
 def test_rerun_replaces_the_clean_table(spark, source, scratch):
     first = jobs.clean_incidents(spark, source, scratch).count()
     assert jobs.clean_incidents(spark, source, scratch).count() == first
@@ -36,10 +49,11 @@ def test_rerun_replaces_the_clean_table(spark, source, scratch):
     assert [(e.table_name, e.row_count) for e in entries] == [("limpio", first)]
 
 
-def test_csv_copies_keep_padded_text(spark, scratch):
-    TableStore(spark, scratch).publish("t", spark.createDataFrame([(" a ",), ("a",)], "name string"), "run", csv=True)
-    copy = spark.read.csv(f"{scratch}/csv/t/*", header=True, ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False)
-    assert sorted(r.name for r in copy.collect()) == [" a ", "a"]
+def test_current_csv_copy_keeps_padded_text(spark, scratch):
+    store = TableStore(spark, scratch)
+    for names in ([("old",)], [(" a ",), ("a",)]):
+        store.publish("t", spark.createDataFrame(names, "name string"), "run", csv=True)
+    assert sorted(r.name for r in store.read_csv("t").collect()) == [" a ", "a"]
 
 
 def test_consolidation_keeps_unknown_columns_and_quoted_line_breaks(spark, scratch):

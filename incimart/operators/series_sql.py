@@ -36,6 +36,22 @@ SELECT t.tipo, CAST(d.i AS INTEGER) AS dias,
        / (t.n * (t.n - 1) / 2) AS expected
 FROM types t, range(0, 15) d(i)"""
 
+# The links of each incident are followed one by one, so this is for small tables only.
+INCIDENT_SERIES_SQL = f"""WITH RECURSIVE {TYPED_CTE},
+different AS (SELECT min(orden) AS orden, {INCIDENT_COLUMNS_SQL.removeprefix('orden, ')} FROM typed WHERE fecha IS NOT NULL GROUP BY ALL),
+incidents AS (
+  SELECT orden, tipo, subtipo, uso_arma, uso_moto, fecha,
+         CAST(floor({_exact('latitud')} * 1000) AS BIGINT) AS y, CAST(floor({_exact('longitud')} * 1000) AS BIGINT) AS x
+  FROM different WHERE {_exact('latitud')} <> 0 AND {_exact('longitud')} <> 0),
+links AS (
+  SELECT a.orden AS a, b.orden AS b FROM incidents a JOIN incidents b
+  ON a.tipo IS NOT DISTINCT FROM b.tipo AND a.subtipo IS NOT DISTINCT FROM b.subtipo AND a.uso_arma IS NOT DISTINCT FROM b.uso_arma
+  AND a.uso_moto IS NOT DISTINCT FROM b.uso_moto AND abs(a.x - b.x) <= 1 AND abs(a.y - b.y) <= 1 AND abs(a.fecha - b.fecha) <= 2 AND a.orden <> b.orden),
+reached(a, b) AS (SELECT a, b FROM links UNION SELECT r.a, l.b FROM reached r JOIN links l ON l.a = r.b),
+named AS (SELECT a AS orden, min(b) AS serie FROM reached GROUP BY a)
+SELECT serie, tipo, subtipo, uso_arma, uso_moto, count(*) AS incidents, min(fecha) AS desde, max(fecha) AS hasta, count(DISTINCT (x, y)) AS cells
+FROM named JOIN incidents USING (orden) GROUP BY ALL"""
+
 _IN_DISTRICTS = """known AS (
   SELECT z.comuna, c.fecha, c.cantidad FROM clean c JOIN (SELECT DISTINCT comuna FROM comuna_zone) z ON CAST(z.comuna AS VARCHAR) = c.comuna
   WHERE c.fecha IS NOT NULL)"""

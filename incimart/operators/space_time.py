@@ -1,4 +1,4 @@
-"""Pairs of incidents that are close in place and time, counted without listing them."""
+"""Incidents that are close in place and time: pairs, counted without listing them, and series."""
 
 from __future__ import annotations
 
@@ -6,12 +6,16 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from incimart.functions.text import decimal_floor
-from incimart.operators.relational import join_null_safe
+from incimart.operators.components import connected
+from incimart.operators.relational import join_null_safe, keep_first
 from incimart.session import stored
 
 # A cell's side is a thousandth of a degree.
 CELL_PLACES = 3
 NEAR_DAYS = 14
+# Incidents of a series are alike in these columns, and each is linked to another at most so many days away.
+SERIES_KEYS = ["tipo", "subtipo", "uso_arma", "uso_moto"]
+SERIES_DAYS = 2
 
 _AROUND = [(x, y) for x in (-1, 0, 1) for y in (-1, 0, 1)]
 # Half of the cells around one, so that each pair of cells meets once.
@@ -19,16 +23,15 @@ _HALF_AROUND = [(x, y) for x, y in _AROUND if (x, y) > (0, 0)]
 
 
 def located_incidents(typed: DataFrame, order_col: str) -> DataFrame:
-    """Each different incident that has a date and a position other than 0: ``tipo``, ``day``, ``x`` and ``y``.
+    """Each different incident that has a date and a position other than 0, with its ``day`` and cell ``x`` and ``y``.
 
-    Rows equal in all columns but ``order_col`` are one incident.
+    Rows equal in all columns but ``order_col`` are one incident, for which the least ``order_col`` stands.
     """
     given = [F.col(c).rlike("[1-9]") & decimal_floor(c, CELL_PLACES).isNotNull() for c in ("latitud", "longitud")]
-    different = typed.drop(order_col).where(F.col("fecha").isNotNull() & given[0] & given[1]).distinct()
-    return different.select(
-        "tipo", F.unix_date("fecha").alias("day"),
-        decimal_floor("longitud", CELL_PLACES).alias("x"), decimal_floor("latitud", CELL_PLACES).alias("y"),
-    )
+    different = keep_first(typed.where(F.col("fecha").isNotNull() & given[0] & given[1]), order_col)
+    return different.withColumns({
+        "day": F.unix_date("fecha"), "x": decimal_floor("longitud", CELL_PLACES), "y": decimal_floor("latitud", CELL_PLACES),
+    })
 
 
 def _moved(counts: DataFrame, steps: list[tuple[int, int]]) -> DataFrame:
@@ -88,3 +91,28 @@ def near_repeat_pairs(incidents: DataFrame, days: int = NEAR_DAYS) -> DataFrame:
     zero = F.lit(0).cast(wide)
     expected = F.col("near_any_time").cast("double") * F.coalesce("apart_anywhere", zero).cast("double") / _within(n).cast("double")
     return rows.select("tipo", "dias", F.coalesce("near_pairs", zero).cast("bigint").alias("near_pairs"), expected.alias("expected"))
+
+
+def series_members(incidents: DataFrame, order_col: str, days: int = SERIES_DAYS) -> DataFrame:
+    """The incidents that belong to a series, with the least ``order_col`` of their series as ``serie``.
+
+    Incidents alike in ``SERIES_KEYS`` are linked if their cells are the same or touch and their dates lie at most
+    ``days`` apart; a series is all that links reach. Those of one cell and day are linked anyway, so only cells and
+    days are compared, and a crowded cell costs no more than another.
+    """
+    node = ["x", "y", "day"]
+    nodes = stored(incidents.groupBy(*SERIES_KEYS, *node).agg(F.min(order_col).alias("node"), F.count(F.lit(1)).alias("n")))
+    later = _moved(nodes, _AROUND).withColumn("ahead", F.explode(F.sequence(F.lit(0), F.lit(days))))
+    later = later.withColumn("day", F.col("day") + F.col("ahead")).select(*SERIES_KEYS, *node, F.col("node").alias("a"))
+    links = join_null_safe(later, nodes.select(*SERIES_KEYS, *node, F.col("node").alias("b")), [*SERIES_KEYS, *node], "inner")
+    reached = stored(connected(links.select("a", "b")).select("node", F.col("root").alias("serie")))
+    joined = nodes.join(reached, "node", "left").where(F.col("serie").isNotNull() | (F.col("n") > 1))
+    joined = stored(joined.select(*SERIES_KEYS, *node, F.coalesce("serie", "node").alias("serie")))
+    return join_null_safe(incidents, joined, [*SERIES_KEYS, *node], "inner")
+
+
+def incident_series(members: DataFrame) -> DataFrame:
+    """One row per series: what its incidents have in common, their number, first and last date, and cells."""
+    return members.groupBy("serie", *SERIES_KEYS).agg(
+        F.count(F.lit(1)).alias("incidents"), F.min("fecha").alias("desde"), F.max("fecha").alias("hasta"), F.count_distinct("x", "y").alias("cells")
+    )

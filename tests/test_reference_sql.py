@@ -38,6 +38,7 @@ CASES = {
     "position_shift": (jobs.position_shift, positions_sql.POSITION_SHIFT_SQL),
     "unify_spellings": (jobs.unify_spellings, spelling_sql.SPELLINGS_SQL),
     "release_protected_incidents": (jobs.release_protected_incidents, release_sql.PROTECTED_FIGURES_SQL),
+    "incident_series": (jobs.incident_series, series_sql.INCIDENT_SERIES_SQL),
     "near_repeat_pairs": (jobs.near_repeat_pairs, series_sql.NEAR_REPEAT_PAIRS_SQL),
     "unusual_days_by_district": (jobs.unusual_days_by_district, series_sql.UNUSUAL_DAYS_SQL),
     "forecast_district_months": (jobs.forecast_district_months, series_sql.FORECAST_MONTHS_SQL),

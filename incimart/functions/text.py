@@ -53,12 +53,9 @@ def parse_ymd_date(c: Column | str) -> Column:
     )
 
 
-def to_date_any(c: Column | str, dtype: T.DataType, fmt: str | None = None) -> Column:
-    """Convert text to a date by an optional format; a column that already holds dates is unchanged."""
-    c = _col(c)
-    if isinstance(dtype, T.DateType):
-        return c
-    return F.try_to_date(c, fmt) if fmt else F.try_to_date(c)
+def parse_date_as(c: Column | str, pattern: str) -> Column:
+    """Parse text in one given form, such as 'dd/MM/yyyy'; anything else gives null."""
+    return F.try_to_date(_col(c), pattern)
 
 
 def flag_is_true(c: Column | str, true_text: str = "SI") -> Column:
@@ -66,11 +63,6 @@ def flag_is_true(c: Column | str, true_text: str = "SI") -> Column:
     return _col(c) == F.lit(true_text)
 
 
-def sentinel_to_null(c: Column | str, sentinel: str = SENTINEL) -> Column:
-    """Turn the missing-value text into a real null."""
-    return F.nullif(_col(c), F.lit(sentinel))
-
-
 def text_to_double(c: Column | str) -> Column:
     """Read a decimal number; text that is not one (including the sentinel and empty text) gives null."""
     c = _col(c)

@@ -229,11 +229,12 @@ def append_extract_to_star(
     job = f"append {extract} {input_state(t.raw, t.overrides, t.zones, t.population, t.holidays)}"
     lookups = (t.overrides, t.zones, t.population, t.holidays)
     is_latest = F.col(FILE_COL) == extract
+    earlier, latest = (cleaning.type_incident_fields(t.raw.where(c)) for c in (~is_latest, is_latest))
 
     def load(run_id: str) -> DataFrame:
         if store.entry(growth.FACTS_TABLE, f"{run_id}-first") is None:
-            growth.add_extract(store, f"{run_id}-first", t.raw.where(~is_latest), *lookups, first=True, on_published=on_published)
-        return growth.add_extract(store, f"{run_id}-latest", t.raw.where(is_latest), *lookups, on_published=on_published)
+            growth.add_extract(store, f"{run_id}-first", earlier, *lookups, first=True, on_published=on_published)
+        return growth.add_extract(store, f"{run_id}-latest", latest, *lookups, on_published=on_published)
 
     return publish.run_to_end(store, job, load)
 

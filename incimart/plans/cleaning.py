@@ -58,9 +58,14 @@ def typed_field(c: str) -> Column:
     return _TYPE_RULES[c](F.col(c)) if c in _TYPE_RULES else F.col(c)
 
 
-def type_incident_fields(raw: DataFrame) -> DataFrame:
-    """Give the raw extract its types; the file name column is dropped and other text is untouched."""
-    return raw.select(*[typed_field(c).alias(c) for c in INCIDENT_COLUMNS], *_extra_columns(raw))
+def type_incident_fields(raw: DataFrame, date_pattern: str | None = None) -> DataFrame:
+    """Give the raw extract its types; the file name column is dropped and other text is untouched.
+
+    Dates are year first, unless the extract writes them all by a ``date_pattern`` such as 'dd/MM/yyyy'.
+    """
+    typed = raw.select(*[typed_field(c).alias(c) for c in INCIDENT_COLUMNS if c != "fecha" or not date_pattern],
+                       *([text.parse_date_as("fecha", date_pattern).alias("fecha")] if date_pattern else []), *_extra_columns(raw))
+    return typed.select(*INCIDENT_COLUMNS, *_extra_columns(raw))
 
 
 def coordinate_candidates(typed: DataFrame) -> DataFrame:

@@ -1,4 +1,4 @@
-"""A star schema that grows by further extracts, without renumbering or rewriting what is published.
+"""A star schema that grows by further or corrected extracts, without renumbering what is published.
 
 Each load goes through the cleaning steps of the first one and is appended to the same tables: new dimension
 members take the next keys, new clean rows and facts become further parts of their tables. The pairs of coordinates
@@ -53,13 +53,14 @@ def _next_members(clean: DataFrame, published: DataFrame | None, columns: list[s
 
 
 def add_extract(
-    store: TableStore, run_id: str, lines: DataFrame, overrides: DataFrame, zones: DataFrame, population: DataFrame,
-    holidays: DataFrame, first: bool = False, on_published: Callable[[str], None] | None = None,
+    store: TableStore, run_id: str, typed: DataFrame, overrides: DataFrame, zones: DataFrame, population: DataFrame,
+    holidays: DataFrame, first: bool = False, replace: bool = False, on_published: Callable[[str], None] | None = None,
 ) -> DataFrame:
-    """Clean raw lines, add them to the published star, and return all its facts, one for each clean row.
+    """Clean typed lines, add them to the published star, and return all its facts, one for each clean row.
 
-    With ``first``, the lines begin a new star that takes the place of an earlier one. A neighbourhood keeps the
-    coordinates that it has in the star. Added rows equal to a published one in all columns but ``orden`` are dropped, so
+    With ``first``, the lines begin a new star that takes the place of an earlier one. With ``replace``, they are all
+    lines that are valid now: clean rows and facts are written anew from them, and the dimensions only grow, so that
+    every key stays with what it stood for. A neighbourhood keeps the coordinates that it has in the star. Added rows equal to a published one in all columns but ``orden`` are dropped, so
     adding the same extract again changes nothing. Call it again with the same ``run_id`` after a stop.
     """
 
@@ -68,21 +69,19 @@ def add_extract(
         earlier = [] if first else [p for p in store.parts(name) if p.run_id != run_id]
         return store.spark.read.parquet(*[p.path for p in earlier]) if earlier else None
 
-    def step(name: str, build: Callable[[DataFrame | None], DataFrame]) -> DataFrame:
-        store.publish_once(name, lambda: build(published(name)), run_id, append=not first)
+    def step(name: str, build: Callable[[DataFrame | None], DataFrame], append: bool = not first) -> DataFrame:
+        store.publish_once(name, lambda: build(published(name)), run_id, append=append)
         if on_published:
             on_published(name)
         return store.read(name, run_id)
 
-    typed = cleaning.type_incident_fields(lines)
-
     def coordinates(known: DataFrame | None) -> DataFrame:
         chosen = cleaning.canonical_coordinates(cleaning.coordinate_candidates(typed), overrides)
         return chosen if known is None else without_known(chosen, known, ["barrio"])
 
     def clean_rows(known: DataFrame | None) -> DataFrame:
         clean = cleaning.clean_with_coordinates(typed, store.read(COORDINATES_TABLE))
-        if known is None:
+        if known is None or replace:
             return clean
         clean = stored(clean)
         return without_known(clean, _same_dates(known, clean), [c for c in clean.columns if c != ORDER_COL])
@@ -92,12 +91,13 @@ def add_extract(
         return seen if known is None else without_known(seen, known, ["id_fecha"])
 
     step(COORDINATES_TABLE, coordinates)
-    clean = step(CLEAN_TABLE, clean_rows)
+    clean = step(CLEAN_TABLE, clean_rows, append=not first and not replace)
     step("dim_delito", lambda known: _next_members(clean, known, star.OFFENCE_KEYS, "id_delito"))
     step("dim_ubicacion", lambda known: star.with_district(
         _next_members(clean, known, star.LOCATION_KEYS, "id_ubicacion"), zones, population))
     step("dim_fecha", dates)
     # Hours are numbered by the clock, so this small table is written anew.
     store.publish_once("dim_horario", lambda: star.hour_dimension(store.read(CLEAN_TABLE).select("franja")), run_id)
-    step(FACTS_TABLE, lambda _: star.incident_facts_derived(clean, store.read("dim_delito"), store.read("dim_ubicacion")))
+    step(FACTS_TABLE, lambda _: star.incident_facts_derived(clean, store.read("dim_delito"), store.read("dim_ubicacion")),
+         append=not first and not replace)
     return store.read(FACTS_TABLE)

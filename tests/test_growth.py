@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from incimart import jobs
 from incimart.plans import growth
+from incimart.plans.cleaning import type_incident_fields
 from incimart.sources.store import TableStore
 from incimart.sources.tables import RAW_SCHEMA, load_tables
 
@@ -44,7 +45,8 @@ def facts(df):
 def test_added_extract_keeps_keys_and_can_be_repeated(spark, dataset, scratch):
     assert facts(jobs.append_extract_to_star(spark, dataset, target=f"{scratch}/out")) == FACTS
     store, t = TableStore(spark, f"{scratch}/out"), load_tables(spark, dataset)
-    again = growth.add_extract(store, "again", t.raw.where(F.col("archivo") == "delitos_2023.csv"), t.overrides, t.zones, t.population, t.holidays)
+    latest = type_incident_fields(t.raw.where(F.col("archivo") == "delitos_2023.csv"))
+    again = growth.add_extract(store, "again", latest, t.overrides, t.zones, t.population, t.holidays)
     assert facts(again) == FACTS
     assert {n: store.read(n).count() for n in ("dim_delito", "dim_ubicacion", "dim_fecha", "dim_horario", "limpio")} == {
         "dim_delito": 3, "dim_ubicacion": 2, "dim_fecha": 3, "dim_horario": 2, "limpio": 4,
@@ -64,3 +66,17 @@ def test_stopped_load_goes_on(spark, dataset, scratch, place):
         jobs.append_extract_to_star(spark, dataset, target=f"{scratch}/out", on_published=stop)
     assert facts(jobs.append_extract_to_star(spark, dataset, target=f"{scratch}/out")) == FACTS
     assert TableStore(spark, f"{scratch}/out").read("limpio").count() == 4
+
+
+def test_corrected_lines_replace_the_earlier_ones(spark, dataset, scratch):
+    # Line 2 is withdrawn, so its repeat, line 3, returns; line 1 gets another date, day first, and a new offence comes in.
+    store, t = TableStore(spark, scratch + "/out"), load_tables(spark, dataset)
+    lookups = (t.overrides, t.zones, t.population, t.holidays)
+    growth.add_extract(store, "first", type_incident_fields(t.raw), *lookups, first=True)
+    lines = spark.createDataFrame([line(1, "delitos_2022.csv", "04/01/2022"), line(7, "delitos_2022.csv", "05/01/2022", tipo="Vialidad")], RAW_SCHEMA)
+    valid = type_incident_fields(t.raw.where("orden > 2")).union(type_incident_fields(lines, "dd/MM/yyyy"))
+    expected = [(1, "2022-01-04", 8, 1, 1), (3, "2022-01-10", 8, 2, 1), (4, "2023-01-02", 25, 3, 1), (5, "2023-01-02", 8, 1, 2), (7, "2022-01-05", 8, 4, 1)]
+    for run in ("corrected", "again"):
+        found = growth.add_extract(store, run, valid, *lookups, replace=True)
+        assert [(o, d, h, i) for o, d, h, i, _ in facts(found)] == [(o, d, h, i) for o, d, h, i, _ in expected]
+        assert store.read("dim_delito").count() == 4

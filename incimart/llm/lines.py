@@ -101,30 +101,36 @@ def _verified(pairs: DataFrame, lines: DataFrame, similarity: float) -> DataFram
 def similar_groups(lines: DataFrame, similarity: float = LEAST_SIMILARITY) -> DataFrame:
     """Connected groups of similar lines: ``node`` and ``root``, from rows of ``line`` and ``signature``, which may repeat.
 
-    In a bucket, each line is first compared with the first one and the one before it. This joins most groups at a
-    cost that grows with the lines of a bucket, not with their pairs. Only in buckets that still hold several groups,
-    all pairs of lines from different groups are compared.
+    Each line is first compared with one other only: of the first lines of its buckets, the smallest. This joins most
+    groups, however many copies they have. In buckets that still hold several groups, each line is then compared with
+    its neighbour of another group, and in those left after that, all pairs of lines from different groups are.
     """
-
     order = Window.partitionBy("bucket").orderBy("line")
     met = _bucketed(lines.where("signature is not null")).select(
-        "*", F.first("line").over(order).alias("first"), F.lag("line").over(order).alias("previous"), F.lead("line").over(order).alias("next")
+        "*", F.first("line").over(order).alias("first"), F.lead("line").over(order).alias("next")
     )
-    met = materialize(met.where("previous is not null or next is not null").drop("next"))
-    pairs = met.where("previous is not null").select(F.col("line").alias("a"), F.explode(F.array("first", "previous")).alias("b"))
-    groups = stored(connected(_verified(pairs, lines, similarity)))
-
-    rest = met.select("bucket", "line").join(groups, F.col("line") == F.col("node"), "left")
-    rest = rest.select("bucket", "line", F.coalesce("root", "line").alias("root"))
-    divided = rest.groupBy("bucket").agg(F.min("root").alias("low"), F.max("root").alias("high")).where("low <> high")
-    rest = stored(rest.join(divided.select("bucket"), "bucket"))
+    met = materialize(met.where("first <> line or next is not null").drop("next"))
+    found = _verified(met.where("first <> line").groupBy("line").agg(F.min("first")).toDF("a", "b"), lines, similarity)
+    groups = stored(connected(found))
+
+    def divided() -> DataFrame:
+        """The lines of buckets with several groups: ``bucket``, ``line`` and ``root``."""
+        rooted = met.select("bucket", "line").join(groups, F.col("line") == F.col("node"), "left").select("bucket", "line", F.coalesce("root", "line").alias("root"))
+        several = rooted.groupBy("bucket").agg(F.min("root").alias("low"), F.max("root").alias("high")).where("low <> high")
+        return rooted.join(several.select("bucket"), "bucket")
+
+    def joined(pairs: DataFrame) -> DataFrame:
+        """The groups after similar lines among these pairs are linked too."""
+        further = stored(_verified(pairs, lines, similarity))
+        return groups if further.isEmpty() else stored(connected(groups.select(F.col("node").alias("a"), F.col("root").alias("b")).union(further)))
+
+    beside = Window.partitionBy("bucket").orderBy("root", "line")
+    neighbours = divided().select("line", "root", F.lag("line").over(beside).alias("b"), F.lag("root").over(beside).alias("other"))
+    groups = joined(neighbours.where("root <> other").select(F.col("line").alias("a"), "b"))
+    rest = stored(divided())
     a, b = rest.alias("a"), rest.alias("b")
-    apart = (F.col("a.line") < F.col("b.line")) & (F.col("a.root") != F.col("b.root"))
-    further = a.join(b, (F.col("a.bucket") == F.col("b.bucket")) & apart).select(F.col("a.line").alias("a"), F.col("b.line").alias("b"))
-    further = stored(_verified(further, lines, similarity))
-    if further.isEmpty():
-        return groups
-    return connected(groups.select(F.col("node").alias("a"), F.col("root").alias("b")).union(further))
+    apart = (F.col("a.bucket") == F.col("b.bucket")) & (F.col("a.line") < F.col("b.line")) & (F.col("a.root") != F.col("b.root"))
+    return joined(a.join(b, apart).select(F.col("a.line").alias("a"), F.col("b.line").alias("b")))
 
 
 def without_repeated_lines(docs: DataFrame, least_words: int = LEAST_WORDS, doc_id: str = "doc_id", text: str = "text") -> DataFrame:

@@ -14,7 +14,6 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
-
 def _reduce(facts: DataFrame, keys: Sequence[Column | str]) -> DataFrame:
     """Incident count and non-null measure total per key combination.
 

@@ -32,9 +32,9 @@ LINES = """\
 """
 
 OVERRIDES = [
-    ("CABALLITO", "-34.608797", "-58.449165"),
-    ("RETIRO", "-34.588420", "-58.375940"),
-    ("VILLA URQUIZA", "-34.577880", "-58.479800"),
+    ("CABALLITO", "-34.700125", "-58.500375"),
+    ("RETIRO", "-34.701250", "-58.501500"),
+    ("VILLA URQUIZA", "-34.702375", "-58.502625"),
 ]
 HOLIDAYS = [dt.date(2019, 1, 1), dt.date(2020, 5, 1), dt.date(2022, 12, 8), dt.date(2023, 12, 25)]
 
@@ -73,7 +73,7 @@ def test_clean_rows(spark, lookups):
     assert got == {
         1: ("San Telmo", "1", -34.62, -58.37),
         4: ("San Telmo", "1", -34.62, -58.37),
-        5: ("Caballito", "6", -34.608797, -58.449165),
+        5: ("Caballito", "6", -34.700125, -58.500375),
         6: ("Nuñez", "13", -34.54, -58.47),
         7: ("Nuñez", "13", -34.54, -58.47),
         8: ("No Especificado", "No especificado", None, None),

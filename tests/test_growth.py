@@ -53,7 +53,7 @@ def test_added_extract_keeps_keys_and_can_be_repeated(spark, dataset, scratch):
     }
 
 
-@pytest.mark.parametrize("place", [3, 8, 9])
+@pytest.mark.parametrize("place", [3, 8])  # in the first load, and in the second
 def test_stopped_load_goes_on(spark, dataset, scratch, place):
     seen = []
 

@@ -82,7 +82,7 @@ class Slice:
         self.starts, self.ends = edges[::2], edges[1::2]
         self.pieces = np.searchsorted(np.flatnonzero(kind == _BREAK), self.starts + 1)
         self.hashes = run_hashes(_LETTERS[self.codes], self.starts, self.ends)
-        self.seed = np.uint64(int.from_bytes(group.encode()[:8], "little") ^ hash_text(group))
+        self.seed = np.uint64(hash_text(group))  # the same words are other phrases in another group
 
     def runs(self, n: int) -> tuple[np.ndarray, np.ndarray]:
         """The first word of each run of ``n`` words within a piece, and the runs' fingerprints."""

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from incimart.functions import calendar as cal
 from incimart.functions import text
 from incimart.plans.cleaning import typed_field
+from incimart.session import stored
 from incimart.sources.store import TableStore
 from incimart.sources.tables import FILE_COL, ORDER_COL
 
@@ -21,15 +22,18 @@ FLAGS = ("SI", "NO")
 
 def with_faults(raw: DataFrame, zones: DataFrame) -> DataFrame:
     """Add ``faults`` to every raw line: an array of (column_name, problem, value), empty for a sound line."""
-    date, year, hour = map(typed_field, ("fecha", "anio", "franja"))
+    # Read once here, as several rules need them.
+    typed = {f"__{c}": typed_field(c) for c in ("fecha", "anio", "franja", "cantidad")}
+    date, year, hour = map(F.col, ("__fecha", "__anio", "__franja"))
     known = zones.select(F.col("comuna").cast("string").alias("__district")).distinct()
     is_known = F.col("__district").isNotNull()
 
     def unreadable(c: str) -> tuple[str, str, Column]:
-        return c, "unreadable", (text.text_to_double(c) if c in ("latitud", "longitud") else typed_field(c)).isNull()
+        return c, "unreadable", (F.col(f"__{c}") if f"__{c}" in typed else text.text_to_double(c)).isNull()
 
     def other_name(c: str, name: Column) -> tuple[str, str, Column]:
-        return c, "contradicts_date", date.isNotNull() & (text.plain_letters(c) != text.plain_letters(name))
+        # Most names need no more than lower case to agree.
+        return c, "contradicts_date", date.isNotNull() & (F.lower(c) != F.lower(name)) & (text.plain_letters(c) != F.lower(name))
 
     rules = [
         *map(unreadable, ("fecha", "anio", "franja", "cantidad", "latitud", "longitud")),
@@ -40,11 +44,13 @@ def with_faults(raw: DataFrame, zones: DataFrame) -> DataFrame:
         ("franja", "out_of_range", ~hour.between(0, 23)),
         ("comuna", "out_of_range", ~is_known),
     ]
+    none = F.array().cast("array<struct<column_name:string,problem:string,value:string>>")
     found = [
-        F.when(~text.is_missing_text(c) & faulty, F.struct(F.lit(c).alias("column_name"), F.lit(problem).alias("problem"), F.col(c).alias("value")))
-        for c, problem, faulty in rules
+        F.when(~text.is_missing_text(c) & faulty, F.array(F.struct(F.lit(c).alias("column_name"), F.lit(problem).alias("problem"), F.col(c).alias("value"))))
+        .otherwise(none) for c, problem, faulty in rules
     ]
-    return raw.join(known, raw["comuna"] == known["__district"], "left").withColumn("faults", F.array_compact(F.array(*found))).drop("__district")
+    looked_up = raw.join(known, raw["comuna"] == known["__district"], "left").withColumns(typed)
+    return looked_up.withColumn("faults", F.concat(*found)).drop("__district", *typed)
 
 
 def quarantine_faulty_values(store: TableStore, run_id: str, raw: DataFrame, zones: DataFrame) -> DataFrame:
@@ -52,7 +58,7 @@ def quarantine_faulty_values(store: TableStore, run_id: str, raw: DataFrame, zon
 
     Returns ``orden``, ``archivo``, ``column_name``, ``problem`` and ``value``; repeated lines each have theirs.
     """
-    lines = with_faults(raw, zones)
+    lines = stored(with_faults(raw, zones))  # each line is judged once, not for each table and condition
     store.publish_once(QUARANTINE_TABLE, lambda: lines.where("size(faults) > 0"), run_id)
     store.publish_once(ACCEPTED_TABLE, lambda: lines.where("size(faults) = 0").drop("faults"), run_id)
     return store.read(QUARANTINE_TABLE, run_id).select(ORDER_COL, FILE_COL, F.inline("faults"))

@@ -348,8 +348,8 @@ def weapon_motorcycle_rates(spark: SparkSession, folder: str) -> DataFrame:
 def position_shift(spark: SparkSession, folder: str) -> DataFrame:
     """Quartiles of how far cleaning moves incidents, per neighbourhood and for the city."""
     t = _tables(spark, folder)
-    typed = _typed(t)
-    return positions.position_shift(typed, cleaning.canonical_coordinates(cleaning.coordinate_candidates(typed), t.overrides))
+    reported = stored(cleaning.coordinate_candidates(_typed(t)))
+    return positions.position_shift(reported, cleaning.canonical_coordinates(reported, t.overrides))
 
 
 def near_repeat_pairs(spark: SparkSession, folder: str) -> DataFrame:

@@ -20,19 +20,20 @@ def distance_m(latitude: Column, longitude: Column, other_latitude: Column, othe
     return 2 * EARTH_RADIUS_M * F.asin(F.sqrt(F.when(across > 1, 1.0).otherwise(across)))
 
 
-def position_shift(typed: DataFrame, canonical: DataFrame) -> DataFrame:
+def position_shift(reported: DataFrame, canonical: DataFrame) -> DataFrame:
     """How far lines move when each neighbourhood gets one position: quartiles per neighbourhood and for the city.
 
-    ``typed`` has the positions as reported, ``canonical`` the one of each neighbourhood, all as text. Lines where
-    one of the four numbers is missing or 0 are left out.
+    ``reported`` has each position reported for a neighbourhood with its number of lines ``n``, ``canonical`` the one
+    of each neighbourhood, all as text. Lines where one of the four numbers is missing or 0 are left out.
     """
-    chosen = stored(canonical.select(F.col("barrio").alias("__b"), F.col("latitud").alias("__lat"), F.col("longitud").alias("__lon")))
-    joined = typed.select("barrio", "latitud", "longitud").join(chosen, F.col("barrio").eqNullSafe(F.col("__b")))
-    numbers = [F.nullif(text_to_double(c), F.lit(0.0)) for c in ("latitud", "longitud", "__lat", "__lon")]
-    shifts = stored(joined.select("barrio", distance_m(*numbers).alias("shift")).where("shift is not null"))
+    chosen = stored(canonical.select(F.col("barrio").alias("__b"), text_to_double("latitud").alias("__lat"), text_to_double("longitud").alias("__lon")))
+    own = reported.select("barrio", "n", text_to_double("latitud").alias("lat"), text_to_double("longitud").alias("lon"))
+    numbers = [F.nullif(c, F.lit(0.0)) for c in ("lat", "lon", "__lat", "__lon")]
+    # Lines without a shift are left out when the stored ones are read, so that no distance is worked out twice.
+    shifts = stored(own.join(chosen, F.col("barrio").eqNullSafe(F.col("__b"))).select("barrio", "n", distance_m(*numbers).alias("shift")))
 
     def row(scope: str, groups: list[str]) -> DataFrame:
-        found = exact_quantiles(shifts, "shift", SHIFT_QUANTILES, groups)
+        found = exact_quantiles(shifts, "shift", SHIFT_QUANTILES, groups, times="n")
         names = F.col("barrio") if groups else F.lit(None).cast("string")
         parts = [F.col("quantiles")[i].alias(c) for i, c in enumerate(("q1", "median", "q3", "p95"))]
         return found.select(F.lit(scope).alias("ambito"), names.alias("barrio"), "n", *parts, "mean", "max")

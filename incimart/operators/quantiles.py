@@ -16,14 +16,14 @@ from incimart.operators.relational import join_null_safe
 from incimart.session import materialize
 
 
-def exact_quantiles(df: DataFrame, value: str, quantiles: Sequence[float], groups: Sequence[str] = ()) -> DataFrame:
+def exact_quantiles(df: DataFrame, value: str, quantiles: Sequence[float], groups: Sequence[str] = (), times: str | None = None) -> DataFrame:
     """One row per group with ``n`` (non-null values), ``mean``, ``max`` and ``quantiles``, an array in the order given.
 
     Quantiles are interpolated linearly between sorted values, as Spark's ``percentile`` does. Null groups are groups;
-    a group without values has no row.
+    a group without values has no row. A row counts as often as its column ``times`` says, if one is given.
     """
     groups = list(groups)
-    counts = df.where(F.col(value).isNotNull()).groupBy(*groups, F.col(value).alias("__value")).agg(F.count(F.lit(1)).alias("__n"))
+    counts = df.where(F.col(value).isNotNull()).groupBy(*groups, F.col(value).alias("__value")).agg((F.sum(times) if times else F.count(F.lit(1))).alias("__n"))
     counts = materialize(counts.repartitionByRange(*groups, "__value").withColumn("__part", F.spark_partition_id()))
 
     parts = counts.groupBy(*groups, "__part").agg(F.sum("__n").alias("__rows"))

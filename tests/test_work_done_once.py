@@ -3,6 +3,7 @@
 from pyspark.sql import functions as F
 
 from incimart.functions import text
+from incimart.operators.quantiles import exact_quantiles
 from incimart.plans import quarantine
 from incimart.sources.tables import RAW_SCHEMA
 
@@ -16,3 +17,10 @@ def test_dates_are_read_once_for_all_rules(spark):
     zones = spark.createDataFrame([(1, "Sur")], "comuna int, zona string")
     plan = _plan(quarantine.with_faults(spark.range(3).select(*[F.col("id").cast(f.dataType).alias(f.name) for f in RAW_SCHEMA]), zones))
     assert plan.count(text.YMD_SEPARATED) == 1
+
+
+def test_counted_values_give_the_quantiles_of_all(spark):
+    counted = spark.createDataFrame([("a", 1.0, 3), ("a", 5.0, 1), ("b", None, 2), ("b", 7.0, 2)], "g string, v double, n long")
+    every = counted.withColumn("one", F.explode(F.sequence(F.lit(1), F.col("n").cast("int"))))
+    found = exact_quantiles(counted, "v", [0.25, 0.9], ["g"], times="n")
+    assert sorted(found.collect()) == sorted(exact_quantiles(every, "v", [0.25, 0.9], ["g"]).collect())

@@ -48,7 +48,7 @@ def new_run_id() -> str:
 
 
 class TableStore:
-    """Versioned Parquet tables (and optional CSV copies) under one root folder."""
+    """Versioned Parquet tables (and optional CSV copies, compressed with gzip) under one root folder."""
 
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
@@ -106,7 +106,7 @@ class TableStore:
         rows = written.count()
         copy = f"{self.root}/csv/{name}/{attempt}" if csv else None
         if copy:
-            written.write.mode("errorifexists").options(**CSV_OPTIONS).csv(copy)
+            written.write.mode("errorifexists").options(**CSV_OPTIONS).csv(copy, compression="gzip")
         self._record("_manifest", f"{name}-{attempt}", (name, run_id, path, rows, time.time_ns(), append, copy), MANIFEST_SCHEMA)
         return rows
 

@@ -1,10 +1,13 @@
 """Large extracts are read, judged and written without doing the same work several times."""
 
+import os
+
 from pyspark.sql import functions as F
 
 from incimart.functions import text
 from incimart.operators.quantiles import exact_quantiles
 from incimart.plans import quarantine
+from incimart.sources.store import TableStore
 from incimart.sources.tables import RAW_SCHEMA
 
 
@@ -24,3 +27,11 @@ def test_counted_values_give_the_quantiles_of_all(spark):
     every = counted.withColumn("one", F.explode(F.sequence(F.lit(1), F.col("n").cast("int"))))
     found = exact_quantiles(counted, "v", [0.25, 0.9], ["g"], times="n")
     assert sorted(found.collect()) == sorted(exact_quantiles(every, "v", [0.25, 0.9], ["g"]).collect())
+
+
+def test_csv_copies_are_compressed(spark, scratch):
+    store = TableStore(spark, f"{scratch}/store")
+    store.publish("t", spark.range(1000).select(F.lit("the same words").alias("words")).coalesce(1), "run", csv=True)
+    folder = store.entry("t").csv_path
+    assert sum(os.path.getsize(f"{folder}/{f}") for f in os.listdir(folder)) < 1000
+    assert store.read_csv("t").where("words = 'the same words'").count() == 1000

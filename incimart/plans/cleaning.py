@@ -21,6 +21,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from incimart.functions import calendar as cal
 from incimart.functions import text
 from incimart.operators.relational import join_null_safe, keep_first
 from incimart.session import stored
@@ -106,12 +107,8 @@ def replace_coordinates(typed: DataFrame, canonical: DataFrame) -> DataFrame:
     """Give every line its neighbourhood's chosen pair (a null neighbourhood takes the null group's)
     and read the pair as numbers; lines of a neighbourhood without a pair get nulls."""
     # Stored, its size is known, so Spark can look the pairs up without moving the incidents.
-    joined = join_null_safe(typed.drop("latitud", "longitud"), stored(canonical), ["barrio"], "left")
-    return joined.select(
-        *[text.text_to_double(F.col(c)).alias(c) if c in ("latitud", "longitud") else F.col(c)
-          for c in INCIDENT_COLUMNS],
-        *_extra_columns(typed),
-    )
+    numbers = stored(canonical.withColumns({c: text.text_to_double(c) for c in ("latitud", "longitud")}))
+    return join_null_safe(typed.drop("latitud", "longitud"), numbers, ["barrio"], "left").select(*INCIDENT_COLUMNS, *_extra_columns(typed))
 
 
 def fill_missing_text(df: DataFrame, label: str = text.MISSING_LABEL) -> DataFrame:
@@ -127,7 +124,11 @@ def repair_district(df: DataFrame, rules: Mapping[str, str] = DISTRICT_RULES,
 
 def title_case_names(df: DataFrame, columns: Sequence[str] = NAME_FIELDS) -> DataFrame:
     """Title-case the name fields."""
-    return df.withColumns({c: text.title_case(F.col(c)) for c in columns})
+    # Months and weekdays in capitals are looked up, which is quicker than casing each anew.
+    known = F.create_map(*[F.lit(x) for name in (*cal.MONTH_NAMES, *cal.WEEKDAY_NAMES) for x in (name.upper(), name)])
+    return df.withColumns({
+        c: F.coalesce(F.element_at(known, F.col(c)), text.title_case(c)) if c in ("mes", "dia") else text.title_case(c) for c in columns
+    })
 
 
 def dedup_incidents(df: DataFrame) -> DataFrame:

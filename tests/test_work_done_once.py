@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 
 from incimart.functions import text
 from incimart.operators.quantiles import exact_quantiles
-from incimart.plans import quarantine
+from incimart.plans import cleaning, quarantine
 from incimart.sources.store import TableStore
 from incimart.sources.tables import RAW_SCHEMA
 
@@ -29,6 +29,14 @@ def test_counted_values_give_the_quantiles_of_all(spark):
     assert sorted(found.collect()) == sorted(exact_quantiles(every, "v", [0.25, 0.9], ["g"]).collect())
 
 
+def test_coordinates_become_numbers_once_for_each_neighbourhood(spark):
+    typed = spark.range(2).select(*[F.col("id").cast("string").alias(c) for c in cleaning.INCIDENT_COLUMNS])
+    pairs = spark.createDataFrame([("0", "-34.5", "x")], "barrio string, latitud string, longitud string")
+    replaced = cleaning.replace_coordinates(typed, pairs)
+    assert "RLIKE" not in _plan(replaced)
+    assert sorted((r.barrio, r.latitud, r.longitud) for r in replaced.collect()) == [("0", -34.5, None), ("1", None, None)]
+
+
 def test_csv_copies_are_compressed(spark, scratch):
     store = TableStore(spark, f"{scratch}/store")
     store.publish("t", spark.range(1000).select(F.lit("the same words").alias("words")).coalesce(1), "run", csv=True)

@@ -3,7 +3,7 @@
 Each extract is read on its own with every field as text, so a file whose columns come in another
 order is still matched by name when the extracts are united. The position of every line is taken
 at the scan, before any shuffle: the file, the start of the file split and an id that grows within
-the split. The lines with their positions are staged once; then each split's line count gives it an
+the split. Lines without a number of their own are staged once with their positions; then each split's line count gives it an
 offset, and ``orden`` = offset + position in the split numbers all lines 1..N in year, file and
 line order without sorting the data.
 """
@@ -54,9 +54,8 @@ def read_extract_text(spark: SparkSession, path: str, fmt: str = "csv", line_bre
                      F.monotonically_increasing_id().alias("__row"))
 
 
-def stage_extracts(spark: SparkSession, extracts: Sequence[str], staging_path: str, fmt: str = "csv",
-                   line_breaks: bool = False) -> DataFrame:
-    """Unite the extracts by column name, keeping repeats, and store them with their line positions.
+def unite_extracts(spark: SparkSession, extracts: Sequence[str], fmt: str = "csv", line_breaks: bool = False) -> DataFrame:
+    """Unite the extracts by column name, keeping repeats, with their line positions.
 
     Columns beyond the known fields are kept; they are null in extracts that lack them.
     """
@@ -64,19 +63,21 @@ def stage_extracts(spark: SparkSession, extracts: Sequence[str], staging_path: s
         read_extract_text(spark, p, fmt, line_breaks).withColumns({"__extract": F.lit(i), FILE_COL: F.lit(extract_name(p))})
         for i, p in enumerate(extracts)
     ]
-    united = reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), parts)
-    united.write.mode("errorifexists").parquet(staging_path)
-    return spark.read.parquet(staging_path)
+    return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), parts)
+
 
+def number_lines(united: DataFrame, staging_path: str) -> DataFrame:
+    """Give lines ``orden`` 1..N in extract, file and line order, unless they all have a number.
 
-def number_lines(staged: DataFrame) -> DataFrame:
-    """Give staged lines ``orden`` 1..N in extract, file and line order, unless they all have a number.
+    Lines to be numbered are stored at ``staging_path`` first, so that their positions stay as they are.
 
     The offsets table has one row per file split, a size set by the input files, not by the rows.
     """
-    others = [c for c in staged.columns if c not in (*_SPLIT, "__row", ORDER_COL, FILE_COL, *EXTRACT_FIELDS)]
-    if ORDER_COL in staged.columns and staged.where(F.col(ORDER_COL).isNull()).isEmpty():
-        return staged.select(F.col(ORDER_COL).cast("bigint").alias(ORDER_COL), FILE_COL, *EXTRACT_FIELDS, *others)
+    others = [c for c in united.columns if c not in (*_SPLIT, "__row", ORDER_COL, FILE_COL, *EXTRACT_FIELDS)]
+    if ORDER_COL in united.columns and united.where(F.col(ORDER_COL).isNull()).isEmpty():
+        return united.select(F.col(ORDER_COL).cast("bigint").alias(ORDER_COL), FILE_COL, *EXTRACT_FIELDS, *others)
+    united.write.mode("errorifexists").parquet(staging_path)
+    staged = united.sparkSession.read.parquet(staging_path)
     splits = staged.groupBy(*_SPLIT).agg(F.count(F.lit(1)).alias("__n"), F.min("__row").alias("__first"))
     offsets = splits.withColumn(
         "__offset",
@@ -95,4 +96,4 @@ def number_lines(staged: DataFrame) -> DataFrame:
 def consolidate_extracts(spark: SparkSession, extracts: Sequence[str], staging_path: str,
                          fmt: str = "csv", line_breaks: bool = False) -> DataFrame:
     """Combine yearly extracts, given in year order, into one consolidated extract, all text."""
-    return number_lines(stage_extracts(spark, extracts, staging_path, fmt, line_breaks))
+    return number_lines(unite_extracts(spark, extracts, fmt, line_breaks), staging_path)

@@ -292,6 +292,23 @@ def test_interpolated_model_tells_rare_words_apart(spark):
     assert 0 > unseen[0] > 0.65 * unseen[1]
 
 
+def test_scores_do_not_depend_on_how_texts_are_divided(spark):
+    docs = spark.createDataFrame([(i, words(200, i % 70, "abc")) for i in range(100)], "doc_id long, text string")
+    whole, divided = ({r.doc_id: r for r in language_model.score(d, F.col("doc_id") % 5 > 0).collect()} for d in (docs.coalesce(1), docs.repartition(7)))
+    assert whole.keys() == divided.keys()
+    for i, r in whole.items():
+        assert r[1:3] == divided[i][1:3] and r[3:5] == pytest.approx(divided[i][3:5], rel=1e-9)
+
+
+def test_counting_pairs_moves_less_than_the_texts(spark):
+    docs = spark.createDataFrame([(i, words(50_000, i)) for i in range(4)], "doc_id long, text string").coalesce(1)
+    rows = docs.select(F.col("doc_id").alias("row"), "doc_id", "text", F.lit(True).alias("counts"), F.lit(False).alias("deleted"))
+    totals = language_model.total_counts(language_model.text_blocks(rows))
+    moved = totals.agg(F.sum(F.octet_length("n"))).first()[0]
+    asked = language_model._asked(language_model.text_blocks(rows)).agg(F.sum(F.octet_length("keys") + F.octet_length("n"))).first()[0]
+    assert asked + moved < 3 * docs.agg(F.sum(F.octet_length("text"))).first()[0]
+
+
 def test_quality_counts_and_verdicts(spark):
     good = [(i, "\n".join(words(40, 10 * i + j) for j in range(3))) for i in range(60)]
     bad = [(100 + i, " ".join(f"{w}###" for w in words(90, 900 + i).split())) for i in range(5)] + [(200, words(3, 1) + "\n" + words(3, 1))]

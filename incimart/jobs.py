@@ -360,7 +360,7 @@ def near_repeat_pairs(spark: SparkSession, folder: str) -> DataFrame:
 def incident_series(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
     """Series of incidents alike that follow each other closely in place and time; publishes their members too."""
     store, run_id = _store(spark, folder, target)
-    incidents = stored(space_time.located_incidents(_typed(_tables(spark, folder)), ORDER_COL))
+    incidents = stored(space_time.series_incidents(_typed(_tables(spark, folder)), ORDER_COL))
     store.publish("series_miembros", space_time.series_members(incidents, ORDER_COL), run_id)
     return space_time.incident_series(store.read("series_miembros", run_id))
 

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from incimart.functions.text import decimal_floor
@@ -16,22 +16,47 @@ NEAR_DAYS = 14
 # Incidents of a series are alike in these columns, and each is linked to another at most so many days away.
 SERIES_KEYS = ["tipo", "subtipo", "uso_arma", "uso_moto"]
 SERIES_DAYS = 2
+# Cells are moved by tiles of so many by so many.
+TILE_SIDE = 16
 
 _AROUND = [(x, y) for x in (-1, 0, 1) for y in (-1, 0, 1)]
 # Half of the cells around one, so that each pair of cells meets once.
 _HALF_AROUND = [(x, y) for x, y in _AROUND if (x, y) > (0, 0)]
 
 
+def _fingerprint(cols: list[str]) -> Column:
+    """A hash of several columns that also tells in which of them a null stands."""
+    return F.xxhash64(*cols, *[F.col(c).isNull() for c in cols])
+
+
+def _cell(col: str) -> Column:
+    return decimal_floor(col, CELL_PLACES)
+
+
+def _placed(typed: DataFrame) -> DataFrame:
+    """Rows with a date and a position other than 0."""
+    given = [F.col(c).rlike("[1-9]") & _cell(c).isNotNull() for c in ("latitud", "longitud")]
+    return typed.where(F.col("fecha").isNotNull() & given[0] & given[1])
+
+
 def located_incidents(typed: DataFrame, order_col: str) -> DataFrame:
     """Each different incident that has a date and a position other than 0, with its ``day`` and cell ``x`` and ``y``.
 
     Rows equal in all columns but ``order_col`` are one incident, for which the least ``order_col`` stands.
     """
-    given = [F.col(c).rlike("[1-9]") & decimal_floor(c, CELL_PLACES).isNotNull() for c in ("latitud", "longitud")]
-    different = keep_first(typed.where(F.col("fecha").isNotNull() & given[0] & given[1]), order_col)
-    return different.withColumns({
-        "day": F.unix_date("fecha"), "x": decimal_floor("longitud", CELL_PLACES), "y": decimal_floor("latitud", CELL_PLACES),
-    })
+    different = keep_first(_placed(typed), order_col)
+    return different.withColumns({"day": F.unix_date("fecha"), "x": _cell("longitud"), "y": _cell("latitud")})
+
+
+def series_incidents(typed: DataFrame, order_col: str) -> DataFrame:
+    """The rows of ``located_incidents`` with only the columns that series need.
+
+    All others travel as one hash while repeats are found.
+    """
+    kept = [order_col, *SERIES_KEYS, "fecha"]
+    rest = _fingerprint([c for c in typed.columns if c not in kept])
+    slim = _placed(typed).select(*kept, _cell("longitud").alias("x"), _cell("latitud").alias("y"), rest.alias("rest"))
+    return keep_first(slim, order_col).drop("rest").withColumn("day", F.unix_date("fecha"))
 
 
 def _moved(counts: DataFrame, steps: list[tuple[int, int]]) -> DataFrame:
@@ -98,17 +123,32 @@ def series_members(incidents: DataFrame, order_col: str, days: int = SERIES_DAYS
 
     Incidents alike in ``SERIES_KEYS`` are linked if their cells are the same or touch and their dates lie at most
     ``days`` apart; a series is all that links reach. Those of one cell and day are linked anyway, so only cells and
-    days are compared, and a crowded cell costs no more than another.
+    days are compared, and a crowded cell costs no more than another. Days of one cell that are close are linked in turn,
+    so one link to each cell around is enough. Cells meet in tiles, and only those at an edge are sent to several.
     """
-    node = ["x", "y", "day"]
-    nodes = stored(incidents.groupBy(*SERIES_KEYS, *node).agg(F.min(order_col).alias("node"), F.count(F.lit(1)).alias("n")))
-    later = _moved(nodes, _AROUND).withColumn("ahead", F.explode(F.sequence(F.lit(0), F.lit(days))))
-    later = later.withColumn("day", F.col("day") + F.col("ahead")).select(*SERIES_KEYS, *node, F.col("node").alias("a"))
-    links = join_null_safe(later, nodes.select(*SERIES_KEYS, *node, F.col("node").alias("b")), [*SERIES_KEYS, *node], "inner")
-    reached = stored(connected(links.select("a", "b")).select("node", F.col("root").alias("serie")))
+    place = ["kind", "x", "y"]
+    alike = incidents.withColumn("kind", _fingerprint(SERIES_KEYS))
+    nodes = stored(alike.groupBy(*place, "day").agg(F.min(order_col).alias("node"), F.count(F.lit(1)).alias("n")))
+
+    def tile(x: int = 0, y: int = 0) -> Column:
+        """The tile of the cell that lies this many steps away."""
+        return F.struct(F.floor((F.col("x") + x) / TILE_SIDE).alias("x"), F.floor((F.col("y") + y) / TILE_SIDE).alias("y"))
+
+    tiles = F.explode(F.array_distinct(F.array(*[tile(x, y) for x, y in _AROUND]))).alias("tile")
+    spread = nodes.select(*place, "day", "node", tiles).repartition("kind", "tile")
+    by_day = Window.partitionBy("tile", *place).orderBy("day")
+
+    def linked(x: int, y: int) -> Column:
+        """A node of the cell from which this step leads here, at most ``days`` earlier."""
+        is_from = (F.col("step.dx") == x) & (F.col("step.dy") == y)
+        return F.min(F.when(is_from, F.col("node"))).over(by_day.rangeBetween(-days, -1 if (x, y) == (0, 0) else 0))
+
+    met = _moved(spread, _AROUND).where(F.col("tile") == tile()).select("node", "step", F.array(*[linked(x, y) for x, y in _AROUND]).alias("linked"))
+    links = met.where("step.dx = 0 and step.dy = 0").select(F.col("node").alias("a"), F.explode("linked").alias("b")).where("b is not null")
+    reached = stored(connected(links).select("node", F.col("root").alias("serie")))
     joined = nodes.join(reached, "node", "left").where(F.col("serie").isNotNull() | (F.col("n") > 1))
-    joined = stored(joined.select(*SERIES_KEYS, *node, F.coalesce("serie", "node").alias("serie")))
-    return join_null_safe(incidents, joined, [*SERIES_KEYS, *node], "inner")
+    joined = stored(joined.select(*place, "day", F.coalesce("serie", "node").alias("serie")))
+    return alike.join(joined, [*place, "day"]).select(*incidents.columns, "serie")
 
 
 def incident_series(members: DataFrame) -> DataFrame:

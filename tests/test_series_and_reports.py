@@ -44,6 +44,17 @@ def test_series_by_hand(spark):
     assert found == {1: ("a", 3, DAY, DAY + dt.timedelta(3), 2), 7: (None, 2, DAY, DAY, 1)}
 
 
+def test_series_need_few_columns_and_tell_nulls_apart(spark):
+    schema = "orden long, fecha date, tipo string, subtipo string, uso_arma boolean, uso_moto boolean, latitud string, longitud string, barrio string, comuna string"
+    start = (DAY, "a", None, True, None, "-34.6", "-58.4")
+    lines = [(1, *start, None, "x"), (2, *start, "x", None), (3, *start, "x", None)]
+    found = space_time.series_incidents(spark.createDataFrame(lines, schema), "orden")
+    assert {"barrio", "comuna", "latitud", "longitud"}.isdisjoint(found.columns)
+    assert sorted(r.orden for r in found.collect()) == [1, 2]
+    (r,) = space_time.incident_series(space_time.series_members(found, "orden")).collect()
+    assert (r.serie, r.incidents, r.cells) == (1, 2, 1)
+
+
 def test_unusual_day_by_hand(spark):
     # One or two incidents every Sunday for 26 weeks, then nine; another district has none at all.
     rows = [(1, DAY + dt.timedelta(7 * w)) for w in range(26) for _ in range(1 + w % 2)] + [(1, DAY + dt.timedelta(182))] * 9

@@ -192,6 +192,20 @@ def test_similar_lines_far_apart_in_a_bucket_are_linked(spark):
     assert found == {(i, j) for i in range(len(texts)) for j in range(i) if expected[i] == expected[j]}
 
 
+def test_only_similar_pairs_leave_a_bucket_of_many_groups(spark, monkeypatch):
+    # All lines share one bucket and are unlike each other, so every pair in it must be looked at.
+    def one_bucket(found):
+        return found.select(F.lit(1).alias("bucket"), "line").distinct()
+
+    written = []
+    monkeypatch.setattr(lines, "_bucketed", one_bucket)
+    monkeypatch.setattr(lines, "stored", lambda df: written.append(materialize(df)) or written[-1])
+    texts = [words(20, i) for i in range(60)]
+    groups = line_groups(spark, [*texts, altered(texts[7], 2, 1)])
+    assert set(groups) == {7, 60} and groups[7] == groups[60]
+    assert max(df.count() for df in written) <= 2 * 61
+
+
 def test_long_lines_with_an_added_passage_are_similar(spark):
     text = words(3000, 1)
     docs = spark.createDataFrame([(1, text), (2, f"{words(120, 2)} {text}"), (3, words(3000, 3))], "doc_id long, text string")
